@@ -21,7 +21,7 @@ from tabwright.storage import cached, shared_folder
 PROBABILITY = "probability"
 COLUMNS = {"featuresCol": FEATURES, "labelCol": ACTUAL, "predictionCol": PREDICTED}
 
-MIN_PARTITION_ROWS = 5_000
+MIN_PARTITION_ROWS = 15_000
 MAX_PARTITION_ROWS = 2_000_000
 
 

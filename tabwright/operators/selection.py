@@ -4,7 +4,8 @@ A first scan counts the values in bins of a signed logarithmic scale. Each furth
 bins that hold a wanted rank into finer ones, until that rank is the first or last of its bin or the
 bin holds a single value. Every scan is a map-side aggregation into a bounded number of bins, so
 memory does not depend on the number of rows or of distinct values, and a value that fills a third of
-the table costs nothing extra. Two to four scans are typical, from thousands of rows to billions.
+the table costs nothing extra. A scan narrows a bin about 4,000-fold, so two to four scans
+are enough from thousands of rows to many billions.
 """
 
 from __future__ import annotations
@@ -23,8 +24,9 @@ from tabwright.functions.columns import all_quoted, quoted
 from tabwright.functions.numeric import is_finite
 from tabwright.operators.frames import local_table, melt
 
-# Bins per factor e of magnitude, up to the magnitude e**45, beyond every 64-bit integer.
-COARSE_BIN = "floor(signum(value) * least(log1p(abs(CAST(value AS DOUBLE))), 45) * 64)"
+# 64 bins per factor e of magnitude, and one beyond the range of 64-bit integers. Zero has its own, null, bin.
+_MAGNITUDE = "ln(abs(CAST(value AS DOUBLE)))"
+COARSE_BIN = f"signum(value) * (1000 + IF(abs({_MAGNITUDE}) < 45, floor({_MAGNITUDE} * 64) / 64, floor({_MAGNITUDE})))"
 # One scan shares this many finer bins among the bins that it cuts.
 FINE_BINS = 65_536
 MIN_FINE_BINS_EACH, MAX_FINE_BINS_EACH = 16, 4_096

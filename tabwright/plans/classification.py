@@ -16,7 +16,7 @@ from tabwright.concurrency import map_together
 from tabwright.functions.columns import column
 from tabwright.models.boosting import BoostedClassifier
 from tabwright.models.forest import ForestClassifier
-from tabwright.models.linear import Logistic
+from tabwright.models.logistic import Logistic
 from tabwright.models.training import predict
 from tabwright.models.tuning import Grid, Preparation, Search, cross_predict, grid_search
 from tabwright.operators.cleaning import keep_binary_labels, refuse_leakage

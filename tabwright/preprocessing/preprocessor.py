@@ -15,6 +15,7 @@ from tabwright.concurrency import run_together
 from tabwright.errors import DataError
 from tabwright.functions.columns import all_quoted
 from tabwright.operators.frames import local_table, project
+from tabwright.operators.joins import BROADCAST_BYTES
 from tabwright.operators.schema import Features
 from tabwright.preprocessing.encoders import HOT, OneHot, OneHotModel, Ordinal, OrdinalModel
 from tabwright.preprocessing.imputers import MedianImputer, MedianImputerModel, ModeImputerModel
@@ -23,6 +24,8 @@ from tabwright.stages import FittedStage, Stage
 
 FEATURES = "features"
 MAX_DENSE_WIDTH = 128
+# A learner broadcasts one double per entry of a vector.
+MAX_VECTOR_WIDTH = BROADCAST_BYTES // 8
 
 
 @dataclass(eq=False)
@@ -58,7 +61,8 @@ class PreprocessorModel(FittedStage):
     """Fitted preprocessing. Its features are the numeric ones, then the categorical ones.
 
     ``transform`` adds them as the vector ``FEATURES``, in which a numeric feature without training
-    values is 0. ``feature_table`` gives them as named columns.
+    values is 0. Beyond ``MAX_VECTOR_WIDTH`` features the vector holds only the numeric ones, and the
+    one-hot ones stay indices in ``HOT``. ``feature_table`` gives the features as named columns.
     """
 
     imputer: MedianImputerModel
@@ -131,8 +135,11 @@ class PreprocessorModel(FittedStage):
         if isinstance(self.encoder, OrdinalModel):
             values = number_array(self.features.names)
             return self.encoder.transform(prepared).withColumn(FEATURES, array_to_vector(values))
+        encoded = self.encoder.hot_indices(prepared)
+        if self.width > MAX_VECTOR_WIDTH:
+            return encoded.withColumn(FEATURES, array_to_vector(number_array(self.features.numeric)))
         vector = self._dense_vector() if self.width <= MAX_DENSE_WIDTH else self._sparse_vector()
-        return self.encoder.hot_indices(prepared).withColumn(FEATURES, vector).drop(HOT)
+        return encoded.withColumn(FEATURES, vector).drop(HOT)
 
     def _dense_vector(self) -> Column:
         numeric, categorical = self.features

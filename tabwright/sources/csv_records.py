@@ -28,9 +28,10 @@ from tabwright.storage import pin
 LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
 # All repetition is possessive, so matching takes linear time and constant stack on any record.
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_CONTENT_THEN_COMMA = r'"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?,'
+QUOTED_TEXT_PATTERN = r'(?:[^"]++|"")*+'
+FIELD_PATTERN = rf'(?>"{QUOTED_TEXT_PATTERN}"|[^",\r\n]*+)'
+_WELL_QUOTED = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
+_CONTENT_THEN_COMMA = rf'"?+((?<="){QUOTED_TEXT_PATTERN}|[^",]*+)"?,'
 
 
 class Field(NamedTuple):

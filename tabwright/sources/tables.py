@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.errors import InputError
-from tabwright.sources.csv_files import read_csv_text
+from tabwright.operators.cleaning import cast_columns
+from tabwright.sources.csv_files import infer_types, read_csv_text
 from tabwright.storage import exists
 
 # A DataFrame, a Parquet or CSV path (file or folder), or "table:" and the name of a catalog table.
@@ -37,3 +38,9 @@ def open_source(spark: SparkSession, source: Source) -> tuple[DataFrame, str]:
     if kind == "table":
         return spark.table(source.removeprefix(TABLE_PREFIX)), kind
     return (spark.read.parquet(source) if kind == "parquet" else read_csv_text(spark, source)), kind
+
+
+def read_source(spark: SparkSession, source: Source) -> DataFrame:
+    """Return the source's rows, with inferred types if it is CSV."""
+    df, kind = open_source(spark, source)
+    return cast_columns(df, infer_types(df)) if kind == "csv" else df
