@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,6 +67,7 @@ def plotting_position(position: ColumnOrName, size: ColumnOrName) -> Column:
 
 def _rational(coefficients: Sequence[tuple[float, float]], x: Column) -> Column:
     numerator, denominator = (
-        reduce(lambda total, term: x * total + term, reversed(terms)) for terms in zip(*coefficients)
+        F.aggregate(F.lit(list(reversed(terms))), F.lit(0.0), lambda total, term: total * x + term)
+        for terms in zip(*coefficients)
     )
     return numerator / denominator

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType, StringType
 
@@ -19,8 +19,7 @@ BINARY_LABELS = (0, 1)
 
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only missing value. To Spark, NaN is a number greater than every other."""
-    floats = [field.name for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))]
-    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats})
+    return df.withColumns({name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in _float_columns(df)})
 
 
 def keep_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
@@ -30,9 +29,10 @@ def keep_finite(df: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 def drop_missing(df: DataFrame, subset: Sequence[str]) -> DataFrame:
     """Drop the rows that are null or NaN in any of the listed columns."""
-    # Unlike dropna on its own, the null checks reach the file scan.
-    not_null = " AND ".join(["true", *(f"{name} IS NOT NULL" for name in all_quoted(subset))])
-    return df.where(not_null).dropna(subset=all_quoted(subset))
+    # Unlike those of dropna, these null checks reach the file scan.
+    not_null = (f"{name} IS NOT NULL" for name in all_quoted(subset))
+    not_nan = (f"NOT isnan({quoted(name)})" for name in _float_columns(df) if name in subset)
+    return df.where(" AND ".join(["true", *not_null, *not_nan]))
 
 
 def fill_constant(df: DataFrame, values: Mapping[str, Any]) -> DataFrame:
@@ -51,17 +51,11 @@ def cast_columns(df: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
 
     Text must be a plain decimal number or infinity to become a float, and whole to become an integer.
     """
-    casts = {}
-    for name, target in types.items():
-        source, value = df.schema[name].dataType, name
-        if source == target:
-            continue
-        if isinstance(source, StringType) and isinstance(target, IntegralType):
-            value = parse_whole_number(name)
-        elif isinstance(source, StringType) and isinstance(target, (FloatType, DoubleType)):
-            value = parse_decimal(name, infinities=True)
-        casts[name] = column(value).try_cast(target)
-    return df.withColumns(casts)
+    texts = [name for name in types if isinstance(df.schema[name].dataType, StringType)]
+    df = _parse(df, [name for name in texts if isinstance(types[name], IntegralType)], parse_whole_number)
+    floats = [name for name in texts if isinstance(types[name], (FloatType, DoubleType))]
+    df = _parse(df, floats, lambda text: parse_decimal(text, infinities=True))
+    return df.withColumns({name: column(name).try_cast(target) for name, target in types.items()})
 
 
 def refuse_leakage(features: Iterable[str], leakage: Iterable[str]) -> None:
@@ -92,3 +86,15 @@ def keep_binary_labels(df: DataFrame, label: str) -> DataFrame:
 def with_log_target(df: DataFrame, target: str, name: str) -> DataFrame:
     """Keep the rows whose target is finite and above -1, and add ``ln(1 + target)`` as ``name``."""
     return df.where(is_finite(target) & (column(target) > -1)).withColumn(name, F.log1p(column(target)))
+
+
+def _float_columns(df: DataFrame) -> list[str]:
+    return [field.name for field in df.schema if isinstance(field.dataType, (FloatType, DoubleType))]
+
+
+def _parse(df: DataFrame, columns: Sequence[str], parser: Callable[[Column], Column]) -> DataFrame:
+    """Parse the columns as one array. A copy of the parser per column would be too much code to compile."""
+    if not columns:
+        return df
+    parsed = df.withColumn("_parsed", F.transform(F.array(*all_quoted(columns)), parser))
+    return parsed.withColumns({name: F.expr(f"_parsed[{place}]") for place, name in enumerate(columns)}).drop("_parsed")

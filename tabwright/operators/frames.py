@@ -51,6 +51,12 @@ def project(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df.selectExpr(*all_quoted(columns))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan over all cores ahead of costly row-wise work. Only a small input is ever shuffled."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Append the frames by column name; a column that one of them lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

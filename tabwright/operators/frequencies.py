@@ -54,7 +54,7 @@ def top_values(df: DataFrame, columns: Sequence[str], top: int = 10) -> DataFram
 
     def leaders(names: Sequence[str]) -> DataFrame:
         counts = count_values(df, names)
-        return _with_distinct_values(most_frequent(counts, top), counts).selectExpr(
+        return _with_distinct_values(most_frequent(counts, top), counts, "n > 0").selectExpr(
             "column_name", "position", "CAST(value AS STRING) AS value", "n", "distinct_values"
         )
 
@@ -63,7 +63,10 @@ def top_values(df: DataFrame, columns: Sequence[str], top: int = 10) -> DataFram
 
 def cardinality(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column with its exact number of ``distinct_values``."""
-    counted = union_all(_count_rows(count_values(df, names)) for names in columns_by_type(df, columns).values())
+    counted = union_all(
+        count_values(df, names).groupBy("column_name").agg(F.expr("count(*) AS distinct_values"))
+        for names in columns_by_type(df, columns).values()
+    )
     return complete_domain(counted, "column_name", columns, {"distinct_values": 0})
 
 
@@ -82,17 +85,18 @@ def distinct_values(df: DataFrame, columns: Sequence[str], key: str, limit: int
     if limit is None:
         listed = ordinal_rank(pin(firsts), ["first_id"], ["column_name"], size="distinct_values")
     else:
-        listed = _with_distinct_values(top_per_group(firsts, ["column_name"], ["first_id"], limit), firsts)
+        earliest = top_per_group(firsts, ["column_name"], ["first_id"], limit)
+        listed = _with_distinct_values(earliest, firsts, "first_id IS NOT NULL")
     return listed.selectExpr(
         "column_name", "CAST(position AS BIGINT) AS position", "value", "first_id", "distinct_values"
     )
 
 
-def _with_distinct_values(listed: DataFrame, per_value: DataFrame) -> DataFrame:
-    # The broadcast side has one row per column name.
-    return listed.join(F.broadcast(_count_rows(per_value)), "column_name")
-
+def _with_distinct_values(listed: DataFrame, per_value: DataFrame, always: str) -> DataFrame:
+    """Add each column's number of rows in ``per_value``; the broadcast has one row per column.
 
-def _count_rows(per_value: DataFrame) -> DataFrame:
-    # Counting the aggregate column, not *, lets Spark reuse the shuffle of other readers of per_value.
-    return per_value.groupBy("column_name").agg(F.count(per_value.columns[-1]).alias("distinct_values"))
+    ``always`` is a condition on the aggregate of ``per_value`` that every row meets. It keeps that
+    aggregate in the plan, so that Spark reuses the shuffle behind ``listed`` and does not scan again.
+    """
+    sizes = per_value.groupBy("column_name").agg(F.expr(f"count_if({always}) AS distinct_values"))
+    return listed.join(F.broadcast(sizes), "column_name")

@@ -10,13 +10,13 @@ import math
 from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import all_quoted
 from tabwright.functions.numeric import finite
 from tabwright.operators.frames import local_table
-from tabwright.operators.ranking import running_total, split_into_ranges
+from tabwright.operators.ranking import RANGE, split_into_ranges
 from tabwright.operators.selection import OrderStatistics, Series
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -68,22 +68,30 @@ def grouped_quantiles(
 ) -> DataFrame:
     """One row per ``by`` group that has finite values, with each named quantile.
 
-    Groups may be many and very uneven: equal values are counted before the shuffle, and a large group
-    is cut into value ranges that different tasks sort.
+    Groups may be many and very uneven. A large group is cut into value ranges, of which only those
+    that hold a wanted position are shuffled and sorted, and equal values are counted beforehand.
     """
     _check(named.values())
     groups = all_quoted(by)
     values = df.select(*groups, finite(value).alias("_value")).where("_value IS NOT NULL")
-    ranged = split_into_ranges(values, [*by, "_value"])
-    counts = ranged.groupBy(*all_quoted(ranged.columns)).agg(F.expr("count(*) AS _copies"))
-    placed = running_total(counts, F.col("_copies"), ["_value"], by, "_end", total="_n")
+    positions = {name: f"{float(p)!r}D * (_total - 1)" for name, p in named.items()}
+    wanted = (f"(ceil({at}) >= _before AND floor({at}) < _before + _size)" for at in positions.values())
+    counts = (
+        split_into_ranges(values, ["_value"], by)
+        .where(" OR ".join(["_total IS NULL", *wanted]))
+        .groupBy(RANGE, *groups, "_value")
+        .agg(F.expr("count(*) AS _copies"), F.expr("max(_before) AS _before"), F.expr("max(_total) AS _total"))
+    )
+    part, copies = Window.partitionBy(RANGE, *groups), F.sum("_copies")
+    placed = counts.withColumns(
+        {"_end": F.col("_before") + copies.over(part.orderBy("_value")), "_total": F.coalesce("_total", copies.over(part))}
+    )
 
-    def interpolate(probability: float) -> str:
-        position = f"{probability!r}D * (_n - 1)"
-        below, above = (f"min(_value) FILTER (WHERE _end > {side}({position}))" for side in ("floor", "ceil"))
-        return f"{below} + ({above} - {below}) * max({position} - floor({position}))"
+    def interpolate(at: str) -> str:
+        below, above = (f"min(_value) FILTER (WHERE _end > {side}({at}))" for side in ("floor", "ceil"))
+        return f"{below} + ({above} - {below}) * max({at} - floor({at}))"
 
-    return placed.groupBy(*groups).agg(*(F.expr(interpolate(p)).alias(name) for name, p in named.items()))
+    return placed.groupBy(*groups).agg(*(F.expr(interpolate(at)).alias(name) for name, at in positions.items()))
 
 
 def _check(probabilities: Collection[float]) -> None:

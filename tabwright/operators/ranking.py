@@ -1,4 +1,4 @@
-"""Exact ranks, running totals and top rows, without moving a table or a group into one task.
+"""Exact ranks and top rows, without moving a table or a group into one task.
 
 A plain window sorts each group in a single task. Here the sort order is first cut into ranges of
 similar size, at boundaries taken from a sample. Rows are numbered inside their range and shifted by
@@ -18,12 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tabwright.functions.columns import ColumnOrName, all_quoted, column
+from tabwright.storage import pin
 
 RANGE = "_range"
+RANGE_COLUMNS = (RANGE, "_before", "_size", "_total")
 MIN_RANGE_ROWS = 1_000
 MAX_RANGE_ROWS = 5_000_000
 MAX_RANGES = 16_384
-RANGES_PER_TASK = 4
+RANGES_PER_TASK = 8
 SAMPLES_PER_RANGE = 16
 # Up to this k, Spark keeps only k rows per group in each task before it shuffles for a window.
 MAX_WINDOW_TOP = 1_000
@@ -40,27 +42,57 @@ def ordinal_rank(
 
     ``size`` names an optional further column for the number of rows in the group.
     """
-    return running_total(split_into_ranges(df, [*by, *order]), F.lit(1), order, by, name, size)
+    ranged = split_into_ranges(df, order, by)
+    part = Window.partitionBy(RANGE, *all_quoted(by))
+    added = {name: F.row_number().over(part.orderBy(*map(column, order))) + F.col("_before")}
+    if size:
+        added[size] = F.coalesce("_total", F.count("*").over(part))
+    return ranged.withColumns(added).drop(*RANGE_COLUMNS)
 
 
-def split_into_ranges(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add the column ``RANGE``, which rises with ``order``; a table that needs no cut is unchanged."""
-    if df.isLocal():
-        return df.coalesce(1)
-    rows = df.count()
-    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def split_into_ranges(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence[str] = ()) -> DataFrame:
+    """Add ``RANGE``, which rises with ``by`` and ``order``, and ``_before``: the group's rows in earlier ranges.
+
+    In a group that spans several ranges, ``_size`` counts its rows in this one and ``_total`` all its
+    rows. In other groups both are null.
+    """
+    key = F.struct(*(column(term).alias(f"k{index}") for index, term in enumerate([*by, *order])))
+    sample = [] if df.isLocal() else _sample_boundaries(df.select(key.alias("key")))
+    if not sample:
+        uncut = df.coalesce(1) if df.isLocal() else df
+        return uncut.selectExpr("*", f"0 AS {RANGE}", "0L AS _before", "bigint(NULL) AS _size", "bigint(NULL) AS _total")
+
+    key_type = df.select(key).schema[0].dataType.toNullable()
+    boundaries = F.from_json(F.lit(f"[{','.join(sample)}]"), ArrayType(key_type))
+    ranged = count_boundaries(df, key.cast(key_type), boundaries, len(sample), RANGE)
+
+    # Only a group that crosses a boundary is listed, so the broadcast has under two rows per range.
+    places = [f"_place_{index}" for index in range(len(by) + 1)]
+    group = Window.partitionBy(*places[1:])
+    offsets = (
+        ranged.groupBy(RANGE, *all_quoted(by))
+        .count()
+        .toDF(*places, "_size")
+        .withColumn("_before", F.sum("_size").over(group.orderBy(places[0])) - F.col("_size"))
+        .withColumn("_total", F.sum("_size").over(group))
+        .where("_total > _size")
+    )
+    same_group = (f"{name} <=> {place}" for name, place in zip(all_quoted(by), places[1:]))
+    same_place = F.expr(" AND ".join([f"{RANGE} = {places[0]}", *same_group]))
+    return ranged.join(F.broadcast(pin(offsets)), same_place, "left").drop(*places).fillna({"_before": 0})
+
+
+def _sample_boundaries(keys: DataFrame) -> list[str]:
+    """Rising values of the column ``key``, as JSON, that cut it into ranges of similar size."""
+    rows = keys.count()
+    tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = max(tasks * RANGES_PER_TASK, math.ceil(rows / MAX_RANGE_ROWS))
     ranges = min(wanted, rows // MIN_RANGE_ROWS, MAX_RANGES)
     if ranges <= 1:
-        return df
-
-    key = F.struct(*(column(term).alias(f"k{index}") for index, term in enumerate(order)))
-    keys = df.select(key.alias("key"))
+        return []
     samples = ranges * SAMPLES_PER_RANGE
     sample = keys.sample(samples / rows, seed=0).orderBy("key").limit(2 * samples).select(F.to_json("key"))
-    chosen = [row[0] for row in sample.collect()][SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
-    boundaries = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(keys.schema["key"].dataType))
-    return count_boundaries(df, key, boundaries, len(chosen), RANGE)
+    return [row[0] for row in sample.collect()][SAMPLES_PER_RANGE::SAMPLES_PER_RANGE]
 
 
 def count_boundaries(df: DataFrame, key: Column, boundaries: Column, most: int, name: str) -> DataFrame:
@@ -68,57 +100,12 @@ def count_boundaries(df: DataFrame, key: Column, boundaries: Column, most: int,
 
     It is a binary search with one projection per step. The array has ``most`` entries at most.
     """
-    df = df.withColumn(name, F.lit(0))
-    passed = column(name)
+    df = df.withColumns({"_sought": key, name: F.lit(0)})
+    sought, passed = F.col("_sought"), column(name)
     for step in (1 << bit for bit in reversed(range(most.bit_length()))):
-        reached = key >= F.get(boundaries, passed + (step - 1))
+        reached = sought >= F.get(boundaries, passed + (step - 1))
         df = df.withColumn(name, passed + F.when(reached, step).otherwise(0))
-    return df
-
-
-def running_total(
-    ranged: DataFrame,
-    weight: Column,
-    order: Sequence[ColumnOrName],
-    by: Sequence[str],
-    name: str,
-    total: str | None = None,
-) -> DataFrame:
-    """Add the sum of a positive ``weight`` up to each row of its group, and optionally over all of it.
-
-    ``ranged`` comes from ``split_into_ranges`` over ``by`` followed by ``order``.
-    """
-    is_cut = RANGE in ranged.columns
-    part = Window.partitionBy(*all_quoted([RANGE, *by] if is_cut else by))
-    so_far = part.orderBy(*map(column, order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running, whole = F.sum(weight).over(so_far), F.sum(weight).over(part)
-    summed = ranged.withColumns({name: running, total: whole} if total else {name: running})
-    if not is_cut:
-        return summed
-
-    # Only a group that crosses a boundary needs an offset, so this table has under two rows per range.
-    part_key = F.struct(RANGE, *all_quoted(by))
-    group = Window.partitionBy(*all_quoted(by))
-    offsets = (
-        ranged.groupBy(RANGE, *all_quoted(by))
-        .agg(F.sum(weight).alias("_size"))
-        .select(
-            part_key.alias("_part"),
-            "_size",
-            (F.sum("_size").over(group.orderBy(RANGE)) - F.col("_size")).alias("_before"),
-            F.sum("_size").over(group).alias("_total"),
-        )
-        .where("_total > _size")
-    )
-    shifted = {name: column(name) + F.zeroifnull("_before")}
-    if total:
-        shifted[total] = F.coalesce("_total", column(total))
-    return (
-        summed.withColumn("_part", part_key)
-        .join(F.broadcast(offsets), "_part", "left")
-        .withColumns(shifted)
-        .drop(RANGE, *offsets.columns)
-    )
+    return df.drop("_sought")
 
 
 def sort_rows(df: DataFrame, columns: Sequence[ColumnOrName], ascending: bool = True) -> DataFrame:

@@ -15,18 +15,20 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType
 
 from tabwright.errors import DataError
-from tabwright.functions.columns import all_quoted, quoted
+from tabwright.functions.columns import ColumnOrName, quoted
 from tabwright.functions.numeric import is_finite
-from tabwright.operators.frames import local_table, melt
+from tabwright.operators.frames import local_table
 
-# 64 bins per factor e of magnitude, and one beyond the range of 64-bit integers. Zero has its own, null, bin.
-_MAGNITUDE = "ln(abs(CAST(value AS DOUBLE)))"
-COARSE_BIN = f"signum(value) * (1000 + IF(abs({_MAGNITUDE}) < 45, floor({_MAGNITUDE} * 64) / 64, floor({_MAGNITUDE})))"
+# 64 bins per factor e of magnitude, and one per factor beyond e**45, which exceeds every 64-bit integer.
+_STEP = "IF(abs(magnitude) < 45, floor(magnitude * 64), floor(magnitude) * 64)"
+# One number for a column's bin on that scale, because Spark groups and joins fastest on a single integer.
+_CELLS_PER_COLUMN = 1 << 18
+_CELL = f"(column + 0.5D) * {_CELLS_PER_COLUMN} + coalesce(signum(value) * (65536 + {_STEP}), 0)"
 # One scan shares this many finer bins among the bins that it cuts.
 FINE_BINS = 65_536
 MIN_FINE_BINS_EACH, MAX_FINE_BINS_EACH = 16, 4_096
@@ -43,7 +45,8 @@ class Series(NamedTuple):
 
 
 class _Bin(NamedTuple):
-    series: Series
+    stratum: Hashable
+    cell: int
     low: Number
     high: Number
     first_rank: int
@@ -66,14 +69,16 @@ class OrderStatistics:
 
     def __init__(self, df: DataFrame, columns: Sequence[str], stratum: str | None = None):
         all_integers = all(isinstance(df.schema[name].dataType, IntegralType) for name in columns)
-        self._type = "long" if all_integers else "double"
-        self._df = df.selectExpr(
-            f"{quoted(stratum) if stratum else 'CAST(NULL AS INT)'} AS _stratum",
-            *(f"CAST({name} AS {self._type}) AS {name}" for name in all_quoted(columns)),
-        )
-        values = melt(self._df, columns, ["_stratum"]).where(is_finite("value"))
-        counted = _count_bins(values, ["column_name", "_stratum"], F.expr(COARSE_BIN))
-        self._bins = {Series(*key): _rank_bins(Series(*key), bins, 0) for key, bins in counted.items()}
+        self._type = "bigint" if all_integers else "double"
+        self._df, self._columns = df, list(columns)
+        self._stratum = f"{quoted(stratum) if stratum else 'CAST(NULL AS INT)'} AS stratum"
+        self._same_stratum = "stratum <=> parent_stratum" if stratum else "true"
+
+        counted = defaultdict(list)
+        for stratum_value, cell, *figures in _count_bins(self._values(range(len(columns))), "stratum", "cell"):
+            series = Series(self._columns[cell // _CELLS_PER_COLUMN], stratum_value)
+            counted[series].append((stratum_value, cell, *figures))
+        self._bins = {series: _rank_bins(bins, 0) for series, bins in counted.items()}
         self.sizes = {series: sum(item.size for item in bins) for series, bins in self._bins.items()}
 
     def values_at(self, ranks: Iterable[tuple[Series, int]]) -> dict[tuple[Series, int], Number]:
@@ -88,54 +93,52 @@ class OrderStatistics:
             finer = self._cut(list(dict.fromkeys(unsettled.values())))
             holders = {wanted: _bin_holding(finer[holder], wanted[1]) for wanted, holder in unsettled.items()}
 
+    def _values(self, column_numbers: Iterable[int]) -> DataFrame:
+        """One row per finite ``value`` of those columns, with its ``stratum`` and ``cell``."""
+        pairs = [f"{number}, {self._type}({quoted(self._columns[number])})" for number in column_numbers]
+        return (
+            self._df.selectExpr(self._stratum, f"stack({len(pairs)}, {', '.join(pairs)}) AS (column, value)")
+            .where(is_finite("value"))
+            .selectExpr("*", "ln(abs(double(value))) AS magnitude")
+            .selectExpr("stratum", "value", f"bigint({_CELL}) AS cell")
+        )
+
     def _cut(self, parents: list[_Bin]) -> dict[_Bin, list[_Bin]]:
         """Cut each bin into finer ones of equal width, in one scan of the columns concerned."""
-        schema = (
-            StructType()
-            .add("parent", "integer")
-            .add("parent_column", "string")
-            .add("parent_stratum", self._df.schema["_stratum"].dataType)
-            .add("low", self._type)
-            .add("high", self._type)
+        values = self._values(sorted({parent.cell // _CELLS_PER_COLUMN for parent in parents}))
+        ranges = local_table(
+            self._df.sparkSession,
+            [(index, parent.stratum, parent.cell, parent.low, parent.high) for index, parent in enumerate(parents)],
+            f"parent int, parent_stratum {dict(values.dtypes)['stratum']}, parent_cell bigint, "
+            f"low {self._type}, high {self._type}",
         )
-        rows = [(index, *parent.series, parent.low, parent.high) for index, parent in enumerate(parents)]
-        inside = "column_name = parent_column AND _stratum <=> parent_stratum AND value >= low AND value <= high"
-        values = melt(self._df, sorted({parent.series.column for parent in parents}), ["_stratum"])
-        values = values.join(F.broadcast(local_table(self._df.sparkSession, rows, schema)), F.expr(inside))
-
-        # A bin never spans both signs, so these differences cannot overflow.
+        inside = F.expr(f"cell = parent_cell AND {self._same_stratum} AND value >= low AND value <= high")
         pieces = min(max(FINE_BINS // len(parents), MIN_FINE_BINS_EACH), MAX_FINE_BINS_EACH)
-        counted = _count_bins(values, ["parent"], F.expr(f"floor((value - low) / (high - low) * {pieces})"))
-        finer = {
-            parent: _rank_bins(parent.series, counted.get((index,), []), parent.first_rank)
-            for index, parent in enumerate(parents)
-        }
+        # A bin never spans both signs, so these differences cannot overflow.
+        piece = F.expr(f"floor((value - low) / (high - low) * {pieces})")
+
+        counted = defaultdict(list)
+        for index, _, *figures in _count_bins(values.join(F.broadcast(ranges), inside), "parent", piece):
+            counted[parents[index]].append((parents[index].stratum, parents[index].cell, *figures))
+        finer = {parent: _rank_bins(counted[parent], parent.first_rank) for parent in parents}
         if any(sum(item.size for item in bins) != parent.size for parent, bins in finer.items()):
             raise DataError("The table changed between two scans; checkpoint it first")
         return finer
 
 
-def _count_bins(values: DataFrame, keys: list[str], bin_number: Column) -> dict[tuple, list[tuple]]:
-    """The smallest value, largest value and size of each non-empty bin, per key."""
-    bins = (
-        values.groupBy(*keys, bin_number)
-        .agg(F.expr("min(value) AS smallest"), F.expr("max(value) AS largest"), F.expr("count(*) AS size"))
-        .selectExpr(*keys, "smallest", "largest", "size")
-        .limit(MAX_BINS + 1)
-        .toArrow()
-    )
+def _count_bins(values: DataFrame, *keys: ColumnOrName) -> Iterable[tuple]:
+    """The keys, smallest value, largest value and size of each non-empty bin."""
+    figures = map(F.expr, ["min(value)", "max(value)", "count(*)"])
+    bins = values.groupBy(*keys).agg(*figures).limit(MAX_BINS + 1).toArrow()
     if bins.num_rows > MAX_BINS:
         raise DataError("Too many columns or strata to rank at once")
-    counted = defaultdict(list)
-    for *key, smallest, largest, size in zip(*bins.to_pydict().values()):
-        counted[tuple(key)].append((smallest, largest, size))
-    return counted
+    return zip(*bins.to_pydict().values())
 
 
-def _rank_bins(series: Series, counted: list[tuple], first_rank: int) -> list[_Bin]:
+def _rank_bins(counted: list[tuple], first_rank: int) -> list[_Bin]:
     bins = []
-    for low, high, size in sorted(counted):
-        bins.append(_Bin(series, low, high, first_rank, size))
+    for stratum, cell, low, high, size in sorted(counted):
+        bins.append(_Bin(stratum, cell, low, high, first_rank, size))
         first_rank += size
     return bins
 

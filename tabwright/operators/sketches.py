@@ -13,6 +13,9 @@ from tabwright.operators.cleaning import nan_to_null
 from tabwright.operators.frames import melt, melt_finite
 from tabwright.operators.joins import complete_domain
 
+# The sketches of all input partitions are first merged into this many, so that no task merges them all.
+MERGE_SHARDS = 256
+
 
 def estimate_quantiles(
     df: DataFrame, columns: Sequence[str], named: Mapping[str, float], rank_error: float = 0.001
@@ -37,16 +40,20 @@ def estimate_cardinality(df: DataFrame, columns: Sequence[str] | None = None, pr
     The HyperLogLog sketch has ``2 ** precision`` registers; 14 gives a standard error of 0.8%.
     """
     columns = df.columns if columns is None else columns
-    # Hashing first gives columns of every type a common one.
-    hashes = (f"IF({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in all_quoted(columns))
+    # Hashing first lets one kind of sketch serve columns of every type.
+    partial = (
+        f"named_struct('present', count({name}), "
+        f"'sketch', hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {int(precision)})) AS {name}"
+        for name in all_quoted(columns)
+    )
+    shards = nan_to_null(df).withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS).groupBy("_shard")
     sketched = (
-        melt(nan_to_null(df).selectExpr(*hashes), columns)
+        melt(shards.agg(*map(F.expr, partial)), columns)
         .groupBy("column_name")
         .agg(
-            F.expr("count(value) AS present"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("value", precision)).alias("estimate"),
+            F.expr("sum(value.present) AS present"),
+            F.expr("least(hll_sketch_estimate(hll_union_agg(value.sketch)), sum(value.present)) AS estimate"),
         )
-        .withColumn("estimate", F.least("estimate", "present"))
     )
     return complete_domain(sketched, "column_name", columns, {"present": 0, "estimate": 0})
 

@@ -20,7 +20,7 @@ from tabwright.models.logistic import Logistic
 from tabwright.models.training import predict
 from tabwright.models.tuning import Grid, Preparation, Search, cross_predict, grid_search
 from tabwright.operators.cleaning import keep_binary_labels, refuse_leakage
-from tabwright.operators.frames import local_table, project
+from tabwright.operators.frames import local_table, project, use_all_cores
 from tabwright.operators.metrics import (
     ACTUAL,
     CELLS,
@@ -69,7 +69,8 @@ def fit_logistic(train: DataFrame, study: Study, features: Features | None = Non
     """Fit one-hot preprocessing and a logistic regression on rows that have ``actual``."""
     features = features or study.features
     refuse_leakage(features.names, [study.target, *study.leakage])
-    return Pipeline(stages=[Preprocessor(features), Logistic(key=study.key)]).fit(train)
+    preprocessor = Preprocessor(features).fit(train)
+    return PipelineModel([preprocessor, Logistic(key=study.key).fit(preprocessor.transform(use_all_cores(train)))])
 
 
 def baseline_classifier(
@@ -108,7 +109,7 @@ def predict_all_rows(df: DataFrame, study: Study, preparation: Preparation, lear
     rows = split_rows(df, study)
     model = Pipeline(stages=[*preparation, learner]).fit(part(rows, TRAIN))
     keep = [study.key, SPLIT, study.target]
-    return project(predict(model, rows, keep), [*keep, PREDICTED])
+    return project(predict(model, use_all_cores(rows), keep), [*keep, PREDICTED])
 
 
 def cross_validate(df: DataFrame, study: Study, folds: int = 5, shuffle: bool = False) -> DataFrame:

@@ -14,23 +14,23 @@ from tabwright.sources.outputs import OutputFolder
 def ingest(lines: DataFrame, study: Study, required: Sequence[str], output_dir: str | None = None) -> DataFrame:
     """Parse a table of CSV lines into all of the study's fields and return the result as stored.
 
-    It writes ``table``, and ``rejected`` with every other record and the reason for rejecting it.
+    One pass writes the typed table to ``records/status=accepted``, and every other record, with the
+    reason for rejecting it, to ``records/status=rejected``.
     """
-    accepted, rejected = parse_records(lines, study.fields, required)
-    return _store(accepted, rejected, output_dir)
+    return _store(parse_records(lines, study.fields, required), output_dir)
 
 
 def ingest_modelling_table(lines: DataFrame, study: Study, output_dir: str | None = None) -> DataFrame:
     """Like ``ingest`` for only the features and the target, all of which a file must have.
 
-    Leakage columns are never read, and a record without a usable target is rejected.
+    A study cannot have a leakage column among its features, so none is read. A record without a usable
+    target is rejected.
     """
     names = [*study.features.names, study.target]
-    accepted, rejected = parse_records(lines, study.fields_named(names), names, filled=[study.target])
-    return _store(accepted, rejected, output_dir)
+    return _store(parse_records(lines, study.fields_named(names), names, filled=[study.target]), output_dir)
 
 
-def _store(accepted: DataFrame, rejected: DataFrame, output_dir: str | None) -> DataFrame:
-    output = OutputFolder.at(accepted.sparkSession, output_dir)
-    table, _ = output.write_tables({"table": accepted, "rejected": rejected})
-    return table
+def _store(records: DataFrame, output_dir: str | None) -> DataFrame:
+    judged = records.selectExpr("*", "IF(reason IS NULL, 'accepted', 'rejected') AS status")
+    stored = OutputFolder.at(records.sparkSession, output_dir).write_table("records", judged, ["status"])
+    return stored.where("status = 'accepted'").drop("reason", "line_text", "status")

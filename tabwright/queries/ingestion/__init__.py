@@ -28,7 +28,7 @@ def ingest_rental_csv(spark: SparkSession, data_dir: str, output_dir: str | None
 def rejected_passenger_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per file and reason the records that loading the passenger files would reject."""
     lines = read_table(spark, data_dir, "passenger_csv")
-    rejected = csv_records.parse_records(lines, PASSENGERS.fields, REQUIRED).rejected
+    rejected = csv_records.parse_records(lines, PASSENGERS.fields, REQUIRED).where("reason IS NOT NULL")
     return rejected.groupBy("file_id", "reason").count().withColumnRenamed("count", "records")
 
 

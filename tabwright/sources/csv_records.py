@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import quoted
 from tabwright.functions.numeric import parse_decimal
 from tabwright.operators.cleaning import cast_columns, keep_finite
+from tabwright.operators.frames import use_all_cores
 from tabwright.operators.joins import attach, complete_domain
 from tabwright.operators.schema import TYPES_AGREE
 from tabwright.sources.csv_files import FAMILY_TYPES, inferred_family, null_if_missing
@@ -42,18 +43,14 @@ class Field(NamedTuple):
     csv_name: str
 
 
-class ParsedRecords(NamedTuple):
-    """Every record is in exactly one of the two tables."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
 def parse_records(
     lines: DataFrame, fields: Sequence[Field], required: Sequence[str], filled: Sequence[str] = ()
-) -> ParsedRecords:
+) -> DataFrame:
     """Read the records into the declared ``fields``, matching header names without case and padding.
 
+    Each record gets one row. If it is rejected, ``reason`` says why and ``line_text`` keeps it as it
+    came; otherwise both are null.
+
     A whole file is rejected if its header is absent or badly quoted, repeats a name or lacks a
     ``required`` field. A record is rejected if it is empty, badly quoted or longer than its header,
     or has no value in a ``filled`` field. Absent columns, missing tokens and unreadable or infinite
@@ -78,9 +75,12 @@ def parse_records(
     typed = cast_columns(text, {field.name: FAMILY_TYPES[field.family] for field in fields})
     typed = keep_finite(typed, [field.name for field in fields if field.family == "float"])
     reason = F.coalesce("_reason", *(F.when(F.isnull(quoted(name)), f"record has no {name}") for name in filled))
-    return ParsedRecords(
-        accepted=typed.where(reason.isNull()).drop("line_text", "_reason"),
-        rejected=typed.select("file_id", "line_no", reason.alias("reason"), "line_text").where("reason IS NOT NULL"),
+    return typed.withColumn("reason", reason).selectExpr(
+        "file_id",
+        "line_no",
+        *(quoted(field.name) for field in fields),
+        "reason",
+        "IF(reason IS NULL, NULL, line_text) AS line_text",
     )
 
 
@@ -197,7 +197,7 @@ def _records(lines: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
     problem = """CASE WHEN line_text = '' THEN 'record is empty'
                       WHEN fields IS NULL THEN 'record is badly quoted'
                       WHEN array_size(fields) > width THEN 'record has more fields than its header' END"""
-    records = attach(lines.where("line_no <> 0"), pin(layouts), ["file_id"], how)
+    records = attach(use_all_cores(lines.where("line_no <> 0")), pin(layouts), ["file_id"], how)
     # Behind a generator the record is split once; as a plain column, every later filter would split it again.
     split = records.select("*", F.explode(F.array(_split_fields())).alias("fields"))
     return split.withColumn("record_problem", F.expr(problem))

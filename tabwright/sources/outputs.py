@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -36,9 +36,10 @@ class OutputFolder:
         """Where the result of that name is stored."""
         return f"{self.root.rstrip('/')}/{name}"
 
-    def write_table(self, name: str, df: DataFrame) -> DataFrame:
+    def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the table as stored."""
-        df.write.parquet(self.path(name), mode="overwrite")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:

@@ -7,17 +7,11 @@ from dataclasses import fields
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
-from pyspark.ml.util import (
-    DefaultParamsReader,
-    DefaultParamsWriter,
-    MLReadable,
-    MLReader,
-    MLWritable,
-    MLWriter,
-)
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
 
 from tabwright.concurrency import map_together
+from tabwright.operators.frames import local_table
 from tabwright.storage import pin
 
 
@@ -71,13 +65,19 @@ class _Writer(MLWriter):
             return {"@part": len(parts) - 1}
 
         def save_part(number: int) -> None:
-            part = parts[number]
-            (part.write.parquet if isinstance(part, DataFrame) else part.save)(f"{path}/parts/{number}")
-
-        state = json.dumps(self.stage, default=encode)
+            part, part_path = parts[number], f"{path}/parts/{number}"
+            if isinstance(part, DataFrame):
+                (part.coalesce(1) if part.isLocal() else part).write.parquet(part_path)
+            else:
+                part.save(part_path)
+
+        metadata = {
+            "class": f"{type(self.stage).__module__}.{type(self.stage).__name__}",
+            "state": json.dumps(self.stage, default=encode),
+            "is_table": [isinstance(part, DataFrame) for part in parts],
+        }
         map_together(self.sparkSession, save_part, range(len(parts)))
-        extra = {"state": state, "is_table": [isinstance(part, DataFrame) for part in parts]}
-        DefaultParamsWriter.saveMetadata(self.stage, path, self.sparkSession, extra)
+        local_table(self.sparkSession, [(json.dumps(metadata),)], "value string").write.text(f"{path}/metadata")
 
 
 class _Reader(MLReader):

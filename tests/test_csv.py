@@ -18,6 +18,11 @@ AWKWARD_TEXTS = ["".join(parts) for parts in itertools.product(['"', ",", "\\",
 FIELDS = [Field("id", "integer", "Id"), Field("text", "string", "Some.Text"), Field("x", "float", "X")]
 
 
+def accepted_and_rejected(lines):
+    records = parse_records(lines, FIELDS, required=["id"])
+    return records.where("reason IS NULL").drop("reason", "line_text"), records.where("reason IS NOT NULL")
+
+
 def test_a_round_trip_changes_nothing(spark, table, tmp_path):
     numbers = itertools.cycle([0.1 + 0.2, 5e-324, -1.7976931348623157e308, math.inf, -math.inf, None])
     texts = [*AWKWARD_TEXTS, "\0a\0", "﻿a", "\t", "x" * 200_000, None]
@@ -65,10 +70,10 @@ def test_every_record_is_accepted_or_rejected_with_its_reason(table):
         5: [None, "1"],
     }
     rows = [(file, number, text) for file, texts in files.items() for number, text in enumerate(texts) if text is not None]
-    accepted, rejected = parse_records(table(LINES_SCHEMA, rows), FIELDS, required=["id"])
+    accepted, rejected = accepted_and_rejected(table(LINES_SCHEMA, rows))
     assert_same_rows(accepted, [(1, 1, 1, 'a,"b"\nc\\', 0.5), (1, 2, None, None, None), (1, 3, None, None, None)])
     assert_same_rows(
-        rejected.drop("line_text"),
+        rejected.select("file_id", "line_no", "reason"),
         [
             (1, 4, "record is empty"),
             (1, 5, "record is badly quoted"),
@@ -88,13 +93,13 @@ def test_files_become_records_across_task_boundaries(spark, settings, tmp_path):
             writer = csv.writer(file, lineterminator=ending, quoting=csv.QUOTE_NONNUMERIC)
             writer.writerows([("Id", "Some.Text", "X"), *((number, text, 1) for number, text in enumerate(texts))])
     settings("spark.sql.files.maxPartitionBytes", "5000")
-    accepted, rejected = parse_records(read_csv_lines(spark, str(tmp_path)), FIELDS, required=["id"])
+    accepted, rejected = accepted_and_rejected(read_csv_lines(spark, str(tmp_path)))
     assert rejected.collect() == []
     assert_same_rows(accepted.select("id", "text"), [*enumerate(texts)] * 2)
 
 
 def test_an_unclosed_quote_damages_only_its_own_record(spark, tmp_path):
     (tmp_path / "in.csv").write_text('Id,Some.Text\n1,"cut\n2,whole\n3,"two\nlines"\n')
-    accepted, rejected = parse_records(read_csv_lines(spark, str(tmp_path)), FIELDS, required=["id"])
+    accepted, rejected = accepted_and_rejected(read_csv_lines(spark, str(tmp_path)))
     assert_same_rows(accepted.select("line_no", "text"), [(2, "whole"), (3, "two\nlines")])
-    assert_same_rows(rejected.select("line_no", "reason"), [(1, "record is badly quoted")])
+    assert_same_rows(rejected.select("line_text", "reason"), [('1,"cut', "record is badly quoted")])

@@ -76,10 +76,10 @@ def test_a_rerun_replaces_its_own_outputs_and_nothing_else(spark, small_dir, awk
     (tmp_path / "notes.txt").write_text("mine")
     QUERIES["ingest_rental_csv"](spark, small_dir, str(tmp_path))
     QUERIES["ingest_rental_csv"](spark, awkward_dir, str(tmp_path))
-    stored = pd.concat(pd.read_parquet(tmp_path / name)[["file_id", "line_no"]] for name in ("table", "rejected"))
+    stored = pd.read_parquet(tmp_path / "records")
     records = brute_force.read(awkward_dir, "rental_csv").query("line_no > 0")[["file_id", "line_no"]]
-    assert_same_rows(stored.values.tolist(), records.values.tolist())
-    assert "record has no rent" in set(pd.read_parquet(tmp_path / "rejected").reason)
+    assert_same_rows(stored[["file_id", "line_no"]].values.tolist(), records.values.tolist())
+    assert "record has no rent" in set(stored.reason[stored.status == "rejected"])
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
@@ -181,8 +181,9 @@ def test_the_regression_study_saves_its_diagnostics(spark, small_dir, tmp_path):
 def test_the_command_line(spark, small_dir, tmp_path, capsys):
     source = as_csv(small_dir, "passengers", PASSENGERS, tmp_path / "in.csv")
     main(["survival-ingest", "--input", source, "--output", str(tmp_path / "loaded")])
-    assert len(pd.read_parquet(tmp_path / "loaded" / "table")) == 1_000
-    main(["survival-baseline", "--input", str(tmp_path / "loaded" / "table"), "--features", "numeric"])
+    accepted = tmp_path / "loaded" / "records" / "status=accepted"
+    assert len(pd.read_parquet(accepted)) == 1_000
+    main(["survival-baseline", "--input", str(accepted), "--features", "numeric"])
     assert "accuracy" in capsys.readouterr().out
     main(["query", "class_balance", "--data", small_dir, "--output", str(tmp_path)])
     assert len(pd.read_parquet(tmp_path / "result")) == 2

@@ -39,7 +39,7 @@ def test_ordinal_rank_equals_a_plain_window(skewed, by, first):
 
 
 def test_a_hot_group_is_cut_into_ranges_of_similar_size(skewed):
-    ranged = ranking.split_into_ranges(skewed, ["the.group", "x", "id"])
+    ranged = ranking.split_into_ranges(skewed, ["x", "id"], ["the.group"])
     sizes = [row["count"] for row in ranged.groupBy(ranking.RANGE).count().collect()]
     assert len(sizes) >= 8
     assert max(sizes) < sum(sizes) / 5
