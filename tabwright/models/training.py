@@ -16,6 +16,7 @@ from tabwright.errors import DataError
 from tabwright.functions.columns import all_quoted, quoted
 from tabwright.operators.metrics import ACTUAL, PREDICTED
 from tabwright.preprocessing import FEATURES
+from tabwright.preprocessing.encoders import HOT
 from tabwright.storage import cached, shared_folder
 
 PROBABILITY = "probability"
@@ -33,6 +34,8 @@ def training_rows(df: DataFrame, key: str | None = None) -> Iterator[tuple[DataF
     rows alone, so the same rows give the same model however they were stored, and a partition that
     is lost comes back the same.
     """
+    require_whole_vectors(df)
+    # MLlib cuts the lineage of its long fits only if the checkpoint folder is set.
     shared_folder(df.sparkSession)
     size = df.count()
     if size == 0:
@@ -43,6 +46,12 @@ def training_rows(df: DataFrame, key: str | None = None) -> Iterator[tuple[DataF
         yield rows, size
 
 
+def require_whole_vectors(df: DataFrame) -> None:
+    """Raise ``DataError`` if the preprocessor had to leave the one-hot features out of the vector."""
+    if HOT in df.columns:
+        raise DataError("There are too many one-hot features for this learner; use the ordinal encoding")
+
+
 def partition_count(rows: int) -> int:
     """Balance the rows that a task reads in each pass against the number of task results to merge."""
     return max(math.ceil(math.sqrt(rows / MIN_PARTITION_ROWS)), math.ceil(rows / MAX_PARTITION_ROWS))

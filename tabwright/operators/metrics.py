@@ -6,6 +6,7 @@ Each score is one aggregation whatever the number of ``by`` groups (models, fold
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,13 @@ CLASSIFICATION_SCORES = {
 TIE_DIGITS = 12
 
 
+class Score(NamedTuple):
+    """A metric's value, None if it is undefined, and the number of rows that it covers."""
+
+    n: int
+    value: float | None
+
+
 def confusion_counts(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``tn``, ``fp``, ``fn`` and ``tp`` per group; rows with a class other than 0 or 1 count nowhere."""
     cells = (f"count_if(actual = {a} AND predicted = {p}) AS {name}" for name, (a, p) in CELLS.items())
@@ -68,16 +76,15 @@ def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def score(scored: DataFrame, metric: str) -> tuple[int, float | None]:
-    """The number of rows and one classification or regression metric over all of them."""
+def score(scored: DataFrame, metric: str) -> Score:
+    """One classification or regression metric over all rows."""
     metrics = classification_metrics if metric in CLASSIFICATION_SCORES else regression_metrics
-    n, value = project(metrics(scored), ["n", metric]).first()
-    return n, value
+    return Score(*project(metrics(scored), ["n", metric]).first())
 
 
 def best_model(metrics: DataFrame, metric: str, ties: Sequence[ColumnOrName] = (MODEL,)) -> DataFrame:
     """The row with the highest ``metric``; no row if no model has one."""
-    return arg_extreme(metrics, metric, ties)
+    return arg_extreme(metrics, F.round(column(metric), TIE_DIGITS), ties)
 
 
 def baseline_delta(

@@ -83,9 +83,8 @@ def grouped_quantiles(
         .agg(F.expr("count(*) AS _copies"), F.expr("max(_before) AS _before"), F.expr("max(_total) AS _total"))
     )
     part, copies = Window.partitionBy(RANGE, *groups), F.sum("_copies")
-    placed = counts.withColumns(
-        {"_end": F.col("_before") + copies.over(part.orderBy("_value")), "_total": F.coalesce("_total", copies.over(part))}
-    )
+    end = F.col("_before") + copies.over(part.orderBy("_value"))
+    placed = counts.withColumns({"_end": end, "_total": F.coalesce("_total", copies.over(part))})
 
     def interpolate(at: str) -> str:
         below, above = (f"min(_value) FILTER (WHERE _end > {side}({at}))" for side in ("floor", "ceil"))

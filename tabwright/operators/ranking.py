@@ -59,8 +59,8 @@ def split_into_ranges(df: DataFrame, order: Sequence[ColumnOrName], by: Sequence
     key = F.struct(*(column(term).alias(f"k{index}") for index, term in enumerate([*by, *order])))
     sample = [] if df.isLocal() else _sample_boundaries(df.select(key.alias("key")))
     if not sample:
-        uncut = df.coalesce(1) if df.isLocal() else df
-        return uncut.selectExpr("*", f"0 AS {RANGE}", "0L AS _before", "bigint(NULL) AS _size", "bigint(NULL) AS _total")
+        one_range = [f"0 AS {RANGE}", "0L AS _before", "bigint(NULL) AS _size", "bigint(NULL) AS _total"]
+        return (df.coalesce(1) if df.isLocal() else df).selectExpr("*", *one_range)
 
     key_type = df.select(key).schema[0].dataType.toNullable()
     boundaries = F.from_json(F.lit(f"[{','.join(sample)}]"), ArrayType(key_type))
@@ -129,7 +129,7 @@ def head(df: DataFrame, key: str, n: int = 5) -> DataFrame:
     return top_k(df, [key], n)
 
 
-def arg_extreme(df: DataFrame, value: str, ties: Sequence[ColumnOrName], largest: bool = True) -> DataFrame:
+def arg_extreme(df: DataFrame, value: ColumnOrName, ties: Sequence[ColumnOrName], largest: bool = True) -> DataFrame:
     """The row with the largest or smallest non-null ``value``; the first by ``ties`` wins a tie."""
     extreme_first = column(value).desc() if largest else column(value).asc()
     return top_k(df.where(column(value).isNotNull()), [extreme_first, *ties], 1)

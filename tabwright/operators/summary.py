@@ -3,23 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations_with_replacement
+from itertools import chain, combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
-from tabwright.concurrency import run_together
+from tabwright.concurrency import map_together
 from tabwright.functions.columns import all_quoted, quoted
 from tabwright.functions.numeric import finite
-from tabwright.operators.cleaning import drop_missing, keep_finite, nan_to_null
+from tabwright.operators.cleaning import cast_columns, drop_missing, keep_finite, nan_to_null
 from tabwright.operators.duplicates import duplicate_count
 from tabwright.operators.frames import columns_by_type, local_table, melt, melt_finite, project
 from tabwright.operators.frequencies import cardinality, count_values, most_frequent
-from tabwright.operators.joins import attach
 from tabwright.operators.missing import count_present
 from tabwright.operators.quantiles import QUARTILES, grouped_quantiles, quantiles
 from tabwright.operators.schema import column_roles, type_role
 
+PROFILE_SCHEMA = (
+    "column_name string, role string, row_count bigint, duplicate_rows bigint, missing bigint, "
+    "distinct_values bigint, mean double, median double, top_value string"
+)
+
 
 def moments(value: str) -> list[Column]:
     """The aggregates ``mean``, ``deviation`` (of a sample), ``min_value`` and ``max_value``."""
@@ -100,36 +105,19 @@ def profile(df: DataFrame) -> DataFrame:
     """Profile a table about which nothing is known, choosing the figures by column type.
 
     Every column gets its missing and distinct counts, numbers their mean and median, and categories
-    their most frequent value. Each figure comes back as one value per column.
+    their most frequent value.
     """
-    spark, features = df.sparkSession, column_roles(df)
-
-    def per_column(table: DataFrame, *figures: str) -> dict[str, tuple]:
-        return {name: tuple(values) for name, *values in table.select("column_name", *figures).collect()}
-
-    def centres() -> dict[str, tuple]:
-        if not features.numeric:
-            return {}
-        return per_column(describe(df, features.numeric, {"median": 0.5}), "mean", "median")
-
-    centre, size, distinct, missing, top = run_together(
-        spark,
-        centres,
-        lambda: duplicate_count(df).first(),
-        lambda: per_column(cardinality(df, df.columns), "distinct_values"),
-        lambda: per_column(count_present(df), "missing"),
-        lambda: modes(
-            df.withColumns({name: F.col(quoted(name)).cast("string") for name in features.categorical}),
-            features.categorical,
-        ),
-    )
-    rows = [
-        (field.name, type_role(field.dataType), size.row_count, size.duplicates)
-        + (*missing[field.name], *distinct[field.name], *centre.get(field.name, (None, None)), top.get(field.name))
-        for field in df.schema
-    ]
-    schema = (
-        "column_name string, role string, row_count bigint, duplicate_rows bigint, missing bigint, "
-        "distinct_values bigint, mean double, median double, top_value string"
-    )
-    return local_table(spark, rows, schema)
+    spark, (numeric, categorical) = df.sparkSession, column_roles(df)
+    figures = [lambda: duplicate_count(df), lambda: count_present(df), lambda: cardinality(df, df.columns)]
+    if numeric:
+        figures.append(lambda: describe(df, numeric, {"median": 0.5}).select("column_name", "mean", "median"))
+    if categorical:
+        counts = count_values(cast_columns(df, dict.fromkeys(categorical, StringType())), categorical)
+        figures.append(lambda: most_frequent(counts).selectExpr("column_name", "value AS top_value"))
+    (copies,), *per_column = map_together(spark, lambda compute: compute().collect(), figures)
+
+    rows = {field.name: {"role": type_role(field.dataType), "duplicate_rows": copies.duplicates} for field in df.schema}
+    for row in chain.from_iterable(per_column):
+        rows[row.column_name].update(row.asDict())
+    schema = StructType.fromDDL(PROFILE_SCHEMA)
+    return local_table(spark, [[row.get(name) for name in schema.names] for row in rows.values()], schema)

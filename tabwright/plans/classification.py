@@ -5,22 +5,24 @@ Every job splits first, so test rows never affect preprocessing, tuning or fitti
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tabwright.concurrency import map_together
+from tabwright.concurrency import run_together
 from tabwright.functions.columns import column
 from tabwright.models.boosting import BoostedClassifier
 from tabwright.models.forest import ForestClassifier
 from tabwright.models.logistic import Logistic
 from tabwright.models.training import predict
+from tabwright.models.trees import TreeLearner
 from tabwright.models.tuning import Grid, Preparation, Search, cross_predict, grid_search
 from tabwright.operators.cleaning import keep_binary_labels, refuse_leakage
 from tabwright.operators.frames import local_table, project, use_all_cores
+from tabwright.operators.joins import complete_domain
 from tabwright.operators.metrics import (
     ACTUAL,
     CELLS,
@@ -95,7 +97,7 @@ def _held_out_metrics(df: DataFrame, study: Study, features: Features) -> DataFr
     rows = split_rows(df, study)
     train = part(rows, TRAIN)
     model = fit_logistic(train, study, features)
-    return classification_metrics(predict(model, part(rows, TEST), [ACTUAL])).selectExpr(
+    return _test_metrics(model, part(rows, TEST)).selectExpr(
         f"{train.count()}L AS train_rows",
         "n AS test_rows",
         f"{model.stages[0].width}L AS feature_count",
@@ -116,7 +118,8 @@ def cross_validate(df: DataFrame, study: Study, folds: int = 5, shuffle: bool =
     """The metrics of the logistic baseline on each stratified fold, everything being refitted without it."""
     folded = stratified_kfold(labelled_rows(df, study), study.key, ACTUAL, folds, shuffle, study.seed)
     scored = cross_predict(folded, study.key, [Preprocessor(study.features)], Logistic(key=study.key), folds)
-    return classification_metrics(scored, [FOLD]).withColumn("positives", F.expr("tp + fn"))
+    metrics = classification_metrics(scored, [FOLD]).withColumn("positives", F.expr("tp + fn"))
+    return complete_domain(metrics, FOLD, range(folds)).fillna(0)
 
 
 def tune_classifier(
@@ -141,44 +144,68 @@ def improve_classifier(
     output_dir: str | None = None,
     forest_grid: Grid = FOREST_GRID,
     boosted_grid: Grid = BOOSTED_GRID,
+    shuffle: bool = False,
 ) -> DataFrame:
-    """Compare four models on one split: the logistic baseline and, with engineered features, a logistic
-    regression, a tuned forest and tuned boosted trees.
+    """Compare the logistic baseline with three models on engineered features, all on one split.
 
-    It writes the ``comparison`` as CSV and a text ``summary`` with the best settings.
+    The three are a logistic regression, a tuned forest and tuned boosted trees. The job writes the
+    ``comparison`` as CSV and a text ``summary`` with the best settings.
     """
     df = study.load(spark, source, [study.target, *study.features.names, *engineering.needs])
     rows = split_rows(df, study)
     train, test = part(rows, TRAIN), part(rows, TEST)
-    linear = {"baseline": Engineering(), "engineered": engineering}
-    tuned = {
-        "forest": (ForestClassifier(study.key, seed=study.seed), forest_grid),
-        "boosted": (BoostedClassifier(study.key, seed=study.seed), boosted_grid),
+
+    def logistic(steps: Engineering) -> _Contender:
+        model = Pipeline(stages=[*steps.preparation(study), Logistic(key=study.key)]).fit(train)
+        return _Contender(_test_metrics(model, test).first())
+
+    def tuned(kind: type[TreeLearner], grid: Grid) -> _Contender:
+        search = tune_classifier(train, study, engineering, kind(study.key, seed=study.seed), grid, shuffle=shuffle)
+        return _Contender(_test_metrics(search.model, test).first(), search)
+
+    fits = {
+        "baseline": lambda: logistic(Engineering()),
+        "engineered": lambda: logistic(engineering),
+        "forest": lambda: tuned(ForestClassifier, forest_grid),
+        "boosted": lambda: tuned(BoostedClassifier, boosted_grid),
     }
+    contenders = dict(zip(fits, run_together(spark, *fits.values())))
+    comparison, output = _comparison(spark, contenders), OutputFolder.at(spark, output_dir)
+    output.write_csv("comparison", comparison.coalesce(1))
+    output.write_report("summary", _summary(contenders))
+    return comparison
+
+
+class _Contender(NamedTuple):
+    metrics: Row
+    search: Search | None = None
 
-    def evaluate(name: str) -> tuple[tuple, dict]:
-        """The model's row in the comparison, and its lines in the summary."""
-        if name in linear:
-            model = Pipeline(stages=[*linear[name].preparation(study), Logistic(key=study.key)]).fit(train)
-            tuning, lines = (None, None, None, None), {}
-        else:
-            search = tune_classifier(train, study, engineering, *tuned[name])
-            model, best = search.model, search.best_learner
-            tuning = (search.best_score, best.trees, best.max_depth or 0, getattr(best, "learning_rate", None))
-            lines = {f"{name} best parameters": search.best_settings, f"{name} mean fold f1": search.best_score}
-        metrics = classification_metrics(predict(model, test, [ACTUAL])).first()
-        lines |= {f"{name} test accuracy": metrics.accuracy, f"{name} test f1": metrics.f1}
-        return (name, metrics.n, metrics.accuracy, metrics.f1, *tuning), lines
-
-    results = map_together(spark, evaluate, [*linear, *tuned])
-    schema = (
+
+def _comparison(spark: SparkSession, contenders: Mapping[str, _Contender]) -> DataFrame:
+    def tuning(search: Search | None) -> tuple:
+        if search is None:
+            return None, None, None, None
+        best = search.best_learner
+        return search.best_score, best.trees, best.max_depth or 0, getattr(best, "learning_rate", None)
+
+    table = local_table(
+        spark,
+        [(name, test.n, test.accuracy, test.f1, *tuning(search)) for name, (test, search) in contenders.items()],
         "model_name string, test_rows bigint, accuracy double, f1 double, "
-        "cv_f1 double, trees int, max_depth int, learning_rate double"
+        "cv_f1 double, trees int, max_depth int, learning_rate double",
     )
-    scores = local_table(spark, [row for row, _ in results], schema)
-    comparison = pin(baseline_delta(scores).select(*scores.columns[:4], "accuracy_gain", "f1_gain", *scores.columns[4:]))
+    scores, settings = table.columns[:4], table.columns[4:]
+    return pin(baseline_delta(table).select(*scores, "accuracy_gain", "f1_gain", *settings))
 
-    output = OutputFolder.at(spark, output_dir)
-    output.write_csv("comparison", comparison.coalesce(1))
-    output.write_report("summary", {label: value for _, lines in results for label, value in lines.items()})
-    return comparison
+
+def _summary(contenders: Mapping[str, _Contender]) -> dict[str, object]:
+    lines = {}
+    for name, (test, search) in contenders.items():
+        if search is not None:
+            lines |= {f"{name} best parameters": search.best_settings, f"{name} mean fold f1": search.best_score}
+        lines |= {f"{name} test accuracy": test.accuracy, f"{name} test f1": test.f1}
+    return lines
+
+
+def _test_metrics(model: PipelineModel, test: DataFrame) -> DataFrame:
+    return classification_metrics(predict(model, test, [ACTUAL]))

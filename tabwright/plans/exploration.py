@@ -73,16 +73,14 @@ def explore(
         ),
     ]
     summary = pin(union_all(sections))
-    output.write_report("summary", summary.orderBy("section", "item").selectExpr("section || ' ' || item AS name", "value"))
+    output.write_report("summary", summary.selectExpr("section || ' ' || item AS name", "value").orderBy("name"))
     return summary
 
 
 def _balance_section(balance: DataFrame) -> DataFrame:
-    items = balance.selectExpr(
-        "'balance' AS section",
-        "stack(2, 'count_' || class, double(n), IF(class = 1, 'imbalanced', NULL), double(imbalanced)) AS (item, value)",
-    )
-    return items.where("item IS NOT NULL")
+    counts = balance.selectExpr("'count_' || class AS item", "double(n) AS value")
+    verdict = balance.where("class = 1").selectExpr("'imbalanced' AS item", "double(imbalanced) AS value")
+    return counts.union(verdict).selectExpr("'balance' AS section", "*")
 
 
 def _rate_sections(rates: DataFrame, focus: Focus) -> DataFrame:
@@ -92,7 +90,8 @@ def _rate_sections(rates: DataFrame, focus: Focus) -> DataFrame:
     if len(groups) > 1:
         is_cell = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in all_quoted(groups)))
         section = F.when(is_cell, "by_group").otherwise(section)
-    named = union_all([rates.withColumn("section", section), extreme_groups(cells, groups).withColumnRenamed("extreme", "section")])
+    extremes = extreme_groups(cells, groups).withColumnRenamed("extreme", "section")
+    named = union_all([rates.withColumn("section", section), extremes])
     item = F.concat_ws("/", *(column(name).cast("string") for name in groups))
     return named.select("section", item.alias("item"), F.col("rate").alias("value"))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tabwright.errors import DataError
 from tabwright.functions.columns import all_quoted, column
+from tabwright.operators.frames import union_all
 from tabwright.preprocessing.vocabulary import Vocabulary, learn_vocabularies
 from tabwright.stages import FittedStage, Stage
 
@@ -92,21 +93,27 @@ class OneHotModel(FittedStage):
         """The names in index order; there may be at most ``MAX_NAMED_FEATURES``."""
         if self.width > MAX_NAMED_FEATURES:
             raise DataError(f"{self.width} features are too many for named columns; use a sparse output")
-        return [
-            f"{prefix}{name}_{text}"
+        return [name for _, name in sorted(self.feature_list(prefix).collect())] if self.width else []
+
+    def feature_list(self, prefix: str = "") -> DataFrame:
+        """``feature_index`` and ``feature_name`` of every feature, as a table of any size."""
+        first = int(self.drop_first)
+        return union_all(
+            vocabulary.codes.where(f"_code >= {first}").select(
+                (F.col("_code") + (self.offsets[name] - first)).alias("feature_index"),
+                F.concat(F.lit(f"{prefix}{name}_"), F.col("_value").cast("string")).alias("feature_name"),
+            )
             for name, vocabulary in self.vocabularies.items()
-            for code, text in sorted(vocabulary.codes.selectExpr("_code", "CAST(_value AS STRING)").collect())
-            if code >= self.drop_first
-        ]
+        )
 
     def hot_indices(self, df: DataFrame) -> DataFrame:
         """Add the array ``HOT``, which holds for each column the index of the feature that is 1, or null."""
-        codes = {name: f"_code_{place}" for place, name in enumerate(self.vocabularies)}
-        for name, vocabulary in self.vocabularies.items():
-            df = vocabulary.encode(df, name, codes[name])
         first = int(self.drop_first)
-        indices = (f"IF({code} >= {first}, {code} + {self.offsets[name] - first}, NULL)" for name, code in codes.items())
-        return df.withColumn(HOT, F.expr(f"CAST(array({', '.join(indices)}) AS ARRAY<BIGINT>)")).drop(*codes.values())
+        df = df.withColumn(HOT, F.array().cast("array<bigint>"))
+        for name, vocabulary in self.vocabularies.items():
+            index = F.expr(f"IF(_place >= {first}, _place + {self.offsets[name] - first}, NULL)")
+            df = vocabulary.encode(df, name, "_place").withColumn(HOT, F.array_append(HOT, index)).drop("_place")
+        return df
 
     def hot_name(self, name: str, prefix: str = "") -> Column:
         """Over ``hot_indices``: the name of the column's feature that is 1, or null."""
@@ -129,11 +136,12 @@ class OneHotModel(FittedStage):
 
     def active_features(self, df: DataFrame, keep: Sequence[str], prefix: str = "") -> DataFrame:
         """One row per input row and feature that is 1, with its ``feature_index`` and ``feature_name``."""
-        features = (
-            F.struct(F.expr(self._hot_sql(name)).alias("feature_index"), self.hot_name(name, prefix).alias("feature_name"))
-            for name in self.vocabularies
-        )
-        listed = self.hot_indices(df).select(*all_quoted(keep), F.inline(F.array(*features)))
+
+        def feature(name: str) -> Column:
+            index = F.expr(self._hot_sql(name))
+            return F.struct(index.alias("feature_index"), self.hot_name(name, prefix).alias("feature_name"))
+
+        listed = self.hot_indices(df).select(*all_quoted(keep), F.inline(F.array(*map(feature, self.vocabularies))))
         return listed.where("feature_index IS NOT NULL")
 
     def _transform(self, dataset: DataFrame) -> DataFrame:

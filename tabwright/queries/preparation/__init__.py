@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabwright.functions.custom import apply_scalar
+from tabwright.functions.text import WHITE_SPACE
 from tabwright.operators.frames import project
 from tabwright.operators.schema import Features, column_roles
 from tabwright.plans import preparation, regression
@@ -84,11 +85,11 @@ def custom_value_rule(
     spark: SparkSession, data_dir: str, rule: Callable[[Any], Any] | None = None, result_type: str = "string"
 ) -> DataFrame:
     """Apply a caller's Python ``rule`` to every passenger's name; by default it reads out the title."""
-    pattern = re.compile(TITLE.pattern)
+    pattern = re.compile(TITLE.pattern, re.ASCII)
 
     def read_title(name: str | None) -> str:
         found = pattern.search(name or "")
-        return found[1].strip() if found else "Unknown"
+        return found[1].strip(WHITE_SPACE) if found else "Unknown"
 
     title = apply_scalar("full_name", rule or read_title, result_type)
     return read_table(spark, data_dir, "passengers").select(PASSENGERS.key, title.alias("title"))

@@ -80,8 +80,10 @@ def first_distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     passengers, key = read_table(spark, data_dir, "passengers"), PASSENGERS.key
     numbers = frequencies.distinct_values(passengers, [PASSENGERS.target, *PASSENGERS.features.numeric], key, limit=5)
     texts = frequencies.distinct_values(passengers, PASSENGERS.features.categorical, key)
-    both = union_all([numbers.withColumnRenamed("value", "number_value"), texts.withColumnRenamed("value", "text_value")])
-    return both.select("column_name", "position", "number_value", "text_value", "first_id", "distinct_values")
+    both = [numbers.withColumnRenamed("value", "number_value"), texts.withColumnRenamed("value", "text_value")]
+    return union_all(both).select(
+        "column_name", "position", "number_value", "text_value", "first_id", "distinct_values"
+    )
 
 
 def iqr_outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -42,6 +43,8 @@ FAMILY_TYPES: dict[str, DataType] = {"integer": LongType(), "float": DoubleType(
 # Inner quotes are doubled, a backslash is plain text, and padding belongs to the value.
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+_case_setting_lock = threading.Lock()
+
 
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | None = None, multi_line: bool | None = None
@@ -65,7 +68,10 @@ def read_csv_text(spark: SparkSession, path: str, multi_line: bool | None = None
     """
     if multi_line is None:
         multi_line = not spark.read.text(path).where(quote_count(F.col("value")) % 2 == 1).isEmpty()
-    raw = spark.read.csv(path, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    raw = spark.read.csv(path, multiLine=multi_line, **_DIALECT)
+    # Fail on a file with another header. Spark cannot check that if it had to name an unnamed column.
+    if not any(name == f"_c{place}" for place, name in enumerate(raw.columns)):
+        raw = spark.read.csv(path, raw.schema, multiLine=multi_line, enforceSchema=False, **_DIALECT)
     return raw.selectExpr(*(f"{null_if_missing(name)} AS {name}" for name in all_quoted(raw.columns)))
 
 
@@ -108,9 +114,10 @@ def _exact_names(df: DataFrame) -> Iterator[None]:
         yield
         return
     conf, setting = df.sparkSession.conf, "spark.sql.caseSensitive"
-    before = conf.get(setting)
-    conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        conf.set(setting, before)
+    with _case_setting_lock:
+        before = conf.get(setting)
+        conf.set(setting, "true")
+        try:
+            yield
+        finally:
+            conf.set(setting, before)

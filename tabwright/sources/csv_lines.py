@@ -61,6 +61,7 @@ def _continued_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
     ends = odd.where("closes").selectExpr("file_id", "position - 1 AS position", "line_no AS last_line")
     spans = starts.join(ends, ["file_id", "position"]).where(f"last_line - first_line < {int(max_record_lines)}")
     # A line that closes one record cannot open the next, so of spans that touch, every second one is real.
-    chained = ordinal_rank(checkpoint(spans), ["position"], ["file_id"], "span").withColumn("chain", F.expr("position - span"))
+    numbered = ordinal_rank(checkpoint(spans), ["position"], ["file_id"], "span")
+    chained = numbered.withColumn("chain", F.expr("position - span"))
     spans = attach_totals(chained, ["file_id", "chain"], head=F.min("position")).where("(position - head) % 2 = 0")
     return checkpoint(spans.selectExpr("file_id", "explode(sequence(first_line, last_line)) AS line_no", "first_line"))

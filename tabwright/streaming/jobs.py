@@ -5,10 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.functions.columns import all_quoted, column
+from tabwright.functions.columns import column
 from tabwright.functions.numeric import finite, percent
 from tabwright.models.training import predict
 from tabwright.operators.cleaning import keep_binary_labels, nan_to_null
@@ -31,18 +31,24 @@ def maintain_profile(
     The stream's state is one row of running sums per feature.
     """
     spark, output = stream.sparkSession, OutputFolder.at(stream.sparkSession, output_dir)
-    cells = (
-        f"named_struct('missing', {sql} IS NULL, 'number', double({sql if name in features.numeric else 'NULL'})) AS {sql}"
-        for name, sql in zip(features.names, all_quoted(features.names))
-    )
-    rows, missing = F.count("*"), F.count_if("value.missing")
+
+    def cell(name: str) -> Column:
+        number = finite(name) if name in features.numeric else F.lit(None).cast("double")
+        return F.struct(column(name).isNull().alias("is_missing"), number.alias("number")).alias(name)
+
+    rows, missing = F.count("*"), F.count_if("is_missing")
+    counts = [rows.alias("row_count"), missing.alias("missing"), percent(missing, rows).alias("missing_pct")]
     profile = (
-        melt(nan_to_null(stream).selectExpr(*cells), features.names)
-        .withColumn("number", finite(F.col("value.number")))
-        .groupBy(F.col("column_name").alias("feature"))
-        .agg(rows.alias("row_count"), missing.alias("missing"), percent(missing, rows).alias("missing_pct"), *moments("number"))
+        melt(nan_to_null(stream).select(*map(cell, features.names)), features.names)
+        .selectExpr("column_name AS feature", "value.*")
+        .groupBy("feature")
+        .agg(*counts, *moments("number"))
     )
-    run_batches(profile, lambda current, _: output.write_table("profile", current.repartition(1)), output, every, "complete")
+
+    def store(current: DataFrame, _: int) -> None:
+        output.write_table("profile", current.repartition(1))
+
+    run_batches(profile, store, output, every, "complete")
     return read_stored(spark, output.path("profile"), profile.schema)
 
 
@@ -105,7 +111,8 @@ def track_classifiers(
     labels = keep_binary_labels(truth, label)
 
     def with_labels(batch: DataFrame) -> DataFrame:
-        paired = label_predictions(keep_binary_labels(batch, PREDICTED), labels, key, column(label), [MODEL, "scored_at"])
+        valid = keep_binary_labels(batch, PREDICTED)
+        paired = label_predictions(valid, labels, key, column(label), [MODEL, "scored_at"])
         return paired.where("is_known").drop("is_known", key)
 
     def daily_scores(rows: DataFrame) -> DataFrame:

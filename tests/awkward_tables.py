@@ -35,7 +35,24 @@ NAMES = [
     "no title",
     "Aa" * 3_000 + ", Rev. B",
 ]
-ODD_FIELDS = ["", "NA", "nan", " 1 ", "+1", "1e0", "1.", ".5", "1d", '"12,5"', "0x1F", "?", "1e999", "inf", '""', '"a""b"']
+ODD_FIELDS = [
+    "",
+    "NA",
+    "nan",
+    " 1 ",
+    "+1",
+    "1e0",
+    "1.",
+    ".5",
+    "1d",
+    '"12,5"',
+    "0x1F",
+    "?",
+    "1e999",
+    "inf",
+    '""',
+    '"a""b"',
+]
 
 
 def build() -> dict[str, pa.Table]:
@@ -68,7 +85,12 @@ def build() -> dict[str, pa.Table]:
             + [("fold", pa.int64()), ("predicted", pa.int64()), ("scored_at", TIME)],
         ),
         "rent_predictions": _table(
-            _log(rng, rentals, ["test"] * 9 + ["train", "validation", "Test", None], lambda: _odd(rng, rng.gauss(7, 1), ODD_NUMBERS[:6])),
+            _log(
+                rng,
+                rentals,
+                ["test"] * 9 + ["train", "validation", "Test", None],
+                lambda: _odd(rng, rng.gauss(7, 1), ODD_NUMBERS[:6]),
+            ),
             [("prediction_id", pa.int64()), rental_fields[0], *log_fields]
             + [("split_name", pa.string()), ("predicted", pa.float64()), ("scored_at", TIME)],
         ),
@@ -79,10 +101,20 @@ def build() -> dict[str, pa.Table]:
 
 def hollow(tables: dict[str, pa.Table]) -> dict[str, pa.Table]:
     """A few rows of each table, with some columns all null and others constant."""
-    replaced = {"age": None, "embarked": None, "bathrooms": None, "tenure": None, "fare": 0.1, "rent": 900.0, "latitude": 0.1}
+    replaced = {
+        "age": None,
+        "embarked": None,
+        "bathrooms": None,
+        "tenure": None,
+        "fare": 0.1,
+        "rent": 900.0,
+        "latitude": 0.1,
+    }
 
     def shrink(table: pa.Table) -> pa.Table:
-        rows = [row | {name: value for name, value in replaced.items() if name in row} for row in table.to_pylist()[:40]]
+        rows = [
+            row | {name: value for name, value in replaced.items() if name in row} for row in table.to_pylist()[:40]
+        ]
         return pa.Table.from_pylist(rows, table.schema)
 
     return {name: table if name.endswith("predictions") else shrink(table) for name, table in tables.items()}
@@ -118,7 +150,12 @@ def _passenger(rng: random.Random) -> tuple:
 def _rental(rng: random.Random) -> tuple:
     area = rng.randint(20, 200)
     numbers = [area // 40, rng.randint(1, 2), area, 1, rng.gauss(56.6, 0.05), rng.gauss(0, 0.1)]
-    texts = [rng.choice(["Freehold", "Leasehold"]), rng.choice(["Flat", "House"]), rng.choice("ABCD"), f"QA{rng.randrange(400)}"]
+    texts = [
+        rng.choice(["Freehold", "Leasehold"]),
+        rng.choice(["Flat", "House"]),
+        rng.choice("ABCD"),
+        f"QA{rng.randrange(400)}",
+    ]
     prices = [round(area * rng.uniform(15, 130)), *(rng.gauss(0, 10**power) for power in range(-3, 4))]
     return (
         *(_odd(rng, float(value), ODD_NUMBERS[:-1]) for value in numbers),
@@ -129,7 +166,9 @@ def _rental(rng: random.Random) -> tuple:
 
 def _keyed(rng: random.Random, make_row, count: int) -> list[tuple]:
     """Rows under unique ids that are negative, dense, or too large for a double to tell apart."""
-    ids = [start + step * place for start, step in [(-5_000, 3), (10_000, 1), (2**62, 1)] for place in range(count // 3)]
+    ids = [
+        start + step * place for start, step in [(-5_000, 3), (10_000, 1), (2**62, 1)] for place in range(count // 3)
+    ]
     rng.shuffle(ids)
     complete = next(row for row in iter(lambda: make_row(rng), None) if not any(v in ODD_NUMBERS[:5] for v in row))
     return [(key, *(complete if rng.random() < 1 / 3 else make_row(rng))) for key in ids]
@@ -138,7 +177,9 @@ def _keyed(rng: random.Random, make_row, count: int) -> list[tuple]:
 def _log(rng: random.Random, scored: list[tuple], parts: list, predict) -> list[tuple]:
     models = ["baseline"] * 6 + ["Baseline", "challenger", ""]
     keys = [scored[0][0] if rng.random() < 1 / 3 else _odd(rng, rng.choice(scored)[0], [None, 5]) for _ in range(4_000)]
-    rows = [(number, key, rng.choice(models), rng.choice(parts), predict(), _time(rng)) for number, key in enumerate(keys)]
+    rows = [
+        (number, key, rng.choice(models), rng.choice(parts), predict(), _time(rng)) for number, key in enumerate(keys)
+    ]
     return _with_copies(rng, [*rows, (-1, None, "never matches", parts[0], predict(), _time(rng))])
 
 
@@ -155,14 +196,27 @@ def _csv_lines(rng: random.Random, names: list[str]) -> pa.Table:
         "",
         None,
     ]
-    damaged = ["", " ", "1,0", '1,"cut', '1,a"b', '1,"a"b', "1,a\nb", '1,1,1,"a\nb"', ",".join("1" * 30), f'1,1,1,"{"x" * 20_000}"']
+    damaged = [
+        "",
+        " ",
+        "1,0",
+        '1,"cut',
+        '1,a"b',
+        '1,"a"b',
+        "1,a\nb",
+        '1,1,1,"a\nb"',
+        ",".join("1" * 30),
+        f'1,1,1,"{"x" * 20_000}"',
+    ]
     lines = [(99, 0, plain), (98, 0, plain), (98, 1, ",".join(["7", "9223372036854775808", *"1" * (len(names) - 2)]))]
     for file_id, header in enumerate(headers):
         records = [
             ",".join(_odd(rng, str(rng.randrange(4)), ODD_FIELDS, 0.2) for _ in names[: rng.choice([-1, None])])
             for _ in range(300 if file_id == 0 else 20)
         ]
-        lines += [(file_id, number, text) for number, text in enumerate([header, *records, *damaged]) if text is not None]
+        lines += [
+            (file_id, number, text) for number, text in enumerate([header, *records, *damaged]) if text is not None
+        ]
     return _table(lines, [("file_id", pa.int64()), ("line_no", pa.int64()), ("line_text", pa.string())])
 
 
@@ -171,7 +225,8 @@ def _odd(rng: random.Random, usual, odd_values: list, chance: float = 0.08):
 
 
 def _time(rng: random.Random) -> datetime.datetime:
-    return datetime.datetime(2025, 3, 3, tzinfo=datetime.timezone.utc) + datetime.timedelta(minutes=rng.randrange(6_000))
+    start = datetime.datetime(2025, 3, 3, tzinfo=datetime.timezone.utc)
+    return start + datetime.timedelta(minutes=rng.randrange(6_000))
 
 
 def _with_copies(rng: random.Random, rows: list[tuple]) -> list[tuple]:

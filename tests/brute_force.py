@@ -17,6 +17,10 @@ def labelled_passengers(folder: str) -> pd.DataFrame:
     return passengers[passengers.survived.isin([0, 1])].set_index("passenger_id", drop=False).sort_index()
 
 
+def each_passenger_once(folder: str, name: str = "new_passengers") -> pd.DataFrame:
+    return read(folder, name).drop_duplicates("passenger_id").set_index("passenger_id").sort_index()
+
+
 def labelled_rentals(folder: str) -> pd.DataFrame:
     rentals = read(folder, "rentals")
     rentals = rentals[np.isfinite(rentals.rent) & (rentals.rent > -1)]
@@ -62,7 +66,8 @@ def least_squares_weights(train: pd.DataFrame, features: Features) -> np.ndarray
 
 
 def least_squares_error(train: pd.DataFrame, rows: pd.DataFrame, features: Features) -> float:
-    predicted = _with_intercept(preprocess(train, rows, features, one_hot=False)) @ least_squares_weights(train, features)
+    design = _with_intercept(preprocess(train, rows, features, one_hot=False))
+    predicted = design @ least_squares_weights(train, features)
     return float(np.mean((rows.actual - predicted) ** 2))
 
 

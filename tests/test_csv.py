@@ -54,6 +54,18 @@ def test_a_file_without_inner_line_breaks_is_split_among_tasks(spark, settings,
     assert df.count() == 5_000
 
 
+def test_unnamed_columns_a_byte_order_mark_and_windows_line_endings(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'\xef\xbb\xbfid,,text\r\n1,0,"a"\r\n')
+    assert read_csv(spark, str(tmp_path / "in.csv")).select("id", "text").collect() == [(1, "a")]
+
+
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("age,fare\n1,2\n")
+    (tmp_path / "b.csv").write_text("fare,age\n2,1\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        read_csv(spark, str(tmp_path))
+
+
 def test_a_declared_column_must_be_in_the_header(spark, tmp_path):
     (tmp_path / "in.csv").write_text(" ID ,other\n1.0,x\n")
     assert read_csv(spark, str(tmp_path / "in.csv"), StructType.fromDDL("id bigint")).collect() == [(1,)]
@@ -69,7 +81,9 @@ def test_every_record_is_accepted_or_rejected_with_its_reason(table):
         4: ['"Id', "1"],
         5: [None, "1"],
     }
-    rows = [(file, number, text) for file, texts in files.items() for number, text in enumerate(texts) if text is not None]
+    rows = [
+        (file, number, text) for file, texts in files.items() for number, text in enumerate(texts) if text is not None
+    ]
     accepted, rejected = accepted_and_rejected(table(LINES_SCHEMA, rows))
     assert_same_rows(accepted, [(1, 1, 1, 'a,"b"\nc\\', 0.5), (1, 2, None, None, None), (1, 3, None, None, None)])
     assert_same_rows(

@@ -38,8 +38,10 @@ def test_percent_takes_exact_halves_to_the_even_digit(evaluate):
 def test_decimals_are_parsed_strictly(evaluate):
     readable = {" 1.5 ": 1.5, "+1": 1.0, "1e0": 1.0, "1.": 1.0, ".5": 0.5, "-2E-1": -0.2}
     unreadable = ["1d", "12,5", "0x1F", "?", ".", "1e", "1\n", "\t1", "1e999", "inf", "NaN", "١", None]
-    assert evaluate(parse_decimal, "string", [*readable, *unreadable]) == [*readable.values(), *[None] * len(unreadable)]
-    assert evaluate(lambda x: parse_decimal(x, infinities=True), "string", ["-Infinity", "inf"]) == [-math.inf, math.inf]
+    assert evaluate(parse_decimal, "string", readable) == list(readable.values())
+    assert set(evaluate(parse_decimal, "string", unreadable)) == {None}
+    infinities = evaluate(lambda x: parse_decimal(x, infinities=True), "string", ["-Infinity", "inf"])
+    assert infinities == [-math.inf, math.inf]
 
 
 def test_whole_numbers_are_exact_to_the_last_digit(evaluate):

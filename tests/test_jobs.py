@@ -41,7 +41,11 @@ def saved_report(folder: Path) -> dict[str, str]:
 def test_a_csv_file_a_parquet_file_and_a_catalog_table_give_the_same_result(spark, small_dir, tmp_path):
     passengers = read_table(spark, small_dir, "passengers")
     passengers.withColumnRenamed("survived", " SURVIVED ").createOrReplaceTempView("manifest")
-    sources = [as_csv(small_dir, "passengers", PASSENGERS, tmp_path / "in.csv"), f"{small_dir}/passengers.parquet", "table:manifest"]
+    sources = [
+        as_csv(small_dir, "passengers", PASSENGERS, tmp_path / "in.csv"),
+        f"{small_dir}/passengers.parquet",
+        "table:manifest",
+    ]
     assert len({classification.baseline_classifier(spark, source, PASSENGERS).first() for source in sources}) == 1
 
 
@@ -89,7 +93,9 @@ def test_the_export_holds_one_column_per_feature(spark, awkward_dir, tmp_path):
     first = [f"{name}_{passengers[name].dropna().min()}" for name in PASSENGERS.features.categorical]
     expected = brute_force.preprocess(passengers, passengers, PASSENGERS.features).drop(columns=first)
     pd.testing.assert_frame_equal(saved_csv(tmp_path / "features").set_index("passenger_id").sort_index(), expected)
-    pd.testing.assert_frame_equal(saved_csv(tmp_path / "labels").set_index("passenger_id").sort_index(), passengers[["survived"]])
+    pd.testing.assert_frame_equal(
+        saved_csv(tmp_path / "labels").set_index("passenger_id").sort_index(), passengers[["survived"]]
+    )
     assert saved_report(tmp_path / "report")["missing"] == "0"
 
 
@@ -124,7 +130,10 @@ def test_reports_and_side_tables_are_saved(spark, small_dir, tmp_path):
 
     summary = QUERIES["explore_passengers"](spark, small_dir, str(tmp_path)).collect()
     assert saved_report(tmp_path / "summary").keys() == {f"{row.section} {row.item}" for row in summary}
-    sizes = {name: len(pd.read_parquet(tmp_path / name)) for name in ("class_distribution", "distribution_by_outcome", "missingness")}
+    sizes = {
+        name: len(pd.read_parquet(tmp_path / name))
+        for name in ("class_distribution", "distribution_by_outcome", "missingness")
+    }
     assert list(sizes.values()) == [2, 60, 12]
 
     boxes = QUERIES["rent_box_stats"](spark, small_dir, str(tmp_path)).collect()
@@ -132,6 +141,13 @@ def test_reports_and_side_tables_are_saved(spark, small_dir, tmp_path):
     assert points == {box.scale: box.points_below + box.points_above for box in boxes}
 
 
+def test_a_report_lists_very_many_features_in_a_table(spark, small_dir, monkeypatch, tmp_path):
+    monkeypatch.setattr(preparation, "MAX_NAMED_FEATURES", 1)
+    figures = QUERIES["preprocessing_report"](spark, small_dir, str(tmp_path)).first()
+    listed = pd.read_parquet(tmp_path / "one_hot_features")
+    assert sorted(listed.feature_index) == list(range(figures.feature_count - 5))
+
+
 def test_the_improvement_job_compares_four_models(spark, small_dir, tmp_path):
     grids = {"trees": (4, 8), "max_depth": (6,)}, {"trees": (2,), "learning_rate": (0.05,), "max_depth": (2,)}
     result = modelling.improve_survival_classifier(spark, small_dir, str(tmp_path), *grids).toPandas()
@@ -153,7 +169,9 @@ def test_the_regression_study_saves_its_diagnostics(spark, small_dir, tmp_path):
         "boosted": BoostedRegressor(RENTALS.key, trees=2),
     }
     source, grid = f"{small_dir}/rentals.parquet", {"trees": (5,), "max_depth": (1, 6)}
-    result = regression.regression_study(spark, source, RENTALS, 20_000, str(tmp_path), grid, learners=learners).collect()
+    result = regression.regression_study(
+        spark, source, RENTALS, 20_000, str(tmp_path), grid, learners=learners
+    ).collect()
     rows = {(row.model_name, row.split_name): row for row in result}
     train, validation, test = (rows["tuned_forest", name] for name in ("train", "validation", "test"))
     assert len(result) == 6 and all(row.r2 > 0 for row in result)

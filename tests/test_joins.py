@@ -24,7 +24,7 @@ def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
 
 
 def test_hot_keys_are_spread_over_tasks(facts, lookup, nothing_is_small):
-    joined = joins.attach(facts, lookup, ["key"]).select("key", "twice", F.spark_partition_id().alias("task")).toPandas()
+    joined = joins.attach(facts, lookup, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
     for is_hot in (joined.key == 7, joined.key.isna()):
         assert joined[is_hot].task.value_counts(normalize=True).max() <= 0.5
 

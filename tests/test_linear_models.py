@@ -38,35 +38,39 @@ def test_logistic_coefficients(spark, folder):
     rows = brute_force.labelled_passengers(folder)
     expected = brute_force.logistic_weights(brute_force.preprocess(rows, rows, NUMERIC_ONLY), rows.survived)
     terms = [*NUMERIC_ONLY.names, "intercept"]
-    assert dict(modelling.logistic_coefficients(spark, folder).collect()) == pytest.approx(dict(zip(terms, expected)), abs=1e-7)
+    weights = dict(modelling.logistic_coefficients(spark, folder).collect())
+    assert weights == pytest.approx(dict(zip(terms, expected)), abs=1e-7)
 
 
 def test_least_squares_coefficients(spark, folder):
     expected = brute_force.least_squares_weights(brute_force.labelled_rentals(folder), RENTALS.features)
     terms = [*RENTALS.features.names, "intercept"]
-    assert dict(modelling.linear_rent_coefficients(spark, folder).collect()) == pytest.approx(dict(zip(terms, expected)), abs=1e-9)
+    weights = dict(modelling.linear_rent_coefficients(spark, folder).collect())
+    assert weights == pytest.approx(dict(zip(terms, expected)), abs=1e-9)
 
 
 def test_constant_and_empty_features_get_no_weight(spark, small_dir, tmp_path):
-    brute_force.read(small_dir, "passengers").convert_dtypes().assign(age=np.nan, fare=0.1).to_parquet(tmp_path / "passengers.parquet")
-    brute_force.read(small_dir, "rentals").assign(bedrooms=np.nan, latitude=0.1, tenure="x").to_parquet(tmp_path / "rentals.parquet")
+    passengers, rentals = brute_force.read(small_dir, "passengers"), brute_force.read(small_dir, "rentals")
+    passengers.convert_dtypes().assign(age=np.nan, fare=0.1).to_parquet(tmp_path / "passengers.parquet")
+    rentals.assign(bedrooms=np.nan, latitude=0.1, tenure="x").to_parquet(tmp_path / "rentals.parquet")
     logistic = dict(modelling.logistic_coefficients(spark, str(tmp_path)).collect())
     assert [logistic["age"], logistic["fare"]] == pytest.approx([0, 0], abs=1e-12)
 
     rest = Features(*(tuple(set(names) - {"bedrooms", "latitude", "tenure"}) for names in RENTALS.features))
-    expected = dict(zip([*rest.names, "intercept"], brute_force.least_squares_weights(brute_force.labelled_rentals(small_dir), rest)))
+    weights = brute_force.least_squares_weights(brute_force.labelled_rentals(small_dir), rest)
+    expected = dict(zip([*rest.names, "intercept"], weights))
     linear = dict(modelling.linear_rent_coefficients(spark, str(tmp_path)).collect())
     assert linear == pytest.approx(expected | {"bedrooms": 0, "latitude": 0, "tenure": 0}, abs=1e-9)
 
 
 def test_a_single_class_cannot_be_fitted(spark, small_dir):
-    survivors = classification.labelled_rows(read_table(spark, small_dir, "passengers"), PASSENGERS).where("survived = 1")
+    rows = classification.labelled_rows(read_table(spark, small_dir, "passengers"), PASSENGERS)
     with pytest.raises(DataError, match="Both classes"):
-        classification.fit_logistic(survivors, PASSENGERS)
+        classification.fit_logistic(rows.where("survived = 1"), PASSENGERS)
 
 
 def test_new_passengers_get_the_exact_probabilities(spark, folder):
-    new = brute_force.read(folder, "new_passengers").drop_duplicates("passenger_id").set_index("passenger_id")
+    new = brute_force.each_passenger_once(folder)
     expected = brute_force.survival_chance(brute_force.labelled_passengers(folder), new, PASSENGERS.features)
     scored = modelling.score_new_passengers(spark, folder).toPandas()
     assert sorted(scored.passenger_id) == sorted(new.index)
@@ -97,7 +101,9 @@ def test_cross_validation_refits_without_each_fold(spark, awkward_dir):
     for fold, n, positives, accuracy, _ in scores:
         held_out = rows[rows.fold == fold]
         predicted = brute_force.survival_chance(rows[rows.fold != fold], held_out, PASSENGERS.features) > 0.5
-        assert (n, positives, accuracy) == (len(held_out), held_out.survived.sum(), (predicted == held_out.survived).mean())
+        assert (n, positives, accuracy) == (
+            len(held_out), held_out.survived.sum(), (predicted == held_out.survived).mean()
+        )
 
 
 def test_the_wide_classifier_keeps_every_value(spark, typical_dir):
@@ -117,7 +123,7 @@ def test_the_solvers_for_many_features_reach_the_optimum(spark, small_dir, monke
     model = classification.fit_logistic(train, PASSENGERS, features)
     assert type(model.stages[-1]).__name__ == solver
     for name in ("passengers", "new_passengers"):
-        rows = brute_force.read(small_dir, name).drop_duplicates("passenger_id").set_index("passenger_id")
+        rows = brute_force.each_passenger_once(small_dir, name)
         expected = brute_force.survival_chance(brute_force.labelled_passengers(small_dir), rows, features)
         scored = predict(model, read_table(spark, small_dir, name), ["passenger_id"]).toPandas()
         assert np.allclose(scored.probability, expected[scored.passenger_id], atol=0.005)

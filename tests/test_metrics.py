@@ -19,7 +19,10 @@ CLASSIFIERS = {
 
 @pytest.fixture
 def scored(table):
-    return table("id int, actual double, predicted double", [(1, 1.0, 2.0), (2, 2.0, 2.0), (3, 3.0, 1.0), (4, 10.0, 6.0), (5, 1.0, None)])
+    return table(
+        "id int, actual double, predicted double",
+        [(1, 1.0, 2.0), (2, 2.0, 2.0), (3, 3.0, 1.0), (4, 10.0, 6.0), (5, 1.0, None)],
+    )
 
 
 def test_classifiers_are_compared_with_the_baseline(table):
@@ -52,9 +55,10 @@ def test_overfitting_starts_at_the_gap(table):
 
 def test_diagnostics_of_a_single_model(scored):
     assert diagnostics.error_stats(scored).first() == pytest.approx((4, 1.75, 1.5, 1.707825, 4.0, 3.7), abs=1e-6)
-    assert [(row.position, row.id) for row in diagnostics.worst_predictions(scored, "id", k=2).collect()] == [(1, 4), (2, 3)]
-    levels = sorted(diagnostics.error_by_actual(scored, bins=3).collect())
-    assert [(row.bin, row.n, row.mean_abs_error, row.median_error) for row in levels] == [(0, 3, 1.0, 1.5), (2, 1, 4.0, 1.5)]
+    worst = diagnostics.worst_predictions(scored, "id", k=2)
+    assert worst.select("position", "id").collect() == [(1, 4), (2, 3)]
+    levels = diagnostics.error_by_actual(scored, bins=3).select("bin", "n", "mean_abs_error", "median_error")
+    assert sorted(levels.collect()) == [(0, 3, 1.0, 1.5), (2, 1, 4.0, 1.5)]
     assert [row.id for row in sorted(diagnostics.qq_table(scored, "id").collect())] == [1, 2, 3, 4]
     assert diagnostics.qq_table(scored.where("id = 1"), "id").collect() == [(1, 1, -1.0, 0.0, None, None)]
 

@@ -51,7 +51,10 @@ def test_grouped_quantiles_with_one_huge_group_and_many_tiny_ones(table):
     groups |= {f"tiny {number}": rng.random(1 + number % 4) for number in range(600)}
     rows = [(group, value) for group, values in groups.items() for value in values] + [("no values", math.nan)]
     named = {f"p{index}": p for index, p in enumerate(PROBABILITIES)}
-    found = {group: rest for group, *rest in grouped_quantiles(table("g string, x double", rows), "x", ["g"], named).collect()}
+    found = {
+        group: rest
+        for group, *rest in grouped_quantiles(table("g string, x double", rows), "x", ["g"], named).collect()
+    }
     assert found.keys() == groups.keys()
     for group, values in groups.items():
         assert found[group] == pytest.approx(np.quantile(values, PROBABILITIES), rel=1e-12)

@@ -49,7 +49,9 @@ def test_a_hot_group_is_cut_into_ranges_of_similar_size(skewed):
 def test_top_per_group(skewed, k):
     numbered = skewed.withColumn("position", F.row_number().over(Window.partitionBy("text").orderBy(-F.col("id"))))
     top = ranking.top_per_group(skewed, ["text"], [-F.col("id")], k)
-    assert_same_rows(top.select("id", "position"), numbered.where(f"position <= {k}").select("id", "position").collect())
+    assert_same_rows(
+        top.select("id", "position"), numbered.where(f"position <= {k}").select("id", "position").collect()
+    )
 
 
 def test_sorting_puts_nulls_last_and_ties_go_to_the_first(table):

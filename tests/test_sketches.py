@@ -55,7 +55,8 @@ def test_frequent_value_estimates(spark, folder):
     for values in (passengers.full_name, passengers.ticket, passengers.cabin, rentals.outcode):
         counts, present = values.value_counts(), values.count()
         listed = {row.value: row for row in estimates if row.column_name == values.name}
-        assert set(counts[counts > 0.002 * present].index) <= set(listed) <= set(counts[counts >= 0.001 * present].index)
+        assert set(listed) >= set(counts[counts > 0.002 * present].index)
+        assert set(listed) <= set(counts[counts >= 0.001 * present].index)
         for value, row in listed.items():
             assert row.present == present
             assert abs(row.estimate - counts[value]) <= 0.001 * present

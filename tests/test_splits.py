@@ -21,11 +21,14 @@ def sizes(df, *columns):
     return Counter(row[0] if len(row) == 1 else tuple(row) for row in df.select(*columns).collect())
 
 
-@pytest.mark.parametrize(("rows", "test", "validation"), [(0, 0, 0), (1, 1, 0), (15, 2, 1), (16, 2, 2), (5_003, 501, 500)])
+@pytest.mark.parametrize(
+    ("rows", "test", "validation"), [(0, 0, 0), (1, 1, 0), (15, 2, 1), (16, 2, 2), (5_003, 501, 500)]
+)
 def test_split_sizes_are_exact(spark, rows, test, validation):
     df, train = spark.range(rows), rows - test - validation
     assert sizes(splits.split(df, "id"), "split_name") == Counter(train=train, test=test + validation)
-    assert sizes(splits.three_way_split(df, "id"), "split_name") == Counter(train=train, test=test, validation=validation)
+    three_parts = sizes(splits.three_way_split(df, "id"), "split_name")
+    assert three_parts == Counter(train=train, test=test, validation=validation)
 
 
 def test_the_leftover_test_row_goes_to_the_larger_remainder(spark):

@@ -55,7 +55,7 @@ def test_restarts_lose_and_repeat_nothing(spark, awkward_dir, settings, tmp_path
 def test_each_passenger_is_scored_once(spark, awkward_dir, tmp_path, monkeypatch):
     scored = run_in_pieces(spark, streams.stream_survival_scoring, "new_passengers", tmp_path, monkeypatch)
     scored = scored.toArrow().to_pandas().set_index("passenger_id").sort_index()
-    new = brute_force.read(awkward_dir, "new_passengers").drop_duplicates("passenger_id").set_index("passenger_id").sort_index()
+    new = brute_force.each_passenger_once(awkward_dir)
     assert list(scored.booked_at.items()) == list(new.booked_at.items())
     expected = brute_force.survival_chance(brute_force.labelled_passengers(awkward_dir), new, NUMERIC_ONLY)
     assert np.allclose(scored.probability, expected, rtol=1e-6)

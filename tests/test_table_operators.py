@@ -22,7 +22,13 @@ from tests.comparison import assert_same_rows
 
 @pytest.fixture
 def mixed(table):
-    rows = [(1, 1.0, "b", True), (2, 2.0, "a", True), (3, 3.0, "b", False), (4, 10.0, "a", True), (5, math.nan, "c", True)]
+    rows = [
+        (1, 1.0, "b", True),
+        (2, 2.0, "a", True),
+        (3, 3.0, "b", False),
+        (4, 10.0, "a", True),
+        (5, math.nan, "c", True),
+    ]
     return table("id int, `a.b` double, `c d` string, flag boolean", rows)
 
 
@@ -40,7 +46,9 @@ def test_roles_and_types(mixed):
     assert schema.column_roles(mixed, categorical=["id"]) == (("a.b",), ("id", "c d", "flag"))
     assert dict(schema.dtype_counts(mixed).collect()) == {"integer": 1, "float": 1, "string": 1, "boolean": 1}
     checked = schema.validate_types(mixed, {"id": "float", "a.b": "integer", "c d": "string", "absent": "string"})
-    assert {row.column_name: row.valid for row in checked.collect()} == {"id": True, "a.b": False, "c d": True, "flag": False}
+    assert {
+        row.column_name: row.valid for row in checked.collect()
+    } == {"id": True, "a.b": False, "c d": True, "flag": False}
 
 
 def test_unready_features_stop_a_job(mixed):
@@ -76,7 +84,9 @@ def test_missing_values_can_be_limited_to_columns_with_gaps(mixed):
 def test_missing_equals_missing_among_duplicates(table):
     df = table("id int, x double", [(1, None), (2, math.nan), (3, 0.0), (4, -0.0), (5, 1.0)])
     assert duplicates.duplicate_count(df, ["x"]).collect() == [(5, 2, 40.0)]
-    assert_same_rows(duplicates.duplicate_members(df, "id"), [(1, 1, 2, False), (2, 1, 2, True), (3, 3, 2, False), (4, 3, 2, True)])
+    assert_same_rows(
+        duplicates.duplicate_members(df, "id"), [(1, 1, 2, False), (2, 1, 2, True), (3, 3, 2, False), (4, 3, 2, True)]
+    )
     assert [row.id for row in sorted(duplicates.duplicate_preview(df, "id", limit=3).collect())] == [3, 4, 1]
 
 
@@ -119,7 +129,9 @@ def test_imbalance_starts_strictly_above_the_tolerance(spark, positives, imbalan
 
 
 def test_a_pivot_orders_its_columns_by_frequency(table):
-    df = table("label int, class int, kind string", [(1, 1, "a"), (0, 1, "z.z"), (1, 1, "z.z"), (1, 2, "z.z"), (9, 2, "a")])
+    df = table(
+        "label int, class int, kind string", [(1, 1, "a"), (0, 1, "z.z"), (1, 1, "z.z"), (1, 2, "z.z"), (9, 2, "a")]
+    )
     pivot = rates.rate_pivot(df, "label", "class", "kind")
     assert pivot.columns == ["class", "z.z", "a"]
     assert_same_rows(pivot, [(1, 0.5, 1.0), (2, 1.0, None)])
