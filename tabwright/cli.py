@@ -34,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     try:
         options.job(build_session(options.master), options).show(options.rows, truncate=60)
-    except (InputError, LeakageError, DataError) as error:
+    except (InputError, LeakageError, DataError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 

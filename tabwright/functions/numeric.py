@@ -70,7 +70,7 @@ def parse_whole_number(text: ColumnOrName) -> Column:
     """
     text = column(text)
     digits = F.regexp_replace(text, r"[eE].*|[^0-9]", "")
-    significant = F.length(F.rtrim(digits, F.lit("0")))
+    significant = F.length(F.regexp_replace(digits, r"(?<!0)0++\z", ""))
     before_point = F.length(F.regexp_extract(text, r"\A[ +-]*([0-9]*)", 1))
     exponent = F.coalesce(F.regexp_substr(text, F.lit(r"(?<=[eE])[+-]?[0-9]+")).cast("double"), F.lit(0.0))
     return (

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import vector_to_array
@@ -17,7 +16,7 @@ from tabwright.functions.columns import all_quoted, quoted
 from tabwright.operators.metrics import ACTUAL, PREDICTED
 from tabwright.preprocessing import FEATURES
 from tabwright.preprocessing.encoders import HOT
-from tabwright.storage import cached, shared_folder
+from tabwright.storage import checkpoint
 
 PROBABILITY = "probability"
 COLUMNS = {"featuresCol": FEATURES, "labelCol": ACTUAL, "predictionCol": PREDICTED}
@@ -26,24 +25,19 @@ MIN_PARTITION_ROWS = 15_000
 MAX_PARTITION_ROWS = 2_000_000
 
 
-@contextmanager
-def training_rows(df: DataFrame, key: str | None = None) -> Iterator[tuple[DataFrame, int]]:
-    """Cache the features and target for the many passes of a fit, and give them with their number.
+def training_rows(df: DataFrame, key: str | None = None) -> tuple[DataFrame, int]:
+    """Checkpoint the features and target for the many passes of a fit; also return the number of rows.
 
     MLlib samples rows by their place in a partition. With a unique ``key`` that place depends on the
-    rows alone, so the same rows give the same model however they were stored, and a partition that
-    is lost comes back the same.
+    rows alone, so the same rows give the same model however they were stored.
     """
     require_whole_vectors(df)
-    # MLlib cuts the lineage of its long fits only if the checkpoint folder is set.
-    shared_folder(df.sparkSession)
     size = df.count()
     if size == 0:
         raise DataError("There are no training rows")
     if key is not None:
         df = df.repartition(partition_count(size), quoted(key)).sortWithinPartitions(quoted(key))
-    with cached(df.select(FEATURES, ACTUAL)) as rows:
-        yield rows, size
+    return checkpoint(df.select(FEATURES, ACTUAL)), size
 
 
 def require_whole_vectors(df: DataFrame) -> None:

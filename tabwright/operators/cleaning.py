@@ -51,6 +51,7 @@ def cast_columns(df: DataFrame, types: Mapping[str, DataType]) -> DataFrame:
 
     Text must be a plain decimal number or infinity to become a float, and whole to become an integer.
     """
+    types = {name: target for name, target in types.items() if df.schema[name].dataType != target}
     texts = [name for name in types if isinstance(df.schema[name].dataType, StringType)]
     df = _parse(df, [name for name in texts if isinstance(types[name], IntegralType)], parse_whole_number)
     floats = [name for name in texts if isinstance(types[name], (FloatType, DoubleType))]

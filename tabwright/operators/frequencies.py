@@ -41,7 +41,7 @@ def value_counts(df: DataFrame, columns: Sequence[str], order: str = "count") ->
     terms = {"count": [-F.col("n"), "value"], "value": ["value"]}[order]
 
     def distribution(names: Sequence[str]) -> DataFrame:
-        ranked = ordinal_rank(pin(count_values(df, names)), terms, ["column_name"])
+        ranked = ordinal_rank(pin(count_values(df, names), grows=True), terms, ["column_name"])
         return share_of_total(ranked, "n", ["column_name"]).selectExpr(
             "column_name", "CAST(value AS STRING) AS value", "n", "share", "position"
         )
@@ -83,7 +83,7 @@ def distinct_values(df: DataFrame, columns: Sequence[str], key: str, limit: int
         .agg(F.expr("min(_key) AS first_id"))
     )
     if limit is None:
-        listed = ordinal_rank(pin(firsts), ["first_id"], ["column_name"], size="distinct_values")
+        listed = ordinal_rank(pin(firsts, grows=True), ["first_id"], ["column_name"], size="distinct_values")
     else:
         earliest = top_per_group(firsts, ["column_name"], ["first_id"], limit)
         listed = _with_distinct_values(earliest, firsts, "first_id IS NOT NULL")

@@ -19,15 +19,16 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_SHARE = 0.001
 
 
-def attach(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def attach(
+    df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
     """Join ``df`` to a lookup ``table`` that has at most one row per key (``how``: left or inner).
 
-    The table is broadcast only if its measured size allows. Otherwise both sides are shuffled, with
-    the hot keys of ``df`` spread over all tasks.
+    The table is broadcast only if its measured size allows; otherwise this is a ``salted_join``.
     """
     if fits_broadcast(table):
         return df.join(F.broadcast(table), list(on), how)
-    return salted_join(df, table, on, how)
+    return salted_join(df, table, on, how, keys)
 
 
 def attach_totals(df: DataFrame, by: Sequence[str], **totals: Column) -> DataFrame:
@@ -54,14 +55,18 @@ def fits_broadcast(table: DataFrame) -> bool:
     return (table.selectExpr(f"sum({row_bytes})").first()[0] or 0) <= BROADCAST_BYTES
 
 
-def salted_join(df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def salted_join(
+    df: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", keys: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join in which each hot key of ``df``, null included, is spread over all tasks.
 
     Only the table's rows for hot keys are copied, once per salt. The salt is the number of the input
-    partition, so a task that is run again sends its rows to the same places.
+    partition, so a task that is run again sends its rows to the same places. Hot keys are found in one
+    pass over ``df``, or over ``keys`` if that has the same key columns and is cheaper to compute.
     """
     key_hash = f"xxhash64({', '.join(all_quoted(on))})"
-    hot_hashes = df.selectExpr(f"{key_hash} AS key").stat.freqItems(["key"], HOT_SHARE).first()[0]
+    hashes = (df if keys is None else keys).selectExpr(f"{key_hash} AS key")
+    hot_hashes = hashes.stat.freqItems(["key"], HOT_SHARE).first()[0]
     if not hot_hashes:
         return df.join(table, list(on), how)
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))

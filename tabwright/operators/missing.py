@@ -31,15 +31,20 @@ def count_present(df: DataFrame, by: Sequence[str] = (), **extra: Column) -> Dat
 
 def missing_report(df: DataFrame, only_missing: bool = False, digits: int = 2) -> DataFrame:
     """Rank the columns by their missing values, as counts and as exact and rounded percents."""
-    # The windows see one row per column of the table.
-    table = Window.partitionBy()
-    report = count_present(df).select(
+    # The list has one entry per column of the table.
+    table = count_present(df).selectExpr(
+        "sort_array(collect_list((present, column_name, missing, row_count))) AS columns",
+        "sum(missing) AS missing_cells",
+        "sum(row_count) AS cells",
+    )
+    ranked = table.selectExpr("missing_cells", "cells", "posexplode(columns)").select("*", "col.*")
+    report = ranked.select(
         "column_name",
-        F.row_number().over(table.orderBy(F.desc("missing"), "column_name")).alias("position"),
+        (F.col("pos") + 1).alias("position"),
         "missing",
         percent("missing", "row_count").alias("missing_pct"),
         percent("missing", "row_count", digits).alias("rounded_pct"),
-        percent(F.sum("missing").over(table), F.sum("row_count").over(table)).alias("table_missing_pct"),
+        percent("missing_cells", "cells").alias("table_missing_pct"),
     )
     return report.where("missing > 0") if only_missing else report
 

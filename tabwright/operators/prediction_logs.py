@@ -29,4 +29,4 @@ def label_predictions(
     """
     predictions = project(log, [PREDICTION_ID, key, *keep, PREDICTED]).distinct()
     labels = truth.select(quoted(key), actual.alias(ACTUAL), F.lit(True).alias("is_known"))
-    return attach(predictions, labels, [key]).fillna({"is_known": False})
+    return attach(predictions, labels, [key], keys=log).fillna({"is_known": False})

@@ -4,8 +4,8 @@ A first scan counts the values in bins of a signed logarithmic scale. Each furth
 bins that hold a wanted rank into finer ones, until that rank is the first or last of its bin or the
 bin holds a single value. Every scan is a map-side aggregation into a bounded number of bins, so
 memory does not depend on the number of rows or of distinct values, and a value that fills a third of
-the table costs nothing extra. A scan narrows a bin about 4,000-fold, so two to four scans
-are enough from thousands of rows to many billions.
+the table costs nothing extra. A scan narrows a bin up to 4,096-fold, so two to four scans are enough
+from thousands of rows to many billions.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from tabwright.operators.frames import local_table
 
 # 64 bins per factor e of magnitude, and one per factor beyond e**45, which exceeds every 64-bit integer.
 _STEP = "IF(abs(magnitude) < 45, floor(magnitude * 64), floor(magnitude) * 64)"
-# One number for a column's bin on that scale, because Spark groups and joins fastest on a single integer.
+# A cell is one integer for column, sign and step, since Spark groups and joins fastest on a single integer.
+# Zero lies in the middle of its column's cells, and no step is further than 65,536 from 0.
 _CELLS_PER_COLUMN = 1 << 18
 _CELL = f"(column + 0.5D) * {_CELLS_PER_COLUMN} + coalesce(signum(value) * (65536 + {_STEP}), 0)"
 # One scan shares this many finer bins among the bins that it cuts.

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructField, StructType
 
 from tabwright.operators.cleaning import cast_columns, refuse_leakage, select_features
 from tabwright.operators.frames import project
-from tabwright.operators.schema import Features, require_columns, resolve_columns
+from tabwright.operators.schema import Features, require_columns, resolve_columns, validate_types
 from tabwright.sources.csv_files import FAMILY_TYPES, infer_types
 from tabwright.sources.csv_records import Field
-from tabwright.sources.tables import Source, open_source
+from tabwright.sources.tables import Source, open_source, read_source
 from tabwright.storage import checkpoint
 
 
@@ -57,23 +57,33 @@ class Study:
         """Open a source and give its columns their table names, from either spelling in any case or padding.
 
         It raises ``InputError`` if the source or a ``required`` column (by default the target and the
-        features) is absent. CSV text takes the declared types, and inferred ones in undeclared
-        columns. A source without the key gets one that follows its row order.
+        features) is absent. Text takes its declared type, and undeclared CSV columns an inferred one.
+        A source without the key gets one that follows its row order.
         """
         df, kind = open_source(spark, source)
-        df = resolve_columns(df, {field.name: (field.name, field.csv_name) for field in self.fields})
-        df = require_columns(df, [self.target, *self.features.names] if required is None else required)
-        if kind == "csv":
-            declared = {field.name: field.dataType for field in self.schema if field.name in df.columns}
-            undeclared = [name for name in df.columns if name not in declared]
-            df = cast_columns(df, declared | (infer_types(project(df, undeclared)) if undeclared else {}))
-        if self.key in df.columns and kind != "csv":
-            return df
+        required = [self.target, *self.features.names] if required is None else required
+        df = require_columns(self._with_table_names(df), required)
+
+        texts = [name for name, data_type in df.dtypes if data_type == "string"]
+        types = {field.name: field.dataType for field in self.schema if field.name in texts}
+        undeclared = [name for name in texts if name not in types]
+        if kind == "csv" and undeclared:
+            types |= infer_types(project(df, undeclared))
+        df = cast_columns(df, types)
+
+        # Jobs scan their input several times, so generated keys must stay fixed and CSV is parsed only once.
         if self.key not in df.columns:
-            df = df.select(F.monotonically_increasing_id().alias(self.key), "*")
-        # Jobs scan their input several times: parse text once, and keep generated keys fixed.
-        return checkpoint(df)
+            return checkpoint(df.select(F.monotonically_increasing_id().alias(self.key), "*"))
+        return checkpoint(df) if kind == "csv" else df
+
+    def check_types(self, spark: SparkSession, source: Source) -> DataFrame:
+        """``validate_types`` for a source as it came, before ``load`` casts anything."""
+        expected = {field.name: field.family for field in self.fields}
+        return validate_types(self._with_table_names(read_source(spark, source)), expected)
 
     def modelling_table(self, df: DataFrame) -> DataFrame:
         """Only the key, the features and the target."""
         return select_features(df, self.features.names, self.target, self.leakage, keep=[self.key])
+
+    def _with_table_names(self, df: DataFrame) -> DataFrame:
+        return resolve_columns(df, {field.name: (field.name, field.csv_name) for field in self.fields})

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tabwright.errors import DataError
 from tabwright.functions.columns import all_quoted, column
 from tabwright.operators.frames import union_all
-from tabwright.preprocessing.vocabulary import Vocabulary, learn_vocabularies
+from tabwright.preprocessing.vocabulary import Vocabulary, learn_vocabularies, with_codes
 from tabwright.stages import FittedStage, Stage
 
 MAX_NAMED_FEATURES = 2_000
@@ -47,9 +47,9 @@ class OrdinalModel(FittedStage):
         return [prefix + name for name in self.vocabularies]
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        for name, vocabulary in self.vocabularies.items():
-            dataset = vocabulary.encode(dataset, name, name)
-        return dataset.withColumns({name: F.coalesce(column(name), F.lit(self.unknown)) for name in self.vocabularies})
+        coded, codes = with_codes(dataset, self.vocabularies)
+        places = {name: F.coalesce(code, F.lit(self.unknown)) for name, code in codes.items()}
+        return coded.withColumns(places).drop(*codes.values())
 
 
 @dataclass(eq=False)
@@ -109,11 +109,10 @@ class OneHotModel(FittedStage):
     def hot_indices(self, df: DataFrame) -> DataFrame:
         """Add the array ``HOT``, which holds for each column the index of the feature that is 1, or null."""
         first = int(self.drop_first)
-        df = df.withColumn(HOT, F.array().cast("array<bigint>"))
-        for name, vocabulary in self.vocabularies.items():
-            index = F.expr(f"IF(_place >= {first}, _place + {self.offsets[name] - first}, NULL)")
-            df = vocabulary.encode(df, name, "_place").withColumn(HOT, F.array_append(HOT, index)).drop("_place")
-        return df
+        coded, codes = with_codes(df, self.vocabularies)
+        places = {name: F.col(code) - first for name, code in codes.items()}
+        indices = (F.when(place >= 0, place + self.offsets[name]) for name, place in places.items())
+        return coded.withColumn(HOT, F.array(*indices).cast("array<bigint>")).drop(*codes.values())
 
     def hot_name(self, name: str, prefix: str = "") -> Column:
         """Over ``hot_indices``: the name of the column's feature that is 1, or null."""

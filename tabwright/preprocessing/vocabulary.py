@@ -6,7 +6,7 @@ A small one lives in the query plan and is broadcast. A large one is ranked and
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -32,17 +32,22 @@ class Vocabulary(Storable):
     size: int
     mode: Any
 
-    def encode(self, df: DataFrame, name: str, output: str) -> DataFrame:
-        """Set the column ``output`` to the code of the column ``name``; null for an unseen value."""
-        keyed = df.withColumn("_value", column(name).try_cast(self.codes.schema["_value"].dataType))
-        return attach(keyed, self.codes, ["_value"]).withColumn(output, F.col("_code")).drop("_value", "_code")
+
+def with_codes(df: DataFrame, vocabularies: Mapping[str, Vocabulary]) -> tuple[DataFrame, dict[str, str]]:
+    """Add each listed column's code, null for an unseen value; also return the new columns' names."""
+    coded, outputs = df, {name: f"_code_{place}" for place, name in enumerate(vocabularies)}
+    for name, vocabulary in vocabularies.items():
+        value = column(name).try_cast(vocabulary.codes.schema["_value"].dataType).alias("_value")
+        coded = attach(coded.select("*", value), vocabulary.codes, ["_value"], keys=df.select(value))
+        coded = coded.withColumnRenamed("_code", outputs[name]).drop("_value")
+    return coded, outputs
 
 
 def learn_vocabularies(df: DataFrame, columns: Sequence[str]) -> dict[str, Vocabulary]:
     """Learn the vocabularies of several columns; those of one type share a scan."""
     counts = {}
     for names in columns_by_type(df, columns).values():
-        counts.update(dict.fromkeys(names, pin(count_values(df, names))))
+        counts.update(dict.fromkeys(names, pin(count_values(df, names), grows=True)))
 
     def learn(name: str) -> Vocabulary:
         own = counts[name].where(F.col("column_name") == name).select("value", "n")

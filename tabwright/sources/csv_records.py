@@ -197,7 +197,7 @@ def _records(lines: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
     problem = """CASE WHEN line_text = '' THEN 'record is empty'
                       WHEN fields IS NULL THEN 'record is badly quoted'
                       WHEN array_size(fields) > width THEN 'record has more fields than its header' END"""
-    records = attach(use_all_cores(lines.where("line_no <> 0")), pin(layouts), ["file_id"], how)
+    records = attach(use_all_cores(lines.where("line_no <> 0")), pin(layouts, grows=True), ["file_id"], how)
     # Behind a generator the record is split once; as a plain column, every later filter would split it again.
     split = records.select("*", F.explode(F.array(_split_fields())).alias("fields"))
     return split.withColumn("record_problem", F.expr(problem))

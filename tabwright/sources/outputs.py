@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tabwright.concurrency import map_together
 from tabwright.operators.frames import local_table, project
 from tabwright.sources.csv_files import write_csv
-from tabwright.storage import new_folder
+from tabwright.storage import exists, new_folder, touch
+
+_RECORDS = "_tabwright"
 
 
 @dataclass(frozen=True)
@@ -21,7 +23,7 @@ class OutputFolder:
     """Holds each result of a job under a fixed name.
 
     Writing a result again replaces that one result, so a rerun never mixes old and new rows. The
-    folder itself and anything else in it are left alone.
+    folder records which names this library wrote, and nothing else in it is ever replaced.
     """
 
     spark: SparkSession
@@ -36,10 +38,18 @@ class OutputFolder:
         """Where the result of that name is stored."""
         return f"{self.root.rstrip('/')}/{name}"
 
+    def claim(self, name: str) -> str:
+        """Return the ``path`` to write to; raise ``FileExistsError`` if someone else's data lies there."""
+        record = self.path(f"{_RECORDS}/{name}")
+        if exists(self.spark, self.path(name)) and not exists(self.spark, record):
+            raise FileExistsError(f"{self.path(name)} is not the result of an earlier run and will not be replaced")
+        touch(self.spark, record)
+        return self.path(name)
+
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the table as stored."""
         writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name), partitionBy=list(partition_by) or None)
+        writer.parquet(self.claim(name), partitionBy=list(partition_by) or None)
         return self.spark.read.schema(df.schema).parquet(self.path(name))
 
     def write_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -52,7 +62,7 @@ class OutputFolder:
 
     def write_csv(self, name: str, df: DataFrame) -> None:
         """Write CSV files with headers."""
-        write_csv(df, self.path(name), mode="overwrite")
+        write_csv(df, self.claim(name), mode="overwrite")
 
     def write_report(self, name: str, figures: Mapping[str, Any] | DataFrame) -> None:
         """Write a text of ``name: value`` lines, from a mapping or from a table with those two columns."""
@@ -60,11 +70,11 @@ class OutputFolder:
             rows = [(label, None if value is None else str(value)) for label, value in figures.items()]
             figures = local_table(self.spark, rows, "name string, value string").coalesce(1)
         line = F.expr("concat(name, ': ', coalesce(CAST(value AS STRING), 'none'))")
-        figures.select(F.translate(line, "\r\n", "  ")).write.mode("overwrite").text(self.path(name))
+        figures.select(F.translate(line, "\r\n", "  ")).write.mode("overwrite").text(self.claim(name))
 
     def write_model(self, name: str, model: MLWritable) -> str:
         """Save a fitted model and return the path to load it from."""
-        model.write().overwrite().save(self.path(name))
+        model.write().overwrite().save(self.claim(name))
         return self.path(name)
 
     def export_features(self, df: DataFrame, key: str, label: str) -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # The largest result that ``pin`` keeps inside the query plan.
@@ -40,9 +41,14 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a path or glob pattern matches anything, on any file system that Spark can read."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    matches = location.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(location)
-    return matches is not None and len(matches) > 0
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) or len(file_system.globStatus(location) or ()) > 0
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and the folders above it, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
@@ -51,18 +57,21 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def pin(df: DataFrame) -> DataFrame:
-    """Compute a summary that is usually small, so that it can be used several times.
+def pin(df: DataFrame, grows: bool = False) -> DataFrame:
+    """Compute a summary, so that it can be used several times.
 
     Within ``PIN_ROWS`` and ``PIN_BYTES`` it becomes a local table (``isLocal()``), which joins and
-    ranks treat as proof of its size. A larger one is checkpointed and stays distributed.
+    ranks treat as proof of its size. A larger one is checkpointed and stays distributed. If it
+    ``grows`` with the data it is checkpointed first, so that finding it too large wastes no work.
     """
     if df.isLocal():
         return df
+    if grows:
+        df = checkpoint(df)
     head = df.limit(PIN_ROWS + 1).toArrow()
     if head.num_rows <= PIN_ROWS and head.nbytes <= PIN_BYTES:
         return df.sparkSession.createDataFrame(head, df.schema)
-    return checkpoint(df)
+    return df if grows else checkpoint(df)
 
 
 @contextmanager
@@ -73,3 +82,9 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects; PySpark has no file API of its own."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -61,14 +61,14 @@ def append_features(
 ) -> DataFrame:
     """Preprocess arriving rows and append them to the table ``features``. ``fit`` runs on the first start only."""
     spark, output = stream.sparkSession, OutputFolder.at(stream.sparkSession, output_dir)
-    preprocessor = fit_once(output, PreprocessorModel, fit)
+    preprocessor, path = fit_once(output, PreprocessorModel, fit), output.claim("features")
 
     def store(batch: DataFrame, number: int) -> None:
-        output.write_table(f"features/{BATCH}={number}", preprocessor.feature_table(batch, keep))
+        preprocessor.feature_table(batch, keep).write.parquet(f"{path}/{BATCH}={number}", mode="overwrite")
 
     run_batches(stream, store, output, every)
     schema = preprocessor.feature_table(_no_rows(stream), keep).schema
-    return read_stored(spark, output.path("features"), schema).drop(BATCH)
+    return read_stored(spark, path, schema).drop(BATCH)
 
 
 def score_arrivals(
@@ -89,7 +89,7 @@ def score_arrivals(
     def score(rows: DataFrame) -> DataFrame:
         return predict(model, rows, [key, time]).distinct()
 
-    predictions = KeyedTable(output.path("predictions"), score(_no_rows(stream)).schema, key, time)
+    predictions = KeyedTable(output.claim("predictions"), score(_no_rows(stream)).schema, key, time)
     run_batches(stream, lambda batch, number: predictions.merge(score(batch), number), output, every)
     return predictions.read(spark)
 
@@ -118,17 +118,17 @@ def track_classifiers(
     def daily_scores(rows: DataFrame) -> DataFrame:
         return classification_metrics(rows.withColumn("scored_on", utc_day("scored_at")), [MODEL, "scored_on"])
 
-    no_rows = with_labels(_no_rows(log))
-    labelled = KeyedTable(output.path("labelled"), no_rows.schema, PREDICTION_ID, "scored_at")
+    no_rows, metrics_path = with_labels(_no_rows(log)), output.claim("metrics")
+    labelled = KeyedTable(output.claim("labelled"), no_rows.schema, PREDICTION_ID, "scored_at")
 
     def store(batch: DataFrame, number: int) -> None:
         days = labelled.merge(with_labels(batch), number)
         if days:
-            replace_partitions(daily_scores(labelled.read(spark, days)), output.path("metrics"), ["scored_on"])
+            replace_partitions(daily_scores(labelled.read(spark, days)), metrics_path, ["scored_on"])
 
     run_batches(log, store, output, every)
     schema = daily_scores(no_rows).schema
-    return project(read_stored(spark, output.path("metrics"), schema), schema.names)
+    return project(read_stored(spark, metrics_path, schema), schema.names)
 
 
 def _no_rows(stream: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.errors import InputError
 from tabwright.sources.outputs import OutputFolder
-from tabwright.storage import exists
+from tabwright.storage import exists, touch
 
 Fitted = TypeVar("Fitted")
 
@@ -39,7 +39,7 @@ def run_batches(
     After a failure Spark repeats the last batch under the same number, so ``store`` must be idempotent.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.path("progress"))
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", output.claim("progress"))
     query = writer.trigger(**trigger).foreachBatch(store).start()
     try:
         query.awaitTermination()
@@ -49,7 +49,8 @@ def run_batches(
 
 def fit_once(output: OutputFolder, kind: type[Fitted], fit: Callable[[], Fitted]) -> Fitted:
     """Load the job's ``model``, fitting and saving it first unless an earlier run finished doing so."""
-    if not exists(output.spark, output.path("model_saved")):
+    saved = output.path("model/_SAVED")
+    if not exists(output.spark, saved):
         output.write_model("model", fit())
-        output.write_report("model_saved", {"model": kind.__name__})
+        touch(output.spark, saved)
     return kind.load(output.path("model"))

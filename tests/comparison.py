@@ -19,20 +19,21 @@ def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection, sql: str) -> None:
-    """Both sides must have the same columns, in the same order, and the same rows."""
-    actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
+def assert_matches_sql(result: DataFrame, folder: str, sql: str) -> None:
+    """The statement, run over the folder's tables, must give the same columns in order and the same rows."""
+    with duckdb_over(folder) as connection:
+        actual, expected = result.toArrow(), connection.sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
-    assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()))
+    assert_same_rows(zip(*actual.to_pydict().values()), zip(*expected.to_pydict().values()), f"in {folder}")
 
 
-def assert_same_rows(actual, expected) -> None:
+def assert_same_rows(actual, expected, where: str = "") -> None:
     """Both collections must hold the same rows, as often each."""
     actual = actual.collect() if isinstance(actual, DataFrame) else actual
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))
-    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}: {actual[:5]}"
+    assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)} {where}: {actual[:5]}"
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} is not {wanted}"
+        assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} is not {wanted} {where}"
 
 
 def _sort_key(row: tuple) -> list[str]:

@@ -87,6 +87,26 @@ def test_a_rerun_replaces_its_own_outputs_and_nothing_else(spark, small_dir, awk
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_data_that_no_run_wrote_is_never_replaced(spark, small_dir, tmp_path):
+    (tmp_path / "records").mkdir()
+    (tmp_path / "records" / "notes.txt").write_text("mine")
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="will not be replaced"):
+            QUERIES["ingest_rental_csv"](spark, small_dir, str(tmp_path))
+    assert (tmp_path / "records" / "notes.txt").read_text() == "mine"
+
+
+def test_the_types_of_a_csv_file_are_checked_as_they_were_written(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("PassengerId,Age,Fare,clerk.note\n1,unknown,7,x\n")
+    checked = PASSENGERS.check_types(spark, str(tmp_path / "in.csv")).select("column_name", "valid")
+    assert dict(checked.collect()) == {"passenger_id": True, "age": False, "fare": True, "clerk.note": False}
+
+
+def test_numbers_that_a_table_holds_as_text_are_parsed(spark, table):
+    source = table("PassengerId int, Survived string, Age string", [(1, "1.0", "unknown")])
+    assert PASSENGERS.load(spark, source, ["survived"]).collect() == [(1, 1, None)]
+
+
 def test_the_export_holds_one_column_per_feature(spark, awkward_dir, tmp_path):
     QUERIES["prepare_passenger_export"](spark, awkward_dir, str(tmp_path))
     passengers = brute_force.read(awkward_dir, "passengers").set_index("passenger_id").sort_index()

@@ -10,7 +10,7 @@ from tabwright.plans.passengers import NUMERIC_ONLY
 from tabwright.queries import equivalent_sql, streams
 from tabwright.streaming import jobs, runner
 from tests import awkward_tables, brute_force
-from tests.comparison import assert_matches_sql, duckdb_over
+from tests.comparison import assert_matches_sql
 
 
 def run_in_pieces(spark, query, streamed, tmp_path, monkeypatch):
@@ -49,7 +49,7 @@ def run_in_pieces(spark, query, streamed, tmp_path, monkeypatch):
 def test_restarts_lose_and_repeat_nothing(spark, awkward_dir, settings, tmp_path, monkeypatch, query, streamed):
     settings("spark.sql.session.timeZone", "Pacific/Auckland")
     result = run_in_pieces(spark, query, streamed, tmp_path, monkeypatch)
-    assert_matches_sql(result, duckdb_over(awkward_dir), equivalent_sql(query))
+    assert_matches_sql(result, awkward_dir, equivalent_sql(query))
 
 
 def test_each_passenger_is_scored_once(spark, awkward_dir, tmp_path, monkeypatch):
