@@ -21,7 +21,7 @@ from tabwright.storage import checkpoint
 PROBABILITY = "probability"
 COLUMNS = {"featuresCol": FEATURES, "labelCol": ACTUAL, "predictionCol": PREDICTED}
 
-MIN_PARTITION_ROWS = 15_000
+MIN_PARTITION_ROWS = 50_000
 MAX_PARTITION_ROWS = 2_000_000
 
 

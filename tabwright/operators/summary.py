@@ -9,16 +9,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from tabwright.concurrency import map_together
+from tabwright.concurrency import map_together, run_together
 from tabwright.functions.columns import all_quoted, quoted
 from tabwright.functions.numeric import finite
 from tabwright.operators.cleaning import cast_columns, drop_missing, keep_finite, nan_to_null
 from tabwright.operators.duplicates import duplicate_count
 from tabwright.operators.frames import columns_by_type, local_table, melt, melt_finite, project
 from tabwright.operators.frequencies import cardinality, count_values, most_frequent
+from tabwright.operators.joins import attach
 from tabwright.operators.missing import count_present
 from tabwright.operators.quantiles import QUARTILES, grouped_quantiles, quantiles
 from tabwright.operators.schema import column_roles, type_role
+from tabwright.storage import pin
 
 PROFILE_SCHEMA = (
     "column_name string, role string, row_count bigint, duplicate_rows bigint, missing bigint, "
@@ -38,7 +40,8 @@ def describe(
     """One row per numeric column: ``n``, the ``moments`` and the named quantiles."""
     columns = column_roles(df).numeric if columns is None else columns
     per_column = melt_finite(df, columns).groupBy("column_name").agg(*moments("value"))
-    described = quantiles(df, columns, named).join(F.broadcast(per_column), "column_name", "left")
+    ranked, summed = run_together(df.sparkSession, lambda: quantiles(df, columns, named), lambda: pin(per_column))
+    described = attach(ranked, summed, ["column_name"])
     return project(described, ["column_name", "n", "mean", "deviation", "min_value", *named, "max_value"])
 
 

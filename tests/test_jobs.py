@@ -168,11 +168,12 @@ def test_a_report_lists_very_many_features_in_a_table(spark, small_dir, monkeypa
     assert sorted(listed.feature_index) == list(range(figures.feature_count - 5))
 
 
-def test_the_improvement_job_compares_four_models(spark, small_dir, tmp_path):
+def test_the_improvement_job_compares_four_models(spark, awkward_dir, tmp_path):
     grids = {"trees": (4, 8), "max_depth": (6,)}, {"trees": (2,), "learning_rate": (0.05,), "max_depth": (2,)}
-    result = modelling.improve_survival_classifier(spark, small_dir, str(tmp_path), *grids).toPandas()
+    result = modelling.improve_survival_classifier(spark, awkward_dir, str(tmp_path), *grids).toPandas()
     pd.testing.assert_frame_equal(saved_csv(tmp_path / "comparison"), result, check_dtype=False)
-    result, baseline = result.set_index("model_name"), modelling.baseline_survival_classifier(spark, small_dir).first()
+    result = result.set_index("model_name")
+    baseline = modelling.baseline_survival_classifier(spark, awkward_dir).first()
     assert list(result.index) == ["baseline", "engineered", "forest", "boosted"]
     assert set(result.test_rows) == {baseline.test_rows}
     assert np.allclose(result.f1_gain, result.f1 - baseline.f1)

@@ -34,6 +34,15 @@ def test_the_penalty_is_exact_on_a_few_rows(table, c):
     assert [*model.coefficients, model.intercept] == pytest.approx(brute_force.logistic_weights(x, y, c), abs=1e-6)
 
 
+def test_a_row_of_extreme_leverage_does_not_derail_the_fit(table):
+    copies = {(0.0, 0): 50, (0.0, 1): 1, (0.001, 0): 50, (100.0, 0): 1, (-1.0, 0): 5, (-1.0, 1): 10}
+    rows = [row for row, count in copies.items() for _ in range(count)]
+    df, (x, y), c = table("x double, actual int", rows), np.array(rows).T, 1_000.0
+    model = Logistic(c).fit(Preprocessor(Features(("x",)), scale=False).fit(df).transform(df))
+    errors = 1 / (1 + np.exp(-model.coefficients[0] * x - model.intercept)) - y
+    assert [errors.sum(), errors @ x + model.coefficients[0] / c] == pytest.approx([0, 0], abs=1e-4)
+
+
 def test_logistic_coefficients(spark, folder):
     rows = brute_force.labelled_passengers(folder)
     expected = brute_force.logistic_weights(brute_force.preprocess(rows, rows, NUMERIC_ONLY), rows.survived)
