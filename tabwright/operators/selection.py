@@ -75,8 +75,13 @@ class OrderStatistics:
         self._stratum = f"{quoted(stratum) if stratum else 'CAST(NULL AS INT)'} AS stratum"
         self._same_stratum = "stratum <=> parent_stratum" if stratum else "true"
 
+        # A series has a bounded number of cells, so only the number of strata needs a guard.
+        coarse = _count_bins(self._values(range(len(columns))), "stratum", "cell")
+        cells = _fetch(coarse.limit(MAX_BINS + 1) if stratum else coarse)
+        if stratum and len(cells) > MAX_BINS:
+            raise DataError(f"Too many values in {stratum} to use them as strata")
         counted = defaultdict(list)
-        for stratum_value, cell, *figures in _count_bins(self._values(range(len(columns))), "stratum", "cell"):
+        for stratum_value, cell, *figures in cells:
             series = Series(self._columns[cell // _CELLS_PER_COLUMN], stratum_value)
             counted[series].append((stratum_value, cell, *figures))
         self._bins = {series: _rank_bins(bins, 0) for series, bins in counted.items()}
@@ -119,7 +124,7 @@ class OrderStatistics:
         piece = F.expr(f"floor((value - low) / (high - low) * {pieces})")
 
         counted = defaultdict(list)
-        for index, _, *figures in _count_bins(values.join(F.broadcast(ranges), inside), "parent", piece):
+        for index, _, *figures in _fetch(_count_bins(values.join(F.broadcast(ranges), inside), "parent", piece)):
             counted[parents[index]].append((parents[index].stratum, parents[index].cell, *figures))
         finer = {parent: _rank_bins(counted[parent], parent.first_rank) for parent in parents}
         if any(sum(item.size for item in bins) != parent.size for parent, bins in finer.items()):
@@ -127,13 +132,13 @@ class OrderStatistics:
         return finer
 
 
-def _count_bins(values: DataFrame, *keys: ColumnOrName) -> Iterable[tuple]:
+def _count_bins(values: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """The keys, smallest value, largest value and size of each non-empty bin."""
-    figures = map(F.expr, ["min(value)", "max(value)", "count(*)"])
-    bins = values.groupBy(*keys).agg(*figures).limit(MAX_BINS + 1).toArrow()
-    if bins.num_rows > MAX_BINS:
-        raise DataError("Too many columns or strata to rank at once")
-    return zip(*bins.to_pydict().values())
+    return values.groupBy(*keys).agg(*map(F.expr, ["min(value)", "max(value)", "count(*)"]))
+
+
+def _fetch(bins: DataFrame) -> list[tuple]:
+    return list(zip(*bins.toArrow().to_pydict().values()))
 
 
 def _rank_bins(counted: list[tuple], first_rank: int) -> list[_Bin]:

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tabwright.functions.columns import quoted
 from tabwright.operators.frames import local_table, project
-from tabwright.storage import exists
+from tabwright.storage import cached, exists
 
 BATCH, DAY = "batch", "day"
 
@@ -50,10 +50,12 @@ class KeyedTable:
     def merge(self, rows: DataFrame, batch: int) -> list[datetime.date]:
         """Store those of the distinct ``rows`` that no earlier batch stored; return the days touched."""
         dated = project(rows, self.schema.names).withColumns({DAY: utc_day(self.time), BATCH: F.lit(batch)})
-        days = [row[DAY] for row in dated.select(DAY).distinct().collect()]
-        if days:
-            earlier = self._stored(rows.sparkSession).where(F.col(DAY).isin(days) & (F.col(BATCH) < batch))
-            replace_partitions(dated.join(project(earlier, [self.key]), self.key, "anti"), self.path, [DAY, BATCH])
+        with cached(dated):
+            days = [row[DAY] for row in dated.select(DAY).distinct().collect()]
+            if days:
+                earlier = self._stored(rows.sparkSession).where(F.col(DAY).isin(days) & (F.col(BATCH) < batch))
+                unseen = dated.join(project(earlier, [self.key]), self.key, "anti")
+                replace_partitions(unseen, self.path, [DAY, BATCH])
         return days
 
     def read(self, spark: SparkSession, days: Sequence[datetime.date] | None = None) -> DataFrame:

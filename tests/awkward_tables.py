@@ -121,7 +121,7 @@ def hollow(tables: dict[str, pa.Table]) -> dict[str, pa.Table]:
 
 
 def write(folder: Path, tables: dict[str, pa.Table]) -> str:
-    """Store each table as a folder of two Parquet files."""
+    """Store each table as a folder of two Parquet files, without statistics: those would leave out NaN."""
     for name, table in tables.items():
         (folder / f"{name}.parquet").mkdir()
         half = table.num_rows // 2
