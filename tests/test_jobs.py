@@ -16,8 +16,10 @@ from tabwright.operators.schema import Features
 from tabwright.plans import classification, exploration, preparation, regression
 from tabwright.plans.passengers import FOCUS, PASSENGERS
 from tabwright.plans.rentals import RENTALS
+from tabwright.plans.study import Study
 from tabwright.queries import catalog, modelling
 from tabwright.queries.tables import read_table
+from tabwright.sources.csv_records import Field
 from tests import brute_force
 from tests.comparison import assert_same_rows
 
@@ -231,3 +233,17 @@ def test_the_command_line(spark, small_dir, tmp_path, capsys):
     with pytest.raises(SystemExit, match="1"):
         main(["rent-prepare", "--input", source])
     assert "Required columns are absent" in capsys.readouterr().err
+
+
+def test_the_jobs_run_on_any_described_table(spark):
+    customers = spark.range(600).selectExpr(
+        "id AS `customer.id`",
+        "int(id % 10 > 6) AS churned",
+        "double(id % 10) AS `monthly spend`",
+        "concat('region ', id % 3) AS region",
+    )
+    fields = (Field("customer.id", "integer", "Id"), Field("churned", "integer", "Churned"))
+    study = Study(fields, "customer.id", "churned", Features(("monthly spend",), ("region",)))
+    assert classification.baseline_classifier(spark, customers, study).first().accuracy == 1.0
+    summary = exploration.explore(spark, customers, study, exploration.Focus({"by_region": "region"}, "monthly spend"))
+    assert {("by_region", "region 1", 0.3), ("highest", "region 0", 0.3)} <= set(summary.collect())
