@@ -31,5 +31,8 @@ def catalog() -> dict[str, Query]:
 
 def equivalent_sql(query: Query) -> str | None:
     """The DuckDB statement that returns the same rows as the query, if there is one."""
-    statement = resources.files(query.__module__) / f"{query.__name__}.sql"
+    package = import_module(query.__module__).__package__
+    if not package:
+        return None
+    statement = resources.files(package) / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
