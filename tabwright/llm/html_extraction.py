@@ -44,8 +44,9 @@ SHORTEST_PARAGRAPH = 25
 CHARS_PER_POINT = 100
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
-SIBLING_SHARE = 0.2
-SIBLING_POINTS = 10
+# A sibling needs this share of the best score, and either these points or the second share.
+SIBLING_SHARE, SIBLING_POINTS, PEER_SHARE = 0.2, 10, 0.6
+SIBLING_LINK_DENSITY = 0.25
 LINK_LIST_DENSITY = 0.5
 
 
@@ -127,12 +128,14 @@ class _Page:
 
     def belongs_beside(self, box: Element, best: Element, scores: dict[Element, float]) -> bool:
         """Tell whether ``box`` is a sibling of the best container that goes on with its article."""
-        if box.box is not box or _outer_box(box) is not _outer_box(best) or self.link_density(box) > 0.25:
+        is_sibling = box.box is box and _outer_box(box) is _outer_box(best)
+        if not is_sibling or self.link_density(box) > SIBLING_LINK_DENSITY:
             return False
         if box.tag == "h1":
             return box.first < best.first
         alike = box.tag == best.tag and box.attributes.get("class") == best.attributes.get("class")
-        strong = scores.get(box, 0) >= max(SIBLING_POINTS, SIBLING_SHARE * scores.get(best, 0))
+        lead = scores.get(best, SIBLING_POINTS)
+        strong = scores.get(box, 0) >= max(SIBLING_SHARE * lead, min(SIBLING_POINTS, PEER_SHARE * lead))
         if best.tag in ("article", "main"):
             return alike and strong
         if box.tag in PARAGRAPH_TAGS:
