@@ -14,8 +14,9 @@ import numpy as np
 
 UNKNOWN = -1
 PSEUDO_COUNT = 0.1
-TOLERANCE = 1e-6
-MAX_STEPS = 200
+TOLERANCE = 1e-4
+MAX_STEPS = 100
+PRICE_LEVELS = 8
 
 
 @dataclass(frozen=True)
@@ -44,23 +45,23 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, known: np.ndarray) ->
     if 0 < weights[labelled].sum() < weights[~labelled].sum():
         weights[~labelled] *= weights[labelled].sum() / weights[~labelled].sum()
     beliefs = np.where(labelled, known, 1 - 0.5 ** votes.sum(axis=1))
-    for _ in range(MAX_STEPS):
-        by_class = np.stack([1 - beliefs, beliefs]) * weights
-        model = _most_likely(votes, by_class, dependency_forest(votes, by_class))
-        earlier, beliefs = beliefs, np.where(labelled, known, model.posterior(votes))
-        if np.abs(beliefs - earlier).max(initial=0) < TOLERANCE:
-            break
+    # Links start out dear, or they would explain away the very agreement that reveals the class. The last
+    # price is what the Bayesian information criterion charges for a link's two further rates.
+    for price in np.geomspace(weights.sum() + 2, np.log(weights.sum() + 2), PRICE_LEVELS):
+        for _ in range(MAX_STEPS):
+            by_class = np.stack([1 - beliefs, beliefs]) * weights
+            model = _most_likely(votes, by_class, dependency_forest(votes, by_class, price))
+            earlier, beliefs = beliefs, np.where(labelled, known, model.posterior(votes))
+            if np.abs(beliefs - earlier).max(initial=0) < TOLERANCE:
+                break
     return model
 
 
-def dependency_forest(votes: np.ndarray, by_class: np.ndarray) -> np.ndarray:
-    """Each voter's parent in the forest of the greatest mutual information given the class.
-
-    A link must gain more likelihood than the Bayesian information criterion charges for its two rates.
-    """
+def dependency_forest(votes: np.ndarray, by_class: np.ndarray, price: float) -> np.ndarray:
+    """Each voter's parent in the forest of the most information given the class, less a ``price`` per link."""
     n_voters = votes.shape[1]
     states = np.stack([1 - votes, votes], axis=2).reshape(len(votes), 2 * n_voters).astype(np.float64)
-    gains = np.full((n_voters, n_voters), -np.log(by_class.sum() + 2))
+    gains = np.full((n_voters, n_voters), -price)
     for weights in by_class:
         joint = (states.T * weights) @ states + 1e-9
         expected = np.outer(joint.diagonal(), joint.diagonal()) / (weights.sum() + 1e-9)

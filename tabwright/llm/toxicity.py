@@ -26,13 +26,15 @@ from tabwright.llm.label_model import UNKNOWN, LabelModel, fit_label_model
 from tabwright.llm.voters import ENGLISH_VOTERS, Lexicon, Voter, Words, cast_votes, vote_matrix
 from tabwright.storage import checkpoint
 
-# The table of vote patterns has at most two to the power of this many rows for each label.
-MAX_VOTERS = 20
-MINED_LEXICONS = 6
-# The share of a word's documents that must be toxic for it to be in a mined lexicon, and to be a feature.
-LEXICON_PRECISION, FEATURE_PRECISION = 0.85, 0.5
-# A word needs so much support that about this many of all words would pass by chance.
-CHANCE_WORDS = 5
+# Mined words are dealt to several voters. With these and the given ones, there are at most 2**20 vote patterns.
+MINED_HANDS = 6
+MAX_GIVEN_VOTERS = 12
+# The share of a word's texts that must be toxic for it to be a seed, and to be in a lexicon or a feature.
+SEED_PRECISION, PRECISION = 0.85, 0.6
+# Seeds are chosen leniently, because the unlabelled texts weed them out.
+SEED_CHANCE_WORDS = 50
+# A text is dense in mined words from this share of their usual density in toxic texts.
+DENSE_SHARE = 0.25
 # A word counts up to this many times in a text.
 MAX_COUNT = 3
 # The weight of the squared norm against the summed losses, and the tasks that share the small training table.
@@ -42,7 +44,7 @@ TRAINING_TASKS = 4
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ``weights`` of the ``vocabulary`` and the ``bias``, with the voters and label model that taught them."""
+    """The ``weights`` of the words and of their total, and the ``bias``; with what taught them."""
 
     vocabulary: Sequence[str]
     weights: np.ndarray
@@ -79,16 +81,14 @@ def fit_toxicity(
     Unusable labels are ignored (see ``label_sample``), and repeated rows count as often as they occur. If no
     word tells the classes apart, every text gets the toxic share of the sample; with no documents, 0.5.
     """
-    if len(voters) + MINED_LEXICONS > MAX_VOTERS:
-        raise ValueError(f"At most {MAX_VOTERS - MINED_LEXICONS} voters can be given")
+    if len(voters) > MAX_GIVEN_VOTERS:
+        raise ValueError(f"At most {MAX_GIVEN_VOTERS} voters can be given")
     docs = ids_and_texts(docs)
     marked = docs.join(F.broadcast(checkpoint(label_sample(labels, max_rows))), "doc_id", "left")
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(max(docs.count(), 1))) < max_rows
     sample = checkpoint(marked.where(F.col("label").isNotNull() | drawn).select("text", "label"))
 
-    mined = telling_words(sample.dropna(subset="label"), LEXICON_PRECISION, max_words)
-    hands = [mined[hand::MINED_LEXICONS] for hand in range(min(MINED_LEXICONS, len(mined)))]
-    voters = (*voters, *(Lexicon(f"mined {number}", words) for number, words in enumerate(hands, 1)))
+    voters = (*voters, *mine_voters(sample, max_words))
     label_model = _fit_to_votes(marked, voters)
 
     def posteriors(texts: pa.Array) -> np.ndarray:
@@ -96,15 +96,28 @@ def fit_toxicity(
 
     taught = sample.withColumn("label", F.coalesce("label", batches.map_texts(posteriors, "double", F.col("text"))))
     taught = checkpoint(taught)
-    vocabulary = telling_words(taught, FEATURE_PRECISION, max_words)
+    vocabulary = telling_words(taught, PRECISION, max_words)
     return ToxicityModel(vocabulary, *_fit_linear(taught, vocabulary), voters, label_model)
 
 
-def telling_words(rows: DataFrame, precision: float, most: int) -> list[str]:
-    """The best supported words whose texts have a mean ``label`` of at least ``precision``.
+def mine_voters(sample: DataFrame, most: int) -> list[Voter]:
+    """Lexicons of the words of toxic texts: those labelled so, and unlabelled ones that are dense in their words."""
+    seeds = Lexicon("seeds", telling_words(sample.dropna(subset="label"), SEED_PRECISION, most, SEED_CHANCE_WORDS))
+    if not seeds.words:
+        return []
+    density = batches.map_texts(lambda texts: seeds.densities(Words(texts)), "double", F.col("text"))
+    dense = DENSE_SHARE * sample.where("label = 1").select(F.median(F.nullifzero(density))).first()[0]
+    guessed = sample.withColumn("label", F.coalesce("label", (density >= dense).cast("int")))
+    words = telling_words(guessed, PRECISION, most)
+    hands = (Lexicon(f"mined {hand + 1}", words[hand::MINED_HANDS]) for hand in range(MINED_HANDS))
+    return [*hands, Lexicon("mined, repeated", words, least=2), Lexicon("mined, dense", words, density=dense)]
 
-    A word's support is the number of different neighbourhoods in which toxic texts use it, counted in a
-    64-bit sketch, so a word that only rides along in copies of one text has little.
+
+def telling_words(rows: DataFrame, precision: float, most: int, chance_words: float = 1) -> list[str]:
+    """The words whose texts have a mean ``label`` of at least ``precision``, the most significant first.
+
+    About ``chance_words`` of all words would pass by chance. A word's toxic texts count for no more than the
+    different neighbourhoods that it has in them (in a 64-bit sketch), so riding along in copies proves little.
     """
     counted = rows.select("text", F.col("label").cast("double")).mapInArrow(
         _count_words, "word string, texts long, toxic double, contexts long"
@@ -113,11 +126,15 @@ def telling_words(rows: DataFrame, precision: float, most: int) -> list[str]:
         F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("contexts")).alias("support")
     )
     totals = checkpoint(totals)
-    n_words, share = totals.agg(F.count("*"), F.sum("toxic") / F.sum("texts")).first()
-    # About one word in s squared occurs s times, and is then in toxic texts only with a chance of share ** s.
-    by_chance = n_words * F.pow(F.lit(share), "support") / F.pow(F.greatest("support", F.lit(1)), 2)
-    telling = totals.where((F.col("toxic") >= precision * F.col("texts")) & (by_chance <= CHANCE_WORDS))
-    return [row.word for row in telling.orderBy(F.desc("support"), F.desc("toxic"), "word").limit(most).collect()]
+    n_words, usual = totals.agg(F.count("*"), F.sum("toxic") / F.sum("texts")).first()
+    if not n_words or not 0 < usual < 1:
+        return []
+    share, trials = F.expr("toxic / texts"), F.expr("try_divide(texts * least(support, toxic), toxic)")
+    divergence = sum(F.coalesce(p * F.ln(p / q), F.lit(0)) for p, q in ((share, usual), (1 - share, 1 - usual)))
+    # About one word in n squared is in n texts, and the Chernoff bound gives its chance of such a share.
+    by_chance = n_words * F.exp(-trials * divergence) / F.pow(F.greatest(trials, F.lit(1)), 2)
+    telling = totals.where((share >= precision) & (share > usual) & (by_chance <= chance_words))
+    return [row.word for row in telling.orderBy(by_chance, F.desc("toxic"), "word").limit(most).collect()]
 
 
 def _count_words(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,7 +164,7 @@ def _context_sketches(words: Words, is_toxic: np.ndarray) -> np.ndarray:
 def _fit_to_votes(marked: DataFrame, voters: Sequence[Voter]) -> LabelModel:
     pattern = batches.map_texts(partial(cast_votes, voters=voters), "long", F.col("text"))
     voted = marked.select(pattern.alias("pattern"), F.coalesce("label", F.lit(UNKNOWN)).alias("known"))
-    table = voted.groupBy("pattern", "known").count().toArrow().sort_by([("pattern", "ascending"), ("known", "ascending")])
+    table = voted.groupBy(voted.columns).count().toArrow().sort_by([(name, "ascending") for name in voted.columns])
     patterns, known, counts = (column.to_numpy() for column in table.columns)
     return fit_label_model(vote_matrix(patterns, len(voters)), counts, known)
 
@@ -156,17 +173,18 @@ def _fit_linear(taught: DataFrame, vocabulary: Sequence[str]) -> tuple[np.ndarra
     """Weights and bias for soft labels: a text counts for each class by its probability."""
     toxic, clean = taught.agg(F.sum("label"), F.sum(1 - F.col("label"))).fillna(0).first()
     if not (vocabulary and toxic and clean):
-        return np.zeros(len(vocabulary)), math.log((toxic + 0.5) / (clean + 0.5))
+        return np.zeros(len(vocabulary) + 1), math.log((toxic + 0.5) / (clean + 0.5))
 
     def features(texts: pa.Array) -> pa.Array:
         counts = _word_counts(texts, vocabulary)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * len(vocabulary), counts.ravel())
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * counts.shape[1], counts.ravel())
 
     rows = (
         taught.select(batches.map_texts(features, "array<tinyint>", F.col("text")).alias("counts"), "label")
         .groupBy("counts")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .select(array_to_vector("counts").alias("features"), F.expr("stack(2, 1D, toxic, 0D, clean) AS (label, weight)"))
+        .withColumn("features", array_to_vector("counts"))
+        .selectExpr("features", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)")
     )
     learner = LogisticRegression(
         weightCol="weight", regParam=PENALTY / (toxic + clean), standardization=False, maxIter=60, tol=1e-5
@@ -176,6 +194,8 @@ def _fit_linear(taught: DataFrame, vocabulary: Sequence[str]) -> tuple[np.ndarra
 
 
 def _word_counts(texts: pa.Array, vocabulary: Sequence[str]) -> np.ndarray:
-    owners, places = Words(texts).find(vocabulary)
-    counts = np.bincount(owners * len(vocabulary) + places, minlength=len(texts) * len(vocabulary))
-    return np.minimum(counts, MAX_COUNT).astype(np.int8).reshape(len(texts), len(vocabulary))
+    """A row per text: the count of each word, then of all together, which lends rare words the others' weight."""
+    counts = np.zeros((len(texts), len(vocabulary) + 1), np.int32)
+    np.add.at(counts, Words(texts).find(vocabulary), 1)
+    counts[:, -1] = counts.sum(axis=1)
+    return np.minimum(counts, MAX_COUNT).astype(np.int8)

@@ -18,6 +18,7 @@ class Words:
     def __init__(self, texts: pa.Array):
         self.texts = texts
         words, self.owners = batches.split_words(texts, batches.LETTERS_AND_DIGITS)
+        self.lengths = np.bincount(self.owners, minlength=len(texts))
         coded = words.dictionary_encode()
         lowered = pc.utf8_lower(coded.dictionary).dictionary_encode()
         self.different = lowered.dictionary
@@ -32,14 +33,21 @@ class Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires if at least ``least`` words of the text are among ``words``."""
+    """Fires if at least ``least`` words of the text, and at least the share ``density``, are among ``words``."""
 
     name: str
     words: Sequence[str]
     least: int = 1
+    density: float = 0.0
+
+    def hits(self, batch: Words) -> np.ndarray:
+        return np.bincount(batch.find(self.words)[0], minlength=len(batch.texts))
+
+    def densities(self, batch: Words) -> np.ndarray:
+        return self.hits(batch) / np.maximum(batch.lengths, 1)
 
     def fires(self, batch: Words) -> np.ndarray:
-        return np.bincount(batch.find(self.words)[0], minlength=len(batch.texts)) >= self.least
+        return self.hits(batch) >= np.maximum(self.least, self.density * batch.lengths)
 
 
 @dataclass(frozen=True)
