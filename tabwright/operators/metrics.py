@@ -72,7 +72,7 @@ def regression_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.expr("count(*) AS n"),
         F.expr("sqrt(avg(_error * _error)) AS rmse"),
         F.expr("avg(abs(_error)) AS mae"),
-        F.expr("1 - try_divide(avg(_error * _error), var_pop(actual)) AS r2"),
+        F.expr("IF(min(actual) < max(actual), 1 - try_divide(avg(_error * _error), var_pop(actual)), NULL) AS r2"),
     )
 
 

@@ -45,6 +45,20 @@ def describe(
     return project(described, ["column_name", "n", "mean", "deviation", "min_value", *named, "max_value"])
 
 
+def describe_indicator(ones: Column, rows: int, named: Mapping[str, float] = QUARTILES) -> list[Column]:
+    """The figures of ``describe`` for a column of ``rows`` values, of which ``ones`` are 1 and the others 0."""
+    mean, zeros = ones / rows, rows - ones
+    # In sorted order the values step from 0 to 1 between the places zeros - 1 and zeros.
+    levels = {"min_value": 0.0, **named, "max_value": 1.0}
+    steps = {name: level * (rows - 1) - zeros + 1 for name, level in levels.items()}
+    return [
+        F.lit(rows).cast("bigint").alias("n"),
+        mean.alias("mean"),
+        F.sqrt(F.try_divide(mean * zeros, F.lit(rows - 1))).alias("deviation"),
+        *(F.least(F.greatest(step, F.lit(0.0)), F.lit(1.0)).alias(name) for name, step in steps.items()),
+    ]
+
+
 def describe_by(
     df: DataFrame, value: str, by: Sequence[str], named: Mapping[str, float] = QUARTILES
 ) -> DataFrame:
@@ -78,12 +92,13 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     points = keep_finite(df, columns).selectExpr(
         *(f"named_struct('x', {quoted(a)}, 'y', {quoted(b)}) AS {name}" for name, (a, b) in pairs.items())
     )
+    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
     measured = (
         melt(points, list(pairs))
         .selectExpr("column_name", "value.x", "value.y")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("column_name")
-        .agg(F.expr("count(*) AS n"), F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"))
+        .agg(F.expr("count(*) AS n"), F.expr(f"IF(min(x) < max(x) AND min(y) < max(y), {pearson}, NULL) AS r"))
     )
     cells = sorted({(name, *order) for name, (a, b) in pairs.items() for order in ((a, b), (b, a))})
     matrix = local_table(df.sparkSession, cells, "column_name string, column_a string, column_b string")

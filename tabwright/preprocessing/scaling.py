@@ -21,12 +21,14 @@ class Standardizer(Stage):
     def _fit(self, dataset: DataFrame) -> StandardizerModel:
         if not self.columns:
             return StandardizerModel({}, {})
-        aggregates = (f"array(avg({name}), stddev_pop({name}), min({name}))" for name in all_quoted(self.columns))
+        aggregates = (f"array(avg({x}), stddev_pop({x}), min({x}), max({x}))" for x in all_quoted(self.columns))
         figures = keep_finite(dataset, self.columns).selectExpr(*aggregates).first()
         means, scales = {}, {}
-        for name, (mean, deviation, smallest) in zip(self.columns, figures):
-            # A constant column becomes exactly 0, free of the rounding error in its average.
-            means[name], scales[name] = (smallest, 1.0) if deviation == 0 else (mean, deviation)
+        for name, (mean, deviation, smallest, largest) in zip(self.columns, figures):
+            # Merging partitions leaves rounding errors in a constant's mean and deviation, but not in its extremes.
+            means[name], scales[name] = mean, deviation
+            if mean is not None and (smallest == largest or deviation == 0):
+                means[name], scales[name] = smallest, 1.0
         return StandardizerModel(means, scales)
 
 
