@@ -15,7 +15,7 @@ from tabwright.operators.schema import Features, require_columns, resolve_column
 from tabwright.sources.csv_files import FAMILY_TYPES, infer_types
 from tabwright.sources.csv_records import Field
 from tabwright.sources.tables import Source, open_source, read_source
-from tabwright.storage import checkpoint
+from tabwright.storage import as_parquet
 
 
 @dataclass(frozen=True)
@@ -73,8 +73,8 @@ class Study:
 
         # Jobs scan their input several times, so generated keys must stay fixed and CSV is parsed only once.
         if self.key not in df.columns:
-            return checkpoint(df.select(F.monotonically_increasing_id().alias(self.key), "*"))
-        return checkpoint(df) if kind == "csv" else df
+            return as_parquet(df.select(F.monotonically_increasing_id().alias(self.key), "*"))
+        return as_parquet(df) if kind == "csv" else df
 
     def check_types(self, spark: SparkSession, source: Source) -> DataFrame:
         """``validate_types`` for a source as it came, before ``load`` casts anything."""

@@ -59,6 +59,7 @@ def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write the passengers as CSV and return what is read back; only NaN and missing tokens change, to null."""
     passengers, output = read_table(spark, data_dir, "passengers"), OutputFolder.at(spark, output_dir)
     output.write_csv("passengers", passengers)
+    # One task wrote each of these well-quoted files, so one task per file reads them just as widely.
     return read_csv(spark, output.path("passengers"), passengers.schema, multi_line=True)
 
 

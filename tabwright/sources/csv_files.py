@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import csv
+import io
 import threading
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, LongType, StringType, StructType
 
+from tabwright.errors import DataError, InputError
 from tabwright.functions.columns import all_quoted
 from tabwright.functions.numeric import parse_decimal, parse_integer
 from tabwright.operators.cleaning import cast_columns
-from tabwright.operators.frames import melt, project
+from tabwright.operators.frames import local_table, melt, project
+from tabwright.operators.joins import attach_totals
 from tabwright.operators.schema import require_columns
+from tabwright.sources.csv_lines import read_csv_lines
+from tabwright.sources.csv_syntax import WELL_QUOTED_PATTERN, quote_count, split_fields
+from tabwright.storage import checkpoint
 
 # Field contents that stand for a missing value.
 MISSING_TOKENS = (
@@ -63,15 +70,15 @@ def read_csv(
 def read_csv_text(spark: SparkSession, path: str, multi_line: bool | None = None) -> DataFrame:
     """Read CSV as text columns in which missing tokens are null.
 
-    Line breaks inside quotes stop a file from being split among tasks. Unless ``multi_line`` says
-    whether there are any, a scan for lines with an open quote finds out.
+    If any line has an odd number of quotes, the records are put together by ``read_csv_lines``, still in
+    many tasks, and a badly quoted one raises ``DataError`` with its file and line. For files known to be
+    well quoted, ``multi_line`` saves that work by saying whether there are line breaks inside quotes; if
+    so, each file is read by one task.
     """
-    if multi_line is None:
-        multi_line = not spark.read.text(path).where(quote_count(F.col("value")) % 2 == 1).isEmpty()
-    raw = spark.read.csv(path, multiLine=multi_line, **_DIALECT)
-    # Fail on a file with another header. Spark cannot check that if it had to name an unnamed column.
-    if not any(name == f"_c{place}" for place, name in enumerate(raw.columns)):
-        raw = spark.read.csv(path, raw.schema, multiLine=multi_line, enforceSchema=False, **_DIALECT)
+    if multi_line is None and not spark.read.text(path).where(quote_count(F.col("value")) % 2 == 1).isEmpty():
+        raw = _read_records(spark, path)
+    else:
+        raw = _read_natively(spark, path, bool(multi_line))
     return raw.selectExpr(*(f"{null_if_missing(name)} AS {name}" for name in all_quoted(raw.columns)))
 
 
@@ -81,6 +88,19 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
         df.write.csv(path, mode=mode, **_DIALECT)
 
 
+def write_csv_records(records: DataFrame, names: Sequence[str], path: str, mode: str = "errorifexists") -> None:
+    """Write one column of finished CSV records, with a header in each file. No width is too large for it."""
+    line = io.StringIO()
+    csv.writer(line).writerow(names)
+    header, record = line.getvalue().removesuffix("\r\n"), F.col(records.columns[0])
+    # The lower 33 bits of this id number the rows of a task, and each task writes one file.
+    is_first = F.monotonically_increasing_id() % (1 << 33) == 0
+    lines = records.select(F.when(is_first, F.concat(F.lit(f"{header}\n"), record)).otherwise(record))
+    if records.isEmpty():
+        lines = local_table(records.sparkSession, [(header,)], "line string")
+    lines.write.mode(mode).option("maxRecordsPerFile", 0).text(path)
+
+
 def infer_types(text: DataFrame) -> dict[str, DataType]:
     """The narrowest type that holds every value of each text column."""
     families = melt(text, text.columns).groupBy("column_name").agg(inferred_family(F.col("value"))).collect()
@@ -102,9 +122,27 @@ def null_if_missing(text_sql: str) -> str:
     return f"IF({text_sql} IN ({tokens}), NULL, {text_sql})"
 
 
-def quote_count(text: Column) -> Column:
-    """The number of double quotes in the text."""
-    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+def _read_records(spark: SparkSession, path: str) -> DataFrame:
+    """The text columns of files in which a record can have several lines, in the order of the files."""
+    text = F.col("line_text")
+    records = checkpoint(read_csv_lines(spark, path).where(text != ""))
+    for damaged in records.where(~text.rlike(WELL_QUOTED_PATTERN)).orderBy("file_id", "line_no").take(1):
+        raise DataError(f"Line {damaged.line_no + 1} of {damaged.file_id} is badly quoted")
+    fields = F.transform(split_fields(text), lambda field: F.replace(field, F.lit('""'), F.lit('"')))
+    split = attach_totals(records, ["file_id"], header_line=F.min("line_no")).withColumn("fields", fields)
+    if split.where("line_no = header_line").select(F.lower(F.to_json("fields"))).distinct().count() > 1:
+        raise InputError(f"The files in {path} have different headers")
+    names = spark.read.csv(path, multiLine=True, **_DIALECT).columns
+    rows = split.where("line_no > header_line").orderBy("file_id", "line_no")
+    return rows.select(*(F.get("fields", place).alias(name) for place, name in enumerate(names)))
+
+
+def _read_natively(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
+    raw = spark.read.csv(path, multiLine=multi_line, **_DIALECT)
+    # Fail on a file with another header. Spark cannot check that if it had to name an unnamed column.
+    if any(name == f"_c{place}" for place, name in enumerate(raw.columns)):
+        return raw
+    return spark.read.csv(path, raw.schema, multiLine=multi_line, enforceSchema=False, **_DIALECT)
 
 
 @contextmanager

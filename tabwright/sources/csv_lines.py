@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from tabwright.errors import InputError
 from tabwright.operators.joins import attach, attach_totals
 from tabwright.operators.ranking import ordinal_rank
-from tabwright.sources.csv_files import quote_count
-from tabwright.sources.csv_records import FIELD_PATTERN, QUOTED_TEXT_PATTERN
+from tabwright.sources.csv_syntax import FIELD_PATTERN, QUOTED_TEXT_PATTERN, quote_count
 from tabwright.storage import checkpoint, exists
 
 _ENDS_INSIDE_QUOTES = rf'\A(?:{FIELD_PATTERN},)*+"{QUOTED_TEXT_PATTERN}\z'
 _STARTS_INSIDE_QUOTES = rf'\A{QUOTED_TEXT_PATTERN}"(?:,{FIELD_PATTERN})*+\r?\z'
+_STAYS_INSIDE_QUOTES = rf'\A{QUOTED_TEXT_PATTERN}(?:",(?:{FIELD_PATTERN},)*+"{QUOTED_TEXT_PATTERN})?\z'
 
 
-def read_csv_lines(spark: SparkSession, path: str, max_record_lines: int = 1_000) -> DataFrame:
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per record: ``file_id`` (the file's path), ``line_no`` (its first line, from 0) and ``line_text``.
 
-    Files are split among tasks like plain text, and the lines of a quoted field are joined again. A
-    quote that is not closed within ``max_record_lines`` marks only its own record as damaged, and does
-    not swallow the rest of the file.
+    Files are split among tasks like plain text, and the lines of a quoted field are joined again, however
+    many they are. A quote that no later line closes into a well-quoted record marks only its own line as
+    damaged, and does not swallow the rest of the file.
     """
     if not exists(spark, path):
         raise InputError(f"The input does not exist: {path}")
@@ -34,7 +34,7 @@ def read_csv_lines(spark: SparkSession, path: str, max_record_lines: int = 1_000
     numbered = ordinal_rank(checkpoint(scanned), ["block", "place"], ["file_id"])
     lines = checkpoint(numbered.selectExpr("file_id", "position - 1 AS line_no", "line_text"))
 
-    marked = attach(lines, _continued_lines(lines, max_record_lines), ["file_id", "line_no"])
+    marked = attach(lines, _continued_lines(lines), ["file_id", "line_no"])
     joined = (
         marked.where("first_line IS NOT NULL")
         .groupBy("file_id", "first_line")
@@ -44,13 +44,14 @@ def read_csv_lines(spark: SparkSession, path: str, max_record_lines: int = 1_000
     return records.withColumn("line_text", F.regexp_replace("line_text", r"\r\z", ""))
 
 
-def _continued_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
+def _continued_lines(lines: DataFrame) -> DataFrame:
     """The ``first_line`` of the record for each line of a record that has several.
 
-    Such a record runs from one line with an odd number of quotes to the next.
+    Such a record runs from one line with an odd number of quotes to the next, provided that every line
+    between them can lie inside quotes. Lines that cannot are ranked along, and so keep the two apart.
     """
     text = F.col("line_text")
-    odd = lines.where(quote_count(text) % 2 == 1).select(
+    odd = lines.where((quote_count(text) % 2 == 1) | ~text.rlike(_STAYS_INSIDE_QUOTES)).select(
         "file_id",
         "line_no",
         text.rlike(_ENDS_INSIDE_QUOTES).alias("opens"),
@@ -59,7 +60,7 @@ def _continued_lines(lines: DataFrame, max_record_lines: int) -> DataFrame:
     odd = checkpoint(ordinal_rank(odd, ["line_no"], ["file_id"]))
     starts = odd.where("opens").selectExpr("file_id", "position", "line_no AS first_line")
     ends = odd.where("closes").selectExpr("file_id", "position - 1 AS position", "line_no AS last_line")
-    spans = starts.join(ends, ["file_id", "position"]).where(f"last_line - first_line < {int(max_record_lines)}")
+    spans = starts.join(ends, ["file_id", "position"])
     # A line that closes one record cannot open the next, so of spans that touch, every second one is real.
     numbered = ordinal_rank(checkpoint(spans), ["position"], ["file_id"], "span")
     chained = numbered.withColumn("chain", F.expr("position - span"))

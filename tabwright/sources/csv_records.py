@@ -4,9 +4,6 @@ The table has ``file_id``, ``line_no`` and ``line_text``, one whole record per r
 header. Spark's CSV reader applies one header to all files and repairs bad quoting silently, so here
 each record is joined to the layout of its own file instead. Records are never grouped by file, and
 one huge file is as parallel as many small ones.
-
-A field is either free of quotes, commas and line breaks, or wholly enclosed in double quotes with
-inner ones doubled. Any other record is badly quoted.
 """
 
 from __future__ import annotations
@@ -19,21 +16,16 @@ from pyspark.sql import functions as F
 
 from tabwright.functions.columns import quoted
 from tabwright.functions.numeric import parse_decimal
-from tabwright.operators.cleaning import cast_columns, keep_finite
+from tabwright.operators.cleaning import cast_columns, coerce_numeric
 from tabwright.operators.frames import use_all_cores
 from tabwright.operators.joins import attach, complete_domain
 from tabwright.operators.schema import TYPES_AGREE
 from tabwright.sources.csv_files import FAMILY_TYPES, inferred_family, null_if_missing
+from tabwright.sources.csv_syntax import split_fields
 from tabwright.storage import pin
 
 LINES_SCHEMA = "file_id bigint, line_no bigint, line_text string"
 
-# All repetition is possessive, so matching takes linear time and constant stack on any record.
-QUOTED_TEXT_PATTERN = r'(?:[^"]++|"")*+'
-FIELD_PATTERN = rf'(?>"{QUOTED_TEXT_PATTERN}"|[^",\r\n]*+)'
-_WELL_QUOTED = rf"\A{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\z"
-_CONTENT_THEN_COMMA = rf'"?+((?<="){QUOTED_TEXT_PATTERN}|[^",]*+)"?,'
-
 
 class Field(NamedTuple):
     """A declared column: its name in tables, its type family and its name in CSV headers."""
@@ -72,8 +64,8 @@ def parse_records(
 
     values = (f"{_value_at(f'places[{index}]')} AS {quoted(field.name)}" for index, field in enumerate(fields))
     text = records.selectExpr("file_id", "line_no", "line_text", "_reason", *values)
-    typed = cast_columns(text, {field.name: FAMILY_TYPES[field.family] for field in fields})
-    typed = keep_finite(typed, [field.name for field in fields if field.family == "float"])
+    typed = coerce_numeric(text, [field.name for field in fields if field.family == "float"])
+    typed = cast_columns(typed, {field.name: FAMILY_TYPES[field.family] for field in fields})
     reason = F.coalesce("_reason", *(F.when(F.isnull(quoted(name)), f"record has no {name}") for name in filled))
     return typed.withColumn("reason", reason).selectExpr(
         "file_id",
@@ -170,18 +162,12 @@ def coercion_losses(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     return complete_domain(counted, "column_name", names, counts)
 
 
-def _split_fields() -> Column:
-    """The fields of ``line_text`` without enclosing quotes, inner ones still doubled; null if badly quoted."""
-    line = F.col("line_text")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CONTENT_THEN_COMMA))
-    return F.when(line.rlike(_WELL_QUOTED), fields)
-
-
 def _headers(lines: DataFrame) -> DataFrame:
     """Per file: its header's ``names`` as written, their comparable ``keys`` and their number, ``width``."""
     return (
         lines.where("line_no = 0")
-        .withColumn("names", F.transform(_split_fields(), lambda name: F.replace(name, F.lit('""'), F.lit('"'))))
+        .withColumn("names", split_fields(F.col("line_text")))
+        .withColumn("names", F.transform("names", lambda name: F.replace(name, F.lit('""'), F.lit('"'))))
         .selectExpr(
             "file_id",
             "names",
@@ -199,7 +185,7 @@ def _records(lines: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
                       WHEN array_size(fields) > width THEN 'record has more fields than its header' END"""
     records = attach(use_all_cores(lines.where("line_no <> 0")), pin(layouts, grows=True), ["file_id"], how)
     # Behind a generator the record is split once; as a plain column, every later filter would split it again.
-    split = records.select("*", F.explode(F.array(_split_fields())).alias("fields"))
+    split = records.select("*", F.explode(F.array(split_fields(F.col("line_text")))).alias("fields"))
     return split.withColumn("record_problem", F.expr(problem))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabwright.concurrency import map_together
 from tabwright.operators.frames import local_table, project
-from tabwright.sources.csv_files import write_csv
+from tabwright.sources.csv_files import write_csv, write_csv_records
 from tabwright.storage import exists, new_folder, touch
 
 _RECORDS = "_tabwright"
@@ -64,6 +64,10 @@ class OutputFolder:
         """Write CSV files with headers."""
         write_csv(df, self.claim(name), mode="overwrite")
 
+    def write_csv_records(self, name: str, records: DataFrame, names: Sequence[str]) -> None:
+        """Write finished CSV records under a header of ``names``."""
+        write_csv_records(records, names, self.claim(name), mode="overwrite")
+
     def write_report(self, name: str, figures: Mapping[str, Any] | DataFrame) -> None:
         """Write a text of ``name: value`` lines, from a mapping or from a table with those two columns."""
         if isinstance(figures, Mapping):

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.errors import InputError
 from tabwright.operators.cleaning import cast_columns
 from tabwright.sources.csv_files import infer_types, read_csv_text
-from tabwright.storage import exists
+from tabwright.storage import exists, first_data_file
 
 # A DataFrame, a Parquet or CSV path (file or folder), or "table:" and the name of a catalog table.
 Source = DataFrame | str
@@ -22,11 +22,9 @@ def source_kind(spark: SparkSession, source: Source) -> str:
         if spark.catalog.tableExists(source.removeprefix(TABLE_PREFIX)):
             return "table"
     elif exists(spark, source):
-        path = source.rstrip("/")
-        is_parquet = path.endswith(".parquet") or any(
-            exists(spark, f"{path}{'/*=*' * depth}/*.parquet") for depth in range(4)
-        )
-        return "parquet" if is_parquet else "csv"
+        if source.rstrip("/").endswith(".parquet") or (first_data_file(spark, source) or "").endswith(".parquet"):
+            return "parquet"
+        return "csv"
     raise InputError(f"The input does not exist: {source}")
 
 

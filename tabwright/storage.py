@@ -45,18 +45,48 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location) or len(file_system.globStatus(location) or ()) > 0
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """The name of one data file at any depth under a path or glob pattern. Like Spark, it skips hidden names."""
+    file_system, location = _locate(spark, path)
+
+    def data_files(status: JavaObject) -> Iterator[str]:
+        if status.isFile():
+            yield status.getPath().getName()
+            return
+        children = file_system.listStatusIterator(status.getPath())
+        while children.hasNext():
+            name = (child := children.next()).getPath().getName()
+            if "=" in name or not name.startswith(("_", ".")):
+                yield from data_files(child)
+
+    return next((name for status in file_system.globStatus(location) or () for name in data_files(status)), None)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and the folders above it, unless it exists."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
 
 
+def copy_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a folder to a new path, within one file system or between two."""
+    copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+    copy(*_locate(spark, source), *_locate(spark, target), False, spark._jsc.hadoopConfiguration())
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return it with its lineage cut."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def as_parquet(df: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but later scans read only the columns that they need."""
+    path, plain = new_folder(df.sparkSession, "table"), df.toDF(*(f"c{place}" for place in range(len(df.columns))))
+    plain.write.parquet(path)
+    return df.sparkSession.read.schema(plain.schema).parquet(path).toDF(*df.columns)
+
+
 def pin(df: DataFrame, grows: bool = False) -> DataFrame:
     """Compute a summary, so that it can be used several times.
 

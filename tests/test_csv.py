@@ -7,11 +7,11 @@ import math
 import pytest
 from pyspark.sql.types import StructType
 
-from tabwright.errors import InputError
+from tabwright.errors import DataError, InputError
 from tabwright.sources.csv_files import MISSING_TOKENS, read_csv, write_csv
 from tabwright.sources.csv_lines import read_csv_lines
 from tabwright.sources.csv_records import LINES_SCHEMA, Field, parse_records
-from tabwright.sources.tables import read_source
+from tabwright.sources.tables import read_source, source_kind
 from tests.comparison import assert_same_rows
 
 AWKWARD_TEXTS = ["".join(parts) for parts in itertools.product(['"', ",", "\\", "\n", "\r", " ", "#", "é"], repeat=3)]
@@ -117,3 +117,41 @@ def test_an_unclosed_quote_damages_only_its_own_record(spark, tmp_path):
     accepted, rejected = accepted_and_rejected(read_csv_lines(spark, str(tmp_path)))
     assert_same_rows(accepted.select("line_no", "text"), [(2, "whole"), (3, "two\nlines")])
     assert_same_rows(rejected.select("line_text", "reason"), [('1,"cut', "record is badly quoted")])
+
+
+def test_a_record_of_any_number_of_lines_is_one_record(spark, tmp_path):
+    name = "\n".join(f"{number},x" for number in range(1_100))
+    (tmp_path / "in.csv").write_text(f'Id,Some.Text,X\n1,"{name}","2\n"\n2,short\n')
+    accepted, _ = accepted_and_rejected(read_csv_lines(spark, str(tmp_path)))
+    assert_same_rows(accepted.select("id", "text"), [(1, name), (2, "short")])
+
+
+def test_two_stray_quotes_do_not_swallow_the_quoted_records_between_them(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('Id,Some.Text\n1,"cut\n2,"whole"\n3,cut"\n')
+    accepted, rejected = accepted_and_rejected(read_csv_lines(spark, str(tmp_path)))
+    assert ([row.id for row in accepted.collect()], rejected.count()) == ([2], 2)
+
+
+def test_a_stray_quote_fails_a_load_with_its_file_and_line(spark, tmp_path):
+    lines = [f'{number},"open' if number == 10 else f"{number},plain" for number in range(1_000)]
+    (tmp_path / "in.csv").write_text("\n".join(["id,text", *lines]))
+    with pytest.raises(DataError, match=r"Line 12 of \S+/in.csv is badly quoted"):
+        read_source(spark, str(tmp_path))
+
+
+def test_a_file_with_inner_line_breaks_is_split_among_tasks_and_keeps_its_order(spark, settings, tmp_path):
+    (tmp_path / "in.csv").write_text("id,text\n" + "".join(f'{number},"a\nb"\n' for number in range(5_000)))
+    settings("spark.sql.files.maxPartitionBytes", "10000")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = read_csv(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert [row[:2] for row in rows] == [(number, "a\nb") for number in range(5_000)]
+    assert len({row.task for row in rows}) > 4
+    (tmp_path / "other.csv").write_text("text,id\na,1\n")
+    with pytest.raises(InputError, match="different headers"):
+        read_csv(spark, str(tmp_path))
+
+
+def test_parquet_is_recognised_at_any_depth(spark, table, tmp_path):
+    deep = table("a int, b int, c int, d int, e int, x int", [(1, 2, 3, 4, 5, 6)])
+    deep.write.parquet(str(tmp_path / "deep"), partitionBy=list("abcde"))
+    assert source_kind(spark, str(tmp_path / "deep")) == "parquet"
