@@ -18,8 +18,6 @@ from tabwright.operators.joins import attach_totals, complete_domain
 from tabwright.operators.ranking import arg_extreme, top_k
 from tabwright.storage import pin
 
-MAX_PIVOT_COLUMNS = 1_000
-
 
 def class_balance(df: DataFrame, label: str, tolerance: float = 0.1) -> DataFrame:
     """Two rows, classes 0 and 1, with ``n``, ``share``, ``negatives_per_positive`` and ``imbalanced``.
@@ -72,18 +70,19 @@ def rate_pivot(
     columns: str,
     row_values: Sequence | None = None,
     column_values: Sequence | None = None,
+    max_columns: int = 1_000,
 ) -> DataFrame:
     """The rates as a wide table, with one row per value of ``rows`` and one column per value of ``columns``.
 
     Listed values appear even if absent from the data, and unlisted ones are ignored. Without a list
-    the columns are all values that occur, most frequent first.
+    the columns are all values that occur, most frequent first; over ``max_columns`` raise ``DataError``.
     """
     labelled = drop_missing(keep_binary_labels(df, label), [rows, columns])
     if column_values is None:
-        leaders = top_k(count_values(labelled, [columns]), [F.desc("n"), "value"], MAX_PIVOT_COLUMNS + 1)
+        leaders = top_k(count_values(labelled, [columns]), [F.desc("n"), "value"], max_columns + 1)
         column_values = [row.value for row in leaders.collect()]
-        if len(column_values) > MAX_PIVOT_COLUMNS:
-            raise DataError(f"{columns} has too many values for a wide table; use target_rate")
+        if len(column_values) > max_columns:
+            raise DataError(f"{columns} has over {max_columns} values; raise max_columns or use target_rate")
     rates = [F.avg(F.when(column(columns) == value, column(label))).alias(str(value)) for value in column_values]
     wide = labelled.groupBy(quoted(rows)).agg(*rates) if rates else project(labelled, [rows]).distinct()
     return wide if row_values is None else complete_domain(wide, rows, row_values)

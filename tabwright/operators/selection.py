@@ -33,11 +33,15 @@ _CELL = f"(column + 0.5D) * {_CELLS_PER_COLUMN} + coalesce(signum(value) * (6553
 # One scan shares this many finer bins among the bins that it cuts.
 FINE_BINS = 65_536
 MIN_FINE_BINS_EACH, MAX_FINE_BINS_EACH = 16, 4_096
-MAX_BINS = 2_000_000
+MAX_BINS, MAX_STRATA = 200_000, 50
 
 Number = int | float
 
 
+class TooManyStrata(DataError):
+    """The bins of all strata would not fit in one place; ``ranking.ordinal_rank`` handles any number."""
+
+
 class Series(NamedTuple):
     """The finite values of one column, within one stratum if the table is stratified."""
 
@@ -78,8 +82,8 @@ class OrderStatistics:
         # A series has a bounded number of cells, so only the number of strata needs a guard.
         coarse = _count_bins(self._values(range(len(columns))), "stratum", "cell")
         cells = _fetch(coarse.limit(MAX_BINS + 1) if stratum else coarse)
-        if stratum and len(cells) > MAX_BINS:
-            raise DataError(f"Too many values in {stratum} to use them as strata")
+        if stratum and (len(cells) > MAX_BINS or len({cell[0] for cell in cells}) > MAX_STRATA):
+            raise TooManyStrata(f"{stratum} has too many values to keep bins for each")
         counted = defaultdict(list)
         for stratum_value, cell, *figures in cells:
             series = Series(self._columns[cell // _CELLS_PER_COLUMN], stratum_value)

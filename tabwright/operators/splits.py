@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tabwright.functions.columns import column
+from tabwright.operators.frames import project
+from tabwright.operators.joins import attach
 from tabwright.operators.ranking import count_boundaries, ordinal_rank
-from tabwright.operators.selection import OrderStatistics, Series
+from tabwright.operators.selection import OrderStatistics, Series, TooManyStrata
+from tabwright.storage import checkpoint
 
 SPLIT = "split_name"
 FOLD = "fold"
@@ -56,7 +59,11 @@ def stratified_split(
         favoured = set(by_remainder[: tests - sum(whole.values())])
         return {stratum: [whole[stratum] + (stratum in favoured)] for stratum in sizes}
 
-    parts = _cut(df, _random_order(df, key, "split", seed), label, quotas, SPLIT)
+    order = _random_order(df, key, "split", seed)
+    try:
+        parts = _cut(df, order, label, quotas, SPLIT)
+    except TooManyStrata:
+        parts = _split_by_rank(df, order, label, share)
     return _name_parts(parts, [TEST, TRAIN])
 
 
@@ -92,9 +99,13 @@ def stratified_kfold(
 ) -> DataFrame:
     """Like ``kfold`` within each class, so that every fold keeps the class shares."""
     rule = _per_stratum(_fold_starts(k))
-    if shuffle:
-        return _cut(df, _random_order(df, key, "fold", seed), label, rule, FOLD)
-    return _cut_in_key_order(df, key, label, rule, FOLD)
+    order = _random_order(df, key, "fold", seed) if shuffle else column(key)
+    try:
+        return _cut(df, order, label, rule, FOLD) if shuffle else _cut_in_key_order(df, key, label, rule, FOLD)
+    except TooManyStrata:
+        passed = f"filter(sequence(1, {k - 1}), cut -> _place > cut * (_rows DIV {k}) + least(cut, _rows % {k}))"
+        ranked = ordinal_rank(df, [order], [label], "_place", size="_rows")
+        return ranked.withColumn(FOLD, F.size(F.expr(passed))).drop("_place", "_rows")
 
 
 def equal_bands(df: DataFrame, key: str, bands: int, name: str = "band") -> DataFrame:
@@ -142,6 +153,21 @@ def _cut(df: DataFrame, order: Column, stratum: str | None, rule: CutRule, name:
     return count_boundaries(ordered, F.col("_order"), boundaries, most, name).drop("_order")
 
 
+def _split_by_rank(df: DataFrame, order: Column, label: str, share: Fraction) -> DataFrame:
+    """The parts of ``stratified_split`` for any number of strata, whose quotas stay on the cluster."""
+    rows = df.count()
+    tests = math.ceil(rows * share)
+    keyed = df.withColumn("_stratum", F.struct(column(label).alias("value")))
+    due = f"CAST(count AS DECIMAL(18)) * {tests}"
+    strata = keyed.groupBy("_stratum").count()
+    strata = checkpoint(strata.selectExpr("_stratum", f"{due} DIV {rows} AS whole", f"bigint({due} % {rows}) AS rest"))
+    spare = tests - strata.agg(F.sum("whole")).first()[0]
+    by_remainder = ordinal_rank(strata, [-F.col("rest"), F.expr("coalesce(string(_stratum.value), 'None')")])
+    quotas = checkpoint(by_remainder.selectExpr("_stratum", f"whole + int(position <= {spare}) AS _quota"))
+    placed = attach(ordinal_rank(keyed, [order], [label], "_place"), quotas, ["_stratum"], keys=keyed)
+    return project(placed.withColumn(SPLIT, F.expr("int(_place > _quota)")), dict.fromkeys([*df.columns, SPLIT]))
+
+
 def _cut_in_key_order(df: DataFrame, key: str, stratum: str | None, rule: CutRule, name: str) -> DataFrame:
     if isinstance(df.schema[key].dataType, IntegralType):
         return _cut(df, column(key), stratum, rule, name)
