@@ -9,13 +9,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabwright.errors import DataError
 from tabwright.functions.columns import all_quoted, column
 from tabwright.operators.frames import union_all
 from tabwright.preprocessing.vocabulary import Vocabulary, learn_vocabularies, with_codes
 from tabwright.stages import FittedStage, Stage
 
-MAX_NAMED_FEATURES = 2_000
 HOT = "hot_indices"
 
 
@@ -90,9 +88,7 @@ class OneHotModel(FittedStage):
         return sum(self.widths.values())
 
     def feature_names(self, prefix: str = "") -> list[str]:
-        """The names in index order; there may be at most ``MAX_NAMED_FEATURES``."""
-        if self.width > MAX_NAMED_FEATURES:
-            raise DataError(f"{self.width} features are too many for named columns; use a sparse output")
+        """The names in index order, for a schema or a header; ``feature_list`` keeps them on the cluster."""
         return [name for _, name in sorted(self.feature_list(prefix).collect())] if self.width else []
 
     def feature_list(self, prefix: str = "") -> DataFrame:
@@ -125,6 +121,12 @@ class OneHotModel(FittedStage):
         around_one = f"concat(array_repeat(0, {place}), array(1), array_repeat(0, {width - 1} - {place}))"
         return F.expr(f"coalesce({around_one}, array_repeat(0, {width}))")
 
+    def indicator_fields(self, name: str) -> Column:
+        """Over ``hot_indices``: the column's features as CSV fields, each after a comma."""
+        width, place = self.widths[name], f"CAST({self._hot_sql(name)} - {self.offsets[name]} AS INT)"
+        around_one = f"concat(repeat(',0.0', {place}), ',1.0', repeat(',0.0', {width - 1} - {place}))"
+        return F.expr(f"coalesce({around_one}, repeat(',0.0', {width}))")
+
     def indicator_rows(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per input row and ``column_name``, with that column's ``indicators``."""
         per_column = (

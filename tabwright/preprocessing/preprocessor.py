@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from tabwright.concurrency import run_together
 from tabwright.errors import DataError
-from tabwright.functions.columns import all_quoted
+from tabwright.functions.columns import all_quoted, column
 from tabwright.operators.frames import local_table, project
 from tabwright.operators.joins import BROADCAST_BYTES
 from tabwright.operators.schema import Features
 from tabwright.preprocessing.encoders import HOT, OneHot, OneHotModel, Ordinal, OrdinalModel
 from tabwright.preprocessing.imputers import MedianImputer, MedianImputerModel, ModeImputerModel
 from tabwright.preprocessing.scaling import Standardizer, StandardizerModel
+from tabwright.sources.csv_syntax import as_field
 from tabwright.stages import FittedStage, Stage
 
 FEATURES = "features"
@@ -85,6 +86,14 @@ class PreprocessorModel(FittedStage):
         numeric = [numeric_prefix + name for name in self.features.numeric]
         return numeric + self.encoder.feature_names(categorical_prefix)
 
+    def feature_list(self, spark: SparkSession) -> DataFrame:
+        """``position`` and name of every ``feature`` of a one-hot encoding, as a table of any size."""
+        numeric = local_table(spark, enumerate(self.features.numeric), "position bigint, feature string")
+        if not self.encoder.width:
+            return numeric
+        first = len(self.features.numeric)
+        return numeric.union(self.encoder.feature_list().selectExpr(f"feature_index + {first}", "feature_name"))
+
     def require_usable(self) -> PreprocessorModel:
         """Return the model, or raise ``DataError`` if a feature had no usable training value."""
         unusable = [name for name, fill in (self.imputer.medians | self._modes).items() if fill is None]
@@ -105,6 +114,13 @@ class PreprocessorModel(FittedStage):
         encoded = self.encoder.transform(self.fill_and_scale(project(df, [*keep, *self.features.names])))
         return encoded.toDF(*keep, *self.feature_names(prefixed)) if prefixed else encoded
 
+    def feature_records(self, df: DataFrame, keep: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """A one-hot ``feature_table`` as CSV records and their header, so that Spark needs no column per feature."""
+        numeric, categorical = self.features
+        leading = F.concat_ws(",", *(as_field(column(name)) for name in (*keep, *numeric)))
+        record = F.concat(leading, *map(self.encoder.indicator_fields, categorical)).alias("record")
+        return self.encoder.hot_indices(self.fill_and_scale(df)).select(record), [*keep, *self.feature_names()]
+
     def compact_table(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """A one-hot ``feature_table`` of fixed layout: ``<column>_feature`` names the feature that is 1."""
         numeric, categorical = self.features

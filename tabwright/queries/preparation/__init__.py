@@ -47,6 +47,11 @@ def preprocessing_report(spark: SparkSession, data_dir: str, output_dir: str | N
     return report.withColumnRenamed("positive_pct", "survival_pct")
 
 
+def describe_processed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise every exported passenger feature, to check that filling, scaling and encoding worked."""
+    return preparation.describe_features(read_table(spark, data_dir, "passengers"), PASSENGERS)
+
+
 def prepare_passenger_splits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split the passengers 80/20 and preprocess both parts with what the training part taught."""
     return preparation.prepare_classification(spark, read_table(spark, data_dir, "passengers"), PASSENGERS, output_dir)

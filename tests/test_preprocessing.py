@@ -80,10 +80,9 @@ def test_the_vector_equals_the_named_columns(train, new, monkeypatch, encoding,
     assert_same_rows(fitted.feature_table(new, ["id"]), vectors)
 
 
-def test_too_many_named_columns_are_refused(train, monkeypatch):
-    monkeypatch.setattr("tabwright.preprocessing.encoders.MAX_NAMED_FEATURES", 2)
-    with pytest.raises(DataError, match="3 features"):
-        OneHot(["a b"]).fit(train).transform(train)
+def test_named_columns_have_no_limit(table):
+    many = table("x int", [(number,) for number in range(2_100)])
+    assert OneHot(["x"]).fit(many).transform(many).columns == [f"x_{number}" for number in range(2_100)]
 
 
 def test_a_feature_without_training_values(table, new):
