@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -21,22 +21,22 @@ from tabwright.storage import checkpoint
 PROBABILITY = "probability"
 COLUMNS = {"featuresCol": FEATURES, "labelCol": ACTUAL, "predictionCol": PREDICTED}
 
-MIN_PARTITION_ROWS = 50_000
-MAX_PARTITION_ROWS = 2_000_000
+TASK_ROWS = 25_000
 
 
-def training_rows(df: DataFrame, key: str | None = None) -> tuple[DataFrame, int]:
+def training_rows(df: DataFrame, key: str | None = None, task_rows: int = TASK_ROWS) -> tuple[DataFrame, int]:
     """Checkpoint the features and target for the many passes of a fit; also return the number of rows.
 
     MLlib samples rows by their place in a partition. With a unique ``key`` that place depends on the
-    rows alone, so the same rows give the same model however they were stored.
+    rows alone, so the same rows give the same model however they were stored, and there is one task for
+    every ``task_rows`` of them.
     """
     require_whole_vectors(df)
     size = df.count()
     if size == 0:
         raise DataError("There are no training rows")
     if key is not None:
-        df = df.repartition(partition_count(size), quoted(key)).sortWithinPartitions(quoted(key))
+        df = df.repartition(math.ceil(size / task_rows), quoted(key)).sortWithinPartitions(quoted(key))
     return checkpoint(df.select(FEATURES, ACTUAL)), size
 
 
@@ -46,17 +46,16 @@ def require_whole_vectors(df: DataFrame) -> None:
         raise DataError("There are too many one-hot features for this learner; use the ordinal encoding")
 
 
-def partition_count(rows: int) -> int:
-    """Balance the rows that a task reads in each pass against the number of task results to merge."""
-    return max(math.ceil(math.sqrt(rows / MIN_PARTITION_ROWS)), math.ceil(rows / MAX_PARTITION_ROWS))
-
-
 def predict(model: Transformer, df: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The ``keep`` columns and ``predicted``.
 
     A classifier also gives the ``probability`` of class 1, and predicts that class above 0.5.
     """
-    scored = model.transform(df)
+    *preparation, learner = model.stages if isinstance(model, PipelineModel) else [model]
+    vectors = PipelineModel(preparation).transform(df)
+    # A large forest stores its rows between passes, so it is given no column that is not needed.
+    needed = [name for name in vectors.columns if name in (*keep, FEATURES, HOT)]
+    scored = learner.transform(vectors.select(*all_quoted(needed)))
     if PROBABILITY not in scored.columns:
         return scored.select(*all_quoted(keep), PREDICTED)
     if isinstance(scored.schema[PROBABILITY].dataType, VectorUDT):

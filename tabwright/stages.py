@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import json
-from dataclasses import fields
+from dataclasses import dataclass, fields
 from typing import Any, ClassVar
 
 from pyspark.ml import Estimator, Model
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tabwright.concurrency import map_together
 from tabwright.operators.frames import local_table
-from tabwright.storage import pin
+from tabwright.storage import copy_folder, new_folder, pin
 
 
 class Stage(Estimator):
@@ -32,6 +32,22 @@ class Storable:
         Storable.kinds[cls.__qualname__] = cls
 
 
+@dataclass(frozen=True)
+class SavedModel:
+    """An MLlib model that stays in storage until it is needed. Saving its stage copies its files."""
+
+    path: str
+
+    @classmethod
+    def of(cls, spark: SparkSession, model: MLWritable) -> SavedModel:
+        """Move a model to the shared folder."""
+        model.save(path := new_folder(spark, "model"))
+        return cls(path)
+
+    def load(self, spark: SparkSession) -> Model:
+        return DefaultParamsReader.loadParamsInstance(self.path, spark)
+
+
 class FittedStage(Storable, Model, MLReadable, MLWritable):
     """A model whose state is its dataclass fields. It saves and loads alone or within a ``PipelineModel``."""
 
@@ -54,12 +70,12 @@ class _Writer(MLWriter):
         self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        parts: list[DataFrame | MLWritable] = []
+        parts: list[DataFrame | MLWritable | SavedModel] = []
 
         def encode(value: Any) -> dict:
             if isinstance(value, Storable):
                 return {"@kind": type(value).__qualname__, **{f.name: getattr(value, f.name) for f in fields(value)}}
-            if not isinstance(value, (DataFrame, MLWritable)):
+            if not isinstance(value, (DataFrame, MLWritable, SavedModel)):
                 raise TypeError(f"A fitted stage cannot save a value of type {type(value).__name__}")
             parts.append(value)
             return {"@part": len(parts) - 1}
@@ -68,6 +84,8 @@ class _Writer(MLWriter):
             part, part_path = parts[number], f"{path}/parts/{number}"
             if isinstance(part, DataFrame):
                 (part.coalesce(1) if part.isLocal() else part).write.parquet(part_path)
+            elif isinstance(part, SavedModel):
+                copy_folder(self.sparkSession, part.path, part_path)
             else:
                 part.save(part_path)
 
@@ -75,6 +93,7 @@ class _Writer(MLWriter):
             "class": f"{type(self.stage).__module__}.{type(self.stage).__name__}",
             "state": json.dumps(self.stage, default=encode),
             "is_table": [isinstance(part, DataFrame) for part in parts],
+            "stays_saved": [isinstance(part, SavedModel) for part in parts],
         }
         map_together(self.sparkSession, save_part, range(len(parts)))
         local_table(self.sparkSession, [(json.dumps(metadata),)], "value string").write.text(f"{path}/metadata")
@@ -88,7 +107,8 @@ class _Reader(MLReader):
         def load_part(number: int) -> Any:
             if metadata["is_table"][number]:
                 return pin(spark.read.parquet(f"{path}/parts/{number}"))
-            return DefaultParamsReader.loadParamsInstance(f"{path}/parts/{number}", spark)
+            saved = SavedModel(f"{path}/parts/{number}")
+            return saved if metadata["stays_saved"][number] else saved.load(spark)
 
         parts = map_together(spark, load_part, range(len(metadata["is_table"])))
 
