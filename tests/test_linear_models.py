@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tabwright.errors import DataError
 from tabwright.models.logistic import Logistic
@@ -107,12 +108,13 @@ def test_cross_validation_refits_without_each_fold(spark, awkward_dir):
     rows = with_assignment(spark, awkward_dir, splitting.stratified_folds, "fold")
     scores = sorted(modelling.cross_validate_logistic(spark, awkward_dir).collect())
     assert [row.fold for row in scores] == list(range(5))
-    for fold, n, positives, accuracy, _ in scores:
+    for fold, n, positives, accuracy, f1 in scores:
         held_out = rows[rows.fold == fold]
         predicted = brute_force.survival_chance(rows[rows.fold != fold], held_out, PASSENGERS.features) > 0.5
         assert (n, positives, accuracy) == (
             len(held_out), held_out.survived.sum(), (predicted == held_out.survived).mean()
         )
+        assert f1 == pytest.approx(2 * held_out.survived[predicted].sum() / (predicted.sum() + positives))
 
 
 def test_the_wide_classifier_keeps_every_value(spark, typical_dir):
@@ -129,10 +131,19 @@ def test_the_solvers_for_many_features_reach_the_optimum(spark, small_dir, monke
     monkeypatch.setattr("tabwright.preprocessing.preprocessor.MAX_VECTOR_WIDTH", vector_width)
     features = Features(("pclass", "age"), ("sex", "ticket"))
     train = classification.labelled_rows(read_table(spark, small_dir, "passengers"), PASSENGERS)
-    model = classification.fit_logistic(train, PASSENGERS, features)
+    without_cabins = train.withColumn("cabin", F.lit(None).cast("string"))
+    model = classification.fit_logistic(without_cabins, PASSENGERS, Features(features.numeric, ("sex", "cabin", "ticket")))
     assert type(model.stages[-1]).__name__ == solver
     for name in ("passengers", "new_passengers"):
         rows = brute_force.each_passenger_once(small_dir, name)
         expected = brute_force.survival_chance(brute_force.labelled_passengers(small_dir), rows, features)
         scored = predict(model, read_table(spark, small_dir, name), ["passenger_id"]).toPandas()
-        assert np.allclose(scored.probability, expected[scored.passenger_id], atol=0.005)
+        assert np.allclose(scored.probability, expected[scored.passenger_id], rtol=0.01, atol=0)
+        assert np.allclose(scored.probability, expected[scored.passenger_id], atol=0.001)
+
+
+def test_the_widest_solver_says_when_it_has_not_converged(spark, small_dir, monkeypatch):
+    monkeypatch.setattr("tabwright.preprocessing.preprocessor.MAX_VECTOR_WIDTH", 1)
+    train = classification.labelled_rows(read_table(spark, small_dir, "passengers"), PASSENGERS)
+    with pytest.raises(DataError, match="did not converge in 1 sweeps"):
+        Logistic(max_iter=1).fit(Preprocessor(PASSENGERS.features).fit(train).transform(train))
