@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
@@ -13,14 +14,16 @@ from tabwright.functions.numeric import finite, percent
 from tabwright.models.training import predict
 from tabwright.operators.cleaning import keep_binary_labels, nan_to_null
 from tabwright.operators.frames import local_table, melt, project
-from tabwright.operators.metrics import MODEL, PREDICTED, classification_metrics
-from tabwright.operators.prediction_logs import PREDICTION_ID, label_predictions
+from tabwright.operators.joins import fits_broadcast, salted_join
+from tabwright.operators.metrics import ACTUAL, CELLS, MODEL, PREDICTED, confusion_counts, scores_from_counts
+from tabwright.operators.prediction_logs import PREDICTION_ID
 from tabwright.operators.schema import Features
 from tabwright.operators.summary import moments
 from tabwright.preprocessing import PreprocessorModel
 from tabwright.sources.outputs import OutputFolder
+from tabwright.storage import checkpoint
 from tabwright.streaming.runner import fit_once, run_batches
-from tabwright.streaming.tables import BATCH, KeyedTable, read_stored, replace_partitions, utc_day
+from tabwright.streaming.tables import BATCH, DAY, KeyedTable, read_days, read_stored, replace_partitions
 
 
 def maintain_profile(
@@ -104,30 +107,37 @@ def track_classifiers(
 ) -> DataFrame:
     """Keep the table ``metrics`` current: each classifier's scores per UTC day of the log's ``scored_at``.
 
-    Predictions are paired with the static ``truth`` and merged into the table ``labelled``. Only the
-    days that a batch touches are scored again.
+    The labels of the static ``truth`` are prepared and measured once. A batch merges its predictions into
+    the table ``labelled``, adds the confusion counts of only its new rows to ``counts``, and sums the counts
+    of the days that it touches.
     """
     spark, output = log.sparkSession, OutputFolder.at(log.sparkSession, output_dir)
-    labels = keep_binary_labels(truth, label)
+    labels = checkpoint(keep_binary_labels(truth, label).select(column(key), column(label).alias(ACTUAL)))
+    labels_are_few = fits_broadcast(labels)
 
     def with_labels(batch: DataFrame) -> DataFrame:
-        valid = keep_binary_labels(batch, PREDICTED)
-        paired = label_predictions(valid, labels, key, column(label), [MODEL, "scored_at"])
-        return paired.where("is_known").drop("is_known", key)
+        valid = project(keep_binary_labels(batch, PREDICTED), [PREDICTION_ID, key, MODEL, "scored_at", PREDICTED])
+        if labels_are_few:
+            return valid.distinct().join(F.broadcast(labels), key).drop(key)
+        return salted_join(valid.distinct(), labels, [key], "inner", keys=valid).drop(key)
 
-    def daily_scores(rows: DataFrame) -> DataFrame:
-        return classification_metrics(rows.withColumn("scored_on", utc_day("scored_at")), [MODEL, "scored_on"])
+    def daily_scores(counts: DataFrame) -> DataFrame:
+        summed = counts.groupBy(MODEL, F.col(DAY).alias("scored_on")).agg(*(F.sum(cell).alias(cell) for cell in CELLS))
+        return scores_from_counts(summed, [MODEL, "scored_on"])
 
-    no_rows, metrics_path = with_labels(_no_rows(log)), output.claim("metrics")
+    no_rows, counts_path, metrics_path = with_labels(_no_rows(log)), output.claim("counts"), output.claim("metrics")
     labelled = KeyedTable(output.claim("labelled"), no_rows.schema, PREDICTION_ID, "scored_at")
+    stored_counts = partial(read_days, spark, counts_path, confusion_counts(no_rows, [MODEL]).schema)
 
     def store(batch: DataFrame, number: int) -> None:
         days = labelled.merge(with_labels(batch), number)
         if days:
-            replace_partitions(daily_scores(labelled.read(spark, days)), metrics_path, ["scored_on"])
+            counts = confusion_counts(labelled.added_by(spark, number, days), [MODEL, DAY, BATCH])
+            replace_partitions(counts, counts_path, [DAY, BATCH])
+            replace_partitions(daily_scores(stored_counts(days)), metrics_path, ["scored_on"])
 
     run_batches(log, store, output, every)
-    schema = daily_scores(no_rows).schema
+    schema = daily_scores(stored_counts([])).schema
     return project(read_stored(spark, metrics_path, schema), schema.names)
 
 

@@ -27,6 +27,17 @@ def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else local_table(spark, [], schema)
 
 
+def read_days(
+    spark: SparkSession, path: str, schema: StructType, days: Sequence[datetime.date], batch: int | None = None
+) -> DataFrame:
+    """Read some days, or one batch of them, from a table stored by ``DAY`` and ``BATCH``, listing no other folder."""
+    folders = (f"{path}/{DAY}={day}" + ("" if batch is None else f"/{BATCH}={batch}") for day in days)
+    present, stored = [folder for folder in folders if exists(spark, folder)], _with_partitions(schema)
+    if not present:
+        return local_table(spark, [], stored)
+    return spark.read.schema(stored).option("basePath", path).parquet(*present)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions that ``df`` has rows for, and keep all others."""
     # Rebalancing avoids many tiny files and splits a partition that is too large for one task.
@@ -53,15 +64,19 @@ class KeyedTable:
         with cached(dated):
             days = [row[DAY] for row in dated.select(DAY).distinct().collect()]
             if days:
-                earlier = self._stored(rows.sparkSession).where(F.col(DAY).isin(days) & (F.col(BATCH) < batch))
+                earlier = read_days(rows.sparkSession, self.path, self.schema, days).where(F.col(BATCH) < batch)
                 unseen = dated.join(project(earlier, [self.key]), self.key, "anti")
                 replace_partitions(unseen, self.path, [DAY, BATCH])
         return days
 
-    def read(self, spark: SparkSession, days: Sequence[datetime.date] | None = None) -> DataFrame:
-        """All stored rows, or those of the given days."""
-        stored = self._stored(spark)
-        return project(stored if days is None else stored.where(F.col(DAY).isin(list(days))), self.schema.names)
+    def added_by(self, spark: SparkSession, batch: int, days: Sequence[datetime.date]) -> DataFrame:
+        """The rows that one batch stored, with ``DAY`` and ``BATCH``."""
+        return read_days(spark, self.path, self.schema, days, batch)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All stored rows."""
+        return project(read_stored(spark, self.path, _with_partitions(self.schema)), self.schema.names)
+
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        return read_stored(spark, self.path, StructType(list(self.schema)).add(DAY, "date").add(BATCH, "long"))
+def _with_partitions(schema: StructType) -> StructType:
+    return StructType(list(schema)).add(DAY, "date").add(BATCH, "long")
