@@ -12,7 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tabwright.errors import DataError, InputError, LeakageError
 from tabwright.operators.summary import profile
 from tabwright.plans import classification, exploration, ingestion, preparation, regression
-from tabwright.plans.passengers import CLASS_AS_CATEGORY, ENGINEERING, FOCUS, NUMERIC_ONLY, PASSENGERS, REQUIRED
+from tabwright.plans.passengers import (
+    CLASS_AS_CATEGORY,
+    ENGINEERING,
+    FOCUS,
+    MISSING_RELATIVES_AS_NONE,
+    NUMERIC_ONLY,
+    PASSENGERS,
+    REQUIRED,
+    WITH_TRAVELLING_ALONE,
+)
 from tabwright.plans.rentals import EXTREME_RENT, RENTALS
 from tabwright.queries import catalog
 from tabwright.session import build_session
@@ -64,11 +73,16 @@ def build_parser() -> argparse.ArgumentParser:
     improve = add("survival-improve", _survival_improve)
     improve.add_argument("--forest-grid", default=classification.FOREST_GRID, **grid)
     improve.add_argument("--boosted-grid", default=classification.BOOSTED_GRID, **grid)
+    search = add("survival-search", _survival_search)
+    search.add_argument("--forest-grid", default=classification.BROAD_FOREST_GRID, **grid)
+    search.add_argument("--boosted-grid", default=classification.BROAD_BOOSTED_GRID, **grid)
+    add("survival-chances", _survival_chances)
     add("rent-ingest", _rent_ingest)
     add("rent-prepare", _rent_prepare)
     study = add("rent-study", _rent_study)
     study.add_argument("--grid", default=regression.FOREST_GRID, **grid)
     study.add_argument("--share", type=float, default=0.2, help="the share of training rows to tune on")
+    add("rent-score", _rent_score).add_argument("--new", required=True, help="the rows to score, given like --input")
 
     query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__)
     query.add_argument("name", choices=catalog(), metavar="name", help="see the command list")
@@ -124,6 +138,20 @@ def _survival_improve(spark: SparkSession, options: argparse.Namespace) -> DataF
     )
 
 
+def _survival_search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Search broad tree grids on shuffled folds and compare the winners with the all-columns baseline."""
+    grids = options.forest_grid, options.boosted_grid
+    return classification.search_models(
+        spark, options.input, PASSENGERS, MISSING_RELATIVES_AS_NONE, options.output, *grids
+    )
+
+
+def _survival_chances(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Give each labelled passenger's chance of survival from all engineered features."""
+    job = classification.engineered_classifier
+    return _save(job(spark, options.input, PASSENGERS, WITH_TRAVELLING_ALONE, options.output), options)
+
+
 def _rent_ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load raw rental CSV files into the modelling table and keep the rejected records."""
     return ingestion.ingest_modelling_table(read_csv_lines(spark, options.input), RENTALS, options.output)
@@ -141,6 +169,12 @@ def _rent_study(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     )
 
 
+def _rent_score(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Save the best of three regressors and estimate the rents of new listings with it."""
+    estimates = regression.score_with_best_regressor(spark, options.input, options.new, RENTALS, options.output)
+    return _save(estimates, options)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a ready-made query."""
     query = catalog()[options.name]

@@ -17,7 +17,7 @@ from tabwright.functions.columns import column
 from tabwright.models.boosting import BoostedClassifier
 from tabwright.models.forest import ForestClassifier
 from tabwright.models.logistic import Logistic
-from tabwright.models.training import predict
+from tabwright.models.training import PROBABILITY, predict
 from tabwright.models.trees import TreeLearner
 from tabwright.models.tuning import Grid, Preparation, Search, cross_predict, grid_search
 from tabwright.operators.cleaning import keep_binary_labels, refuse_leakage
@@ -42,6 +42,15 @@ from tabwright.storage import pin
 
 FOREST_GRID: Grid = {"trees": (100, 200), "max_depth": (None, 5, 10)}
 BOOSTED_GRID: Grid = {"trees": (100, 200), "learning_rate": (0.05, 0.1)}
+BROAD_FOREST_GRID: Grid = {"trees": (200, 400), "max_depth": (None, 5, 10), "min_split": (2, 10), "min_leaf": (1, 2)}
+BROAD_BOOSTED_GRID: Grid = {
+    "trees": (100, 200),
+    "max_depth": (2, 3),
+    "min_split": (2, 10),
+    "learning_rate": (0.05, 0.1),
+}
+# The settings that a broad search reports for every candidate, with their types.
+SETTINGS = {"trees": "int", "max_depth": "int", "min_split": "int", "min_leaf": "int", "learning_rate": "double"}
 
 
 class Engineering(NamedTuple):
@@ -90,7 +99,30 @@ def baseline_classifier(
 def all_columns_classifier(spark: SparkSession, source: Source, study: Study) -> DataFrame:
     """``baseline_classifier`` with every column but the target as a feature, chosen by its type."""
     df = study.load(spark, source, [study.target])
-    return _held_out_metrics(df, study, column_roles(df, exclude=[study.target, *study.leakage]))
+    return _held_out_metrics(df, study, _all_features(df, study))
+
+
+def engineered_classifier(
+    spark: SparkSession, source: Source, study: Study, engineering: Engineering, output_dir: str | None = None
+) -> DataFrame:
+    """Train a logistic regression with the engineered features, and give every labelled row its probability.
+
+    The added features are returned as derived, before any filling. The test scores go to the text ``report``.
+    """
+    rows = split_rows(study.load(spark, source, [study.target, *study.features.names, *engineering.needs]), study)
+    *steps, preprocessor = engineering.preparation(study)
+    derived = PipelineModel(steps).transform(rows)
+    model = fit_logistic(part(derived, TRAIN), study, preprocessor.features)
+    test = _test_metrics(model, part(derived, TEST)).first()
+    figures = {"test rows": test.n, "accuracy": test.accuracy, "f1": test.f1}
+    OutputFolder.at(spark, output_dir).write_report("report", figures)
+    added = [*engineering.adds.categorical, *engineering.adds.numeric]
+    unfilled = F.struct(*map(column, [study.key, SPLIT, study.target, *added]))
+    return predict(model, derived.withColumn("_row", unfilled), ["_row"]).select("_row.*", PROBABILITY, PREDICTED)
+
+
+def _all_features(df: DataFrame, study: Study) -> Features:
+    return column_roles(df, exclude=[study.target, *study.leakage])
 
 
 def _held_out_metrics(df: DataFrame, study: Study, features: Features) -> DataFrame:
@@ -176,6 +208,51 @@ def improve_classifier(
     return comparison
 
 
+def search_models(
+    spark: SparkSession,
+    source: Source,
+    study: Study,
+    engineering: Engineering,
+    output_dir: str | None = None,
+    forest_grid: Grid = BROAD_FOREST_GRID,
+    boosted_grid: Grid = BROAD_BOOSTED_GRID,
+) -> DataFrame:
+    """Search both tree grids on the same shuffled folds, and compare the winners with ``all_columns_classifier``.
+
+    It returns one row for that baseline and one per candidate, with its mean fold F1. Only the winners are
+    refitted and have test scores and gains, which are also saved with their settings as the text ``summary``.
+    """
+    df = study.load(spark, source, [study.target, *study.features.names, *engineering.needs])
+    rows = split_rows(df, study)
+
+    def tuned(kind: type[TreeLearner], grid: Grid) -> _Contender:
+        learner = kind(study.key, seed=study.seed)
+        search = tune_classifier(part(rows, TRAIN), study, engineering, learner, grid, shuffle=True)
+        return _Contender(_test_metrics(search.model, part(rows, TEST)).first(), search)
+
+    fits = {
+        "baseline": lambda: _Contender(_held_out_metrics(df, study, _all_features(df, study)).first()),
+        "forest": lambda: tuned(ForestClassifier, forest_grid),
+        "boosted": lambda: tuned(BoostedClassifier, boosted_grid),
+    }
+    contenders = dict(zip(fits, run_together(spark, *fits.values())))
+    baseline, summary, table = contenders["baseline"].metrics, _summary(contenders), []
+    for name, (test, search) in contenders.items():
+        gains = {f"{name} {score} gain": test[score] - baseline[score] for score in ("accuracy", "f1")}
+        summary |= gains
+        listed = [row.asDict() for row in search.scores.where("fold = 0").collect()] if search else [{"is_best": True}]
+        for number, candidate in enumerate(listed, start=1):
+            scores = (test.accuracy, test.f1, *gains.values()) if candidate["is_best"] else (None,) * 4
+            described = map(candidate.get, [*SETTINGS, "mean_f1", "is_best"])
+            table.append((name, number, *described, baseline.test_rows, *scores))
+    OutputFolder.at(spark, output_dir).write_report("summary", summary)
+    schema = (
+        f"model_name string, candidate int, {', '.join(map(' '.join, SETTINGS.items()))}, cv_f1 double, "
+        "is_best boolean, test_rows bigint, accuracy double, f1 double, accuracy_gain double, f1_gain double"
+    )
+    return local_table(spark, table, schema)
+
+
 class _Contender(NamedTuple):
     metrics: Row
     search: Search | None = None

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
@@ -62,6 +64,8 @@ ENGINEERING = Engineering(
     adds=Features(numeric=("family_size",), categorical=("title",)),
     needs=("full_name",),
 )
+WITH_TRAVELLING_ALONE = ENGINEERING._replace(adds=Features(("family_size", "is_alone"), ("title",)))
+MISSING_RELATIVES_AS_NONE = ENGINEERING._replace(steps=(TITLE, replace(FAMILY_SIZE, missing_as_zero=True)))
 
 
 def engineer_features(passengers: DataFrame) -> DataFrame:

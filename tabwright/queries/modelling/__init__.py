@@ -11,7 +11,14 @@ from tabwright.models.training import predict
 from tabwright.models.trees import TreeLearner, feature_importance
 from tabwright.models.tuning import Grid, Search
 from tabwright.plans import classification, regression
-from tabwright.plans.passengers import CLASS_AS_CATEGORY, ENGINEERING, NUMERIC_ONLY, PASSENGERS
+from tabwright.plans.passengers import (
+    CLASS_AS_CATEGORY,
+    ENGINEERING,
+    MISSING_RELATIVES_AS_NONE,
+    NUMERIC_ONLY,
+    PASSENGERS,
+    WITH_TRAVELLING_ALONE,
+)
 from tabwright.plans.rentals import EXTREME_RENT, RENTALS
 from tabwright.queries.tables import read_table
 from tabwright.sources.outputs import OutputFolder
@@ -54,6 +61,28 @@ def improve_survival_classifier(
     )
 
 
+def search_survival_models(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    forest_grid: Grid = classification.BROAD_FOREST_GRID,
+    boosted_grid: Grid = classification.BROAD_BOOSTED_GRID,
+) -> DataFrame:
+    """Search 40 tree settings on shuffled folds and compare the winners with the all-columns baseline."""
+    passengers = read_table(spark, data_dir, "passengers")
+    return classification.search_models(
+        spark, passengers, PASSENGERS, MISSING_RELATIVES_AS_NONE, output_dir, forest_grid, boosted_grid
+    )
+
+
+def travelling_alone_survival_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give each labelled passenger's chance of survival, with title, family size and travelling alone as features."""
+    passengers = read_table(spark, data_dir, "passengers")
+    return classification.engineered_classifier(spark, passengers, PASSENGERS, WITH_TRAVELLING_ALONE, output_dir)
+
+
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the weights of the logistic regression on the standardised numeric features of all passengers."""
     return coefficients(spark, classification.fit_logistic(_passengers(spark, data_dir), PASSENGERS, NUMERIC_ONLY))
@@ -105,8 +134,8 @@ def linear_rent_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_rent_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a forest of 100 trees on log rent and predict for the rentals of every split."""
-    learner = regression.default_learners(RENTALS)["forest"]
+    """Train a forest of 100 trees of depth 10 on log rent and predict for the rentals of every split."""
+    learner = regression.default_learners(RENTALS, forest_depth=10)["forest"]
     return regression.predict_all_rows(read_table(spark, data_dir, "rentals"), RENTALS, learner)
 
 
@@ -142,6 +171,12 @@ def rent_regression_study(
     return regression.regression_study(spark, rentals, RENTALS, EXTREME_RENT, output_dir, grid)
 
 
+def score_new_rentals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Choose the best of three regressors on validation rows, save it, and estimate the rent of each new listing."""
+    known, new = (read_table(spark, data_dir, name) for name in ("rentals", "new_rentals"))
+    return regression.score_with_best_regressor(spark, known, new, RENTALS, output_dir)
+
+
 def _passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     return classification.labelled_rows(read_table(spark, data_dir, "passengers"), PASSENGERS)
 

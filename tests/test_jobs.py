@@ -6,6 +6,8 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from tabwright.cli import main
 from tabwright.errors import DataError, InputError, LeakageError
@@ -13,8 +15,9 @@ from tabwright.models.boosting import BoostedRegressor
 from tabwright.models.forest import ForestRegressor
 from tabwright.models.linear import LeastSquares
 from tabwright.operators.schema import Features
+from tabwright.operators.splits import part
 from tabwright.plans import classification, exploration, preparation, regression
-from tabwright.plans.passengers import FOCUS, PASSENGERS
+from tabwright.plans.passengers import FOCUS, PASSENGERS, engineer_features
 from tabwright.plans.rentals import RENTALS
 from tabwright.plans.study import Study
 from tabwright.queries import catalog, modelling
@@ -33,7 +36,7 @@ def as_csv(folder, name, study, path: Path, drop=()) -> str:
 
 
 def saved_csv(folder: Path) -> pd.DataFrame:
-    return pd.concat(pd.read_csv(part) for part in folder.glob("*.csv"))
+    return pd.concat(pd.read_csv(part) for part in folder.glob("part-*"))
 
 
 def saved_report(folder: Path) -> dict[str, str]:
@@ -148,7 +151,7 @@ def test_rental_splits_use_training_statistics(spark, awkward_dir):
 def test_reports_and_side_tables_are_saved(spark, small_dir, tmp_path):
     figures = QUERIES["preprocessing_report"](spark, small_dir, str(tmp_path)).first()
     report = saved_report(tmp_path / "report")
-    assert report["missing_before"] == str(figures.missing_before) and "sex_male" in report["features"]
+    assert report["missing_before"] == str(figures.missing_before) and "sex_male" in report.values()
 
     summary = QUERIES["explore_passengers"](spark, small_dir, str(tmp_path)).collect()
     assert saved_report(tmp_path / "summary").keys() == {f"{row.section} {row.item}" for row in summary}
@@ -163,11 +166,110 @@ def test_reports_and_side_tables_are_saved(spark, small_dir, tmp_path):
     assert points == {box.scale: box.points_below + box.points_above for box in boxes}
 
 
-def test_a_report_lists_very_many_features_in_a_table(spark, small_dir, monkeypatch, tmp_path):
-    monkeypatch.setattr(preparation, "MAX_NAMED_FEATURES", 1)
-    figures = QUERIES["preprocessing_report"](spark, small_dir, str(tmp_path)).first()
-    listed = pd.read_parquet(tmp_path / "one_hot_features")
-    assert sorted(listed.feature_index) == list(range(figures.feature_count - 5))
+def test_thousands_of_ports_each_get_their_feature(spark, typical_dir, tmp_path):
+    port = F.concat(F.lit('port, "'), F.pmod(F.hash("passenger_id"), F.lit(2_400)))
+    passengers = read_table(spark, typical_dir, "passengers").withColumn("embarked", port).repartition(2)
+    jobs = {"features": preparation.export_feature_set, "train": preparation.prepare_classification}
+    for name, job in jobs.items():
+        compact = job(spark, passengers, PASSENGERS, str(tmp_path)).toPandas().set_index("passenger_id")
+        ports = saved_csv(tmp_path / name).set_index("passenger_id").filter(like="embarked_")
+        expected = compact.embarked_feature[ports.index]
+        assert len(ports.columns) == expected.nunique() > 2_100
+        assert list(ports.idxmax(axis=1).where(ports.sum(axis=1) == 1, "")) == list(expected.fillna(""))
+
+    preparation.report_preprocessing(spark, passengers, PASSENGERS, str(tmp_path))
+    report, names = saved_report(tmp_path / "report"), saved_csv(tmp_path / "features").columns[1:]
+    assert [report[f"feature {position}"] for position in range(int(report["feature_count"]))] == list(names)
+
+
+@pytest.mark.parametrize("kind", ["awkward", "hollow"])
+def test_processed_features_are_described_as_exported(spark, request, tmp_path, kind):
+    folder = request.getfixturevalue(f"{kind}_dir")
+    QUERIES["prepare_passenger_export"](spark, folder, str(tmp_path))
+    exported = saved_csv(tmp_path / "features").drop(columns="passenger_id")
+    expected = [
+        (name, position, n, len(exported) - n, *(None if np.isnan(figure) else figure for figure in figures))
+        for position, (name, (n, *figures)) in enumerate(exported.describe().items())
+    ]
+    assert_same_rows(QUERIES["describe_processed_features"](spark, folder), expected)
+
+
+def test_an_export_of_no_rows_is_a_header(spark, empty_dir, tmp_path):
+    QUERIES["prepare_passenger_export"](spark, empty_dir, str(tmp_path))
+    assert list(saved_csv(tmp_path / "features").columns) == ["passenger_id", *PASSENGERS.features.numeric]
+    assert {(row.n, row.mean) for row in QUERIES["describe_processed_features"](spark, empty_dir).collect()} == {(0, None)}
+
+
+def test_travelling_alone_is_a_feature_of_its_classifier(spark, awkward_dir, tmp_path):
+    result = modelling.travelling_alone_survival_classifier(spark, awkward_dir, str(tmp_path))
+    derived = ["passenger_id", "title", "family_size", "is_alone"]
+    engineered = engineer_features(read_table(spark, awkward_dir, "passengers")).where("survived IN (0, 1)")
+    assert_same_rows(result.select(derived), engineered.select(derived).collect())
+    scored = result.toPandas().set_index("passenger_id").drop(columns="survived")
+    rows, (numeric, categorical) = brute_force.labelled_passengers(awkward_dir).join(scored), PASSENGERS.features
+    features = Features((*numeric, "family_size", "is_alone"), (*categorical, "title"))
+    assert np.allclose(rows.probability, brute_force.survival_chance(rows[rows.split_name == "train"], rows, features))
+    test = rows[rows.split_name == "test"]
+    assert float(saved_report(tmp_path / "report")["accuracy"]) == ((test.probability > 0.5) == test.survived).mean()
+
+
+def test_the_broad_search_lists_every_candidate_and_tests_the_winners(spark, small_dir, tmp_path):
+    forest = {"trees": (4, 2), "max_depth": (5, None), "min_split": (10,), "min_leaf": (1, 2)}
+    boosted = {"trees": (2,), "max_depth": (2,), "min_split": (2,), "learning_rate": (0.1,)}
+    rows = modelling.search_survival_models(spark, small_dir, str(tmp_path), forest, boosted).collect()
+    settings = [(trees, depth, 10, leaf, None) for trees in (2, 4) for depth in (0, 5) for leaf in (1, 2)]
+    assert [row[:7] for row in rows] == [
+        ("baseline", 1, *[None] * 5),
+        *(("forest", number, *own) for number, own in enumerate(settings, start=1)),
+        ("boosted", 1, 2, 2, 2, None, 0.1),
+    ]
+    wide = modelling.wide_survival_classifier(spark, small_dir).first()
+    winners = [rows[0], max(rows[1:-1], key=lambda row: row.cv_f1), rows[-1]]
+    assert [row for row in rows if row.is_best] == [row for row in rows if row.f1 is not None] == winners
+    assert [row.f1_gain for row in winners] == [row.f1 - wide.f1 for row in winners]
+    assert {row.test_rows for row in rows} == {wide.test_rows}
+    assert float(saved_report(tmp_path / "summary")["forest accuracy gain"]) == winners[1].accuracy_gain
+
+
+def test_the_default_grids():
+    trees, depths, rates = (100, 200), (None, 5, 10), (0.05, 0.1)
+    assert classification.FOREST_GRID == {"trees": trees, "max_depth": depths}
+    assert classification.BOOSTED_GRID == {"trees": trees, "learning_rate": rates}
+    assert regression.FOREST_GRID == {"trees": trees, "max_depth": (10, 20), "min_split": (2, 5)}
+    assert list(classification.BROAD_FOREST_GRID.values()) == [(200, 400), depths, (2, 10), (1, 2)]
+    assert list(classification.BROAD_BOOSTED_GRID.values()) == [trees, (2, 3), (2, 10), rates]
+    assert regression.default_learners(RENTALS)["forest"].max_depth is None
+
+
+def test_new_rentals_are_scored_by_the_saved_winner(spark, small_dir, tmp_path):
+    scored = modelling.score_new_rentals(spark, small_dir, str(tmp_path)).toPandas().set_index("rental_id").sort_index()
+    comparison = saved_csv(tmp_path / "comparison").set_index("model_name")
+    assert list(comparison.index) == ["linear", "forest", "boosted"]
+    assert set(scored.model_name) == {comparison.r2.idxmax()} and np.allclose(scored.validation_r2, comparison.r2.max())
+    known, new = brute_force.labelled_rentals(small_dir), brute_force.read(small_dir, "new_rentals")
+    new = new.set_index("rental_id").sort_index()
+    weights = brute_force.least_squares_weights(known, RENTALS.features)
+    linear = brute_force.preprocess(known, new, RENTALS.features, one_hot=False) @ weights[:-1]
+    assert list(scored.index) == list(new.index) and scored.predicted.corr(linear) > 0.8
+    assert np.allclose(scored.predicted_rent, np.expm1(scored.predicted))
+    assert len(PipelineModel.load(str(tmp_path / "best_model")).stages) == 2
+
+
+def test_the_rent_study_has_one_preprocessing_and_its_trees_beat_least_squares(spark, small_dir, monkeypatch):
+    searches, tune_forest = [], regression.tune_forest
+
+    def recorded(*arguments, **options):
+        searches.append(tune_forest(*arguments, **options))
+        return searches[-1]
+
+    monkeypatch.setattr(regression, "tune_forest", recorded)
+    r2 = {(row.model_name, row.split_name): row.r2 for row in modelling.rent_regression_study(spark, small_dir).collect()}
+    assert len(r2) == 6 and min(r2.values()) > 0
+    assert r2["linear", "validation"] < min(r2["forest", "validation"], r2["boosted", "validation"])
+    expected = part(QUERIES["prepare_rental_splits"](spark, small_dir), "train").drop("split_name", "log_rent")
+    rows = read_table(spark, small_dir, "rentals").join(expected, "rental_id", "semi")
+    vectors = searches[0].model.stages[0].transform(rows).collect()
+    assert_same_rows([(row.rental_id, *row.features.tolist()) for row in vectors], expected.collect())
 
 
 def test_the_improvement_job_compares_four_models(spark, awkward_dir, tmp_path):
