@@ -155,9 +155,11 @@ class _Page:
         return blocks
 
     def _furniture(self) -> set[Element]:
-        """The elements in or under page furniture. A wrapper of the title and most of the text is none."""
+        """The elements in or under page furniture. A wrapper of the title or article and most text is none."""
         sizes = [0, *accumulate(sum(len(text) for text, _ in block.fragments) for block in self.blocks)]
         marks = [element.first for element in self.elements if element.tag in ("main", "h1")]
+        articles = (element for element in self.elements if element.tag == "article")
+        marks += [element.first for element in articles if not _names_furniture(element)][:1]
         found: set[Element] = set()
         in_article: set[Element] = set()
         for element in self.elements[1:]:

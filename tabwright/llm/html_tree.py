@@ -29,8 +29,9 @@ IMPLIED_ENDS = {
     "a": (("a",), tuple(BLOCK_TAGS)),
     "body": (("head",), ()),
 }
-# The standard parser rejects sections such as "<![odd[", which browsers read as comments.
-ODD_SECTION = re.compile(r"<!\[(?!CDATA\[)")
+# The standard parser fails on sections such as "<![odd[", which browsers read as comments, and on character
+# numbers of thousands of digits, which they show as the replacement character.
+ODD_SECTION, ENDLESS_NUMBER = re.compile(r"<!\[(?!CDATA\[)"), re.compile(r"&#\d{100,}")
 
 
 @dataclass(eq=False)
@@ -58,7 +59,7 @@ class Block:
 def parse(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, of which the first stands for the whole page, and the blocks that hold any text."""
     builder = _TreeBuilder()
-    builder.feed(ODD_SECTION.sub("<!", html))
+    builder.feed(ODD_SECTION.sub("<!", ENDLESS_NUMBER.sub("&#65533", html)))
     builder.close()
     builder.close_from(0)
     return builder.elements, builder.blocks

@@ -32,6 +32,7 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title, number {n
         f"<table><tr><td><ul>{LINKS}</ul><td>{FIRST}<br><br>{SECOND}<tr><td>Imprint</table>",
         f'<body class="sidebar-left"><form><div class="has-sidebar"><main>{STORY}</main></div></form>',
         f"<!DOCTYPE html><![odd[ x ]]><title>T</title><!-- <p>old</p> --></div><P>{FIRST}<P>{SECOND}",
+        f'<div class="widget-area"><article>{STORY}</article></div><footer>&#{"9" * 5_000};</footer>',
         "<div>" * 20_000 + STORY,
     ],
     ids=lambda page: str(len(page)),
@@ -51,7 +52,7 @@ def test_all_of_an_article_stays_in_page_order():
 
 def test_odd_pages_and_columns(table):
     rows = [(1, None), (2, ""), (3, "<nav>Home</nav>"), (4, "just 🙂 text"), (5, f"<div>{STORY * 5_000}</div>")]
-    pages = with_clashes(table("page_id long, html string", [*rows, (None, "x"), (None, "x")]), "text", "n_chars", "url")
+    pages = with_clashes(table("page_id long, html string", [*rows, (None, "x"), (None, "x")]), "text", "n_chars")
     found = sorted((row.page_id or 9, row.text, row.n_chars) for row in extract_articles(pages).collect())
     whole = " ".join([FIRST, SECOND] * 5_000)
     texts = [(1, ""), (2, ""), (3, ""), (4, "just 🙂 text"), (5, whole), (9, "x"), (9, "x")]
