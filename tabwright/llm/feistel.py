@@ -78,7 +78,7 @@ class Feistel:
 
         def permute(found: Column) -> Column:
             digits = self.digits(found["digit"], found["radix"])
-            return F.zip_with(found["first"], digits, lambda first, digit: F.substring(F.lit(symbols), first + digit, 1))
+            return F.zip_with(found["first"], digits, lambda first, new: F.substring(F.lit(symbols), first + new, 1))
 
         characters = F.regexp_extract_all(value, F.lit(f"[{symbols}]"), 0)
         return weave(F.split(value, f"[{symbols}]"), let(F.transform(characters, describe), permute))

@@ -206,4 +206,5 @@ def _rewritten(text: Column, key: str, formats: Sequence[Format], inverse: bool)
 
         return let(F.transform(candidates, rewrite), result)
 
-    return let(F.when(text.rlike(TELLTALE), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array()), replace)
+    matches = F.when(text.rlike(TELLTALE), F.regexp_extract_all(text, F.lit(pattern), 0)).otherwise(F.array())
+    return let(matches, replace)

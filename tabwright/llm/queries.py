@@ -52,7 +52,7 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with pseudonyms for its personal data, and the kinds and number of values replaced."""
-    replaced = pseudonymize(_documents(spark, data_dir), pseudonym_key(spark))
+    replaced = pseudonymize(_texts(spark, data_dir), pseudonym_key(spark))
     return replaced.withColumn("n_replaced", F.size("pii_kinds").cast("long"))
 
 
@@ -83,7 +83,7 @@ def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states."""
-    return scan_licenses(_documents(spark, data_dir)).drop("text")
+    return scan_licenses(_texts(spark, data_dir)).drop("text")
 
 
 def checked_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -106,8 +106,12 @@ def pseudonym_key(spark: SparkSession) -> str:
     return key or TRIAL_KEY
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return use_all_cores(_texts(spark, data_dir))
 
 
 def _fold(folds: int) -> Column:

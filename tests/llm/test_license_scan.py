@@ -36,7 +36,7 @@ def test_licences_inside_other_text_and_odd_rows(documents, prose):
         "",
         "She holds a driving license, and all of the rights to the software are hers.",
         f"/* Copyright 2001 A. Nobody\n{header}\n */\nint main() {{ return {prose(400)}; }}",
-        f"{prose(100_000)}. RELEASED under the BSD 3-clause license! {prose(9)}\nAll rights reserved.\nAll rights reserved",
+        f"{prose(100_000)}. RELEASED under the BSD 3-clause license! {prose(9)}" + "\nAll rights reserved." * 2,
         license_templates.BSD.format(third_clause=""),
         (5, license_templates.BSD.format(third_clause="")),
     ]

@@ -78,6 +78,7 @@ def test_the_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, typ
     labels, scores = spark.read.parquet(f"{typical_dir}/labels.parquet"), queries.quality_scores(spark, typical_dir)
     judged = labels.join(scores, "doc_id")
     assert judged.where("held_out").agg(F.avg(F.expr("int(quality = predicted)"))).first()[0] >= 0.97
-    judged.selectExpr("doc_id", "IF(held_out, 1 - quality, quality) AS quality").write.parquet(f"{tmp_path}/labels.parquet")
+    flipped = judged.selectExpr("doc_id", "IF(held_out, 1 - quality, quality) AS quality")
+    flipped.write.parquet(f"{tmp_path}/labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(f"{typical_dir}/documents.parquet")
     assert by_id(queries.quality_scores(spark, str(tmp_path))) == by_id(scores)

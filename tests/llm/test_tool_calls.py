@@ -52,7 +52,8 @@ def test_calls_follow_their_dependencies_and_results_their_calls(link):
     assert [(row.position, row.valid) for row in rows] == [*((position, True) for position in range(9)), (0, False)]
     assert [row.message for row in (rows[0], rows[6], rows[7])] == [
         '{"content":"Add \\"them\\"","role":"user"}',
-        '{"role":"assistant","tool_calls":[{"arguments":{"n":3,"z":[1,2,"é"]},"depends_on":["a","b"],"id":"c","name":"add"}]}',
+        '{"role":"assistant","tool_calls":[{"arguments":{"n":3,"z":[1,2,"é"]},'
+        '"depends_on":["a","b"],"id":"c","name":"add"}]}',
         '{"content":"done","role":"tool","tool_call_id":"c"}',
     ]
     assert rows[7].tool == "add"
