@@ -197,7 +197,7 @@ def test_processed_features_are_described_as_exported(spark, request, tmp_path,
 def test_an_export_of_no_rows_is_a_header(spark, empty_dir, tmp_path):
     QUERIES["prepare_passenger_export"](spark, empty_dir, str(tmp_path))
     assert list(saved_csv(tmp_path / "features").columns) == ["passenger_id", *PASSENGERS.features.numeric]
-    assert {(row.n, row.mean) for row in QUERIES["describe_processed_features"](spark, empty_dir).collect()} == {(0, None)}
+    assert QUERIES["describe_processed_features"](spark, empty_dir).select("n", "mean").collect() == [(0, None)] * 5
 
 
 def test_travelling_alone_is_a_feature_of_its_classifier(spark, awkward_dir, tmp_path):
@@ -263,7 +263,7 @@ def test_the_rent_study_has_one_preprocessing_and_its_trees_beat_least_squares(s
         return searches[-1]
 
     monkeypatch.setattr(regression, "tune_forest", recorded)
-    r2 = {(row.model_name, row.split_name): row.r2 for row in modelling.rent_regression_study(spark, small_dir).collect()}
+    r2 = {row[:2]: row.r2 for row in modelling.rent_regression_study(spark, small_dir).collect()}
     assert len(r2) == 6 and min(r2.values()) > 0
     assert r2["linear", "validation"] < min(r2["forest", "validation"], r2["boosted", "validation"])
     expected = part(QUERIES["prepare_rental_splits"](spark, small_dir), "train").drop("split_name", "log_rent")

@@ -132,7 +132,8 @@ def test_the_solvers_for_many_features_reach_the_optimum(spark, small_dir, monke
     features = Features(("pclass", "age"), ("sex", "ticket"))
     train = classification.labelled_rows(read_table(spark, small_dir, "passengers"), PASSENGERS)
     without_cabins = train.withColumn("cabin", F.lit(None).cast("string"))
-    model = classification.fit_logistic(without_cabins, PASSENGERS, Features(features.numeric, ("sex", "cabin", "ticket")))
+    given = Features(features.numeric, ("sex", "cabin", "ticket"))
+    model = classification.fit_logistic(without_cabins, PASSENGERS, given)
     assert type(model.stages[-1]).__name__ == solver
     for name in ("passengers", "new_passengers"):
         rows = brute_force.each_passenger_once(small_dir, name)

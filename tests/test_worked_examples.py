@@ -38,7 +38,8 @@ def test_a_stacked_histogram(points):
 
 
 def test_a_scatter_grid(points):
-    assert_same_rows(histograms.scatter_grid(points, ["x"], "id", bins=2), [("x", 0, 0, 0, 10, 2), ("x", 1, 1, 2, 25, 2)])
+    cells = histograms.scatter_grid(points, ["x"], "id", bins=2)
+    assert_same_rows(cells, [("x", 0, 0, 0, 10, 2), ("x", 1, 1, 2, 25, 2)])
 
 
 def test_missing_bands(points):
