@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain, compress, islice
-from pathlib import Path
+from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +16,13 @@ from tabwright.llm.frames import ids_and_texts
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 SLICE_BYTES = 4 * 1024 * 1024
-# A task remembers this many words, each of at most this many ids.
+# A worker remembers this many words, each of at most this many ids.
 CACHE_WORDS = 600_000
 CACHE_WORD_IDS = 16
 WORDS_PER_CALL = 200
 # A word of one token that texts rarely hold. Where one does, the words of its slice are encoded one by one.
 DIVIDER = " \x01 "
+PROBE = "It's  1,024 Words, unforeseeably\n\tnaïve.words (and) more. "
 
 
 def token_pieces(
@@ -35,19 +35,22 @@ def token_pieces(
     ``end_id``. Every row is a document of its own, also with a null or repeated id. Other columns are ignored.
 
     ``tokenizer_path`` is a ``tokenizers`` JSON file, which only the submitting machine reads. Set
-    ``by_word`` for a tokenizer that drops white space and keeps letters apart from punctuation: each
-    different word is then encoded once per task, with the same result and several times faster.
+    ``by_word`` for a tokenizer that drops white space and cuts text into runs of letters and other units.
+    Workers then remember the ids of words, with the same result and several times faster. A tokenizer that
+    turns out not to work that way raises ``ValueError``.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
+    loaded = Tokenizer.from_file(tokenizer_path)
+    loaded.no_truncation()
+    loaded.no_padding()
+    probed = _encode_whole([PROBE], loaded)[0]
+    if by_word and not np.array_equal(_encode_by_word(pa.array([PROBE]), loaded, {})[0], probed):
+        raise ValueError(f"{tokenizer_path} does not encode words independently of each other")
+    # A Python worker keeps its copy of a broadcast value between tasks, and with it the words that it has met.
+    shared = docs.sparkSession.sparkContext.broadcast((loaded, {}))
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        cache: dict[str, bytes] = {}
-        for batch in chain([first], batches):
+        for batch in batches:
+            tokenizer, cache = shared.value
             for part in text_slices(batch["text"], SLICE_BYTES):
                 texts = batch["text"][part].fill_null("")
                 if by_word:
@@ -73,8 +76,8 @@ def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, byte
     coded = words.dictionary_encode()
     different = coded.dictionary.to_numpy(zero_copy_only=False)
     known = pa.array(list(map(cache.get, different)), pa.binary())
-    new = different[known.is_null().to_numpy(zero_copy_only=False)].tolist()
-    encoded = binary_runs(*_encode_words(new, tokenizer))
+    new = different[known.is_null().to_numpy(zero_copy_only=False)]
+    encoded = _encode_words(coded.dictionary.filter(known.is_null()), tokenizer)
     short = compress(zip(new, encoded.to_numpy(zero_copy_only=False)), byte_lengths(encoded) <= 4 * CACHE_WORD_IDS)
     cache.update(islice(short, CACHE_WORDS - len(cache)))
     packed = pc.replace_with_mask(known, known.is_null(), encoded).take(coded.indices)
@@ -82,7 +85,20 @@ def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, byte
     return np.frombuffer(joined_bytes(packed), "<u4"), lengths
 
 
-def _encode_words(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(words: pa.Array, tokenizer: Tokenizer) -> pa.Array:
+    """The ids of each word. One of a-z alone needs no normalising or cutting and goes straight to the model."""
+    is_plain = pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words))
+    plain, others = (words.filter(mask).to_numpy(zero_copy_only=False) for mask in (is_plain, pc.invert(is_plain)))
+    ids, lengths = [], []
+    for tokens in map(tokenizer.model.tokenize, plain):
+        ids += [token.id for token in tokens]
+        lengths.append(len(tokens))
+    both = [binary_runs(np.array(ids), np.array(lengths)), binary_runs(*_encode_divided(others.tolist(), tokenizer))]
+    order = np.argsort(~is_plain.to_numpy(zero_copy_only=False), kind="stable")
+    return pa.concat_arrays(both).take(np.argsort(order, kind="stable"))
+
+
+def _encode_divided(words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
     """Like ``_encode_whole``. A call costs more than a word, so many go at once, each followed by a divider."""
     divider = tokenizer.encode(DIVIDER, add_special_tokens=False).ids
     lines = [DIVIDER.join([*words[at : at + WORDS_PER_CALL], ""]) for at in range(0, len(words), WORDS_PER_CALL)]
