@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.functions.columns import all_quoted
@@ -22,13 +22,20 @@ def estimate_quantiles(
 ) -> DataFrame:
     """One row per column: its exact number ``n`` of finite values and an estimate of each named quantile.
 
-    An estimate is one of the column's values, and its rank is off by at most ``rank_error * n``.
+    The rank of an estimate is off by at most ``rank_error * n``. Each shard of the input is summarised by
+    evenly spaced quantiles, and these are weighted by the size of their shard.
     """
-    estimates = F.percentile_approx("value", [float(p) for p in named.values()], math.ceil(2 / rank_error))
+    steps = math.ceil(2 / rank_error)
+    levels = ", ".join(f"{step / steps}D" for step in range(steps + 1))
+    spaced = F.percentile_approx("value", F.expr(f"array({levels})"), 2 * steps)
+    estimates = F.percentile("value", [float(p) for p in named.values()], F.col("size"))
     sketched = (
         melt_finite(df, columns)
+        .groupBy("column_name", _shard())
+        .agg(F.expr("count(value) AS size"), spaced.alias("spaced"))
+        .selectExpr("column_name", "size", "explode(spaced) AS value")
         .groupBy("column_name")
-        .agg(F.expr("count(value) AS n"), estimates.alias("estimates"))
+        .agg(F.expr(f"sum(size) DIV {steps + 1} AS n"), estimates.alias("estimates"))
         .selectExpr("column_name", "n", *(f"estimates[{i}] AS {name}" for i, name in enumerate(all_quoted(named))))
     )
     return complete_domain(sketched, "column_name", columns, {"n": 0})
@@ -46,7 +53,7 @@ def estimate_cardinality(df: DataFrame, columns: Sequence[str] | None = None, pr
         f"'sketch', hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {int(precision)})) AS {name}"
         for name in all_quoted(columns)
     )
-    shards = nan_to_null(df).withColumn("_shard", F.spark_partition_id() % MERGE_SHARDS).groupBy("_shard")
+    shards = nan_to_null(df).withColumn("_shard", _shard()).groupBy("_shard")
     sketched = (
         melt(shards.agg(*map(F.expr, partial)), columns)
         .groupBy("column_name")
@@ -72,8 +79,14 @@ def estimate_frequent_values(
     return (
         melt(df, columns)
         .where("value IS NOT NULL")
+        .groupBy("column_name", _shard())
+        .agg(F.expr(f"approx_top_k_accumulate(value, {tracked}) AS sketch"), F.expr("count(*) AS present"))
         .groupBy("column_name")
-        .agg(F.expr(f"approx_top_k(value, {listed}, {tracked}) AS leaders"), F.expr("count(*) AS present"))
-        .selectExpr("column_name", "inline(leaders) AS (value, estimate)", "present")
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.expr("sum(present) AS present"))
+        .selectExpr("column_name", f"inline(approx_top_k_estimate(sketch, {listed})) AS (value, estimate)", "present")
         .where(F.col("estimate") > F.col("present") * (share - error / 2))
     )
+
+
+def _shard() -> Column:
+    return F.spark_partition_id() % MERGE_SHARDS
