@@ -32,7 +32,10 @@ def weighted_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
 
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``limit`` bytes."""
-    return weighted_slices(byte_lengths(texts) + ROW_BYTES, limit)
+    for part in weighted_slices(byte_lengths(texts) + ROW_BYTES, limit):
+        yield part
+        # Arrow's allocator would otherwise keep what a slice has freed, even while its worker is idle.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(function: Callable[[pa.Array], np.ndarray | pa.Array], return_type: str, text: Column) -> Column:

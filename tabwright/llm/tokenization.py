@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import compress, islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +15,8 @@ from tabwright.llm.frames import ids_and_texts
 
 PIECES_SCHEMA = "doc_id long, piece int, start long, length long, token_ids binary"
 SLICE_BYTES = 4 * 1024 * 1024
-# A worker remembers this many words, each of at most this many ids.
-CACHE_WORDS = 600_000
-CACHE_WORD_IDS = 16
+# A worker remembers words and their ids up to about this size.
+CACHE_BYTES = 16 * 1024 * 1024
 WORDS_PER_CALL = 200
 # A word of one token that texts rarely hold. Where one does, the words of its slice are encoded one by one.
 DIVIDER = " \x01 "
@@ -70,17 +68,21 @@ def _encode_whole(texts: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, n
     return np.concatenate([np.empty(0, np.uint32), *ids]), np.fromiter(map(len, ids), np.int64)
 
 
-def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``_encode_whole``, but only the words that are not in ``cache`` go to the tokenizer."""
+def _encode_by_word(texts: pa.Array, tokenizer: Tokenizer, cache: dict[str, pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``_encode_whole``, but only new words go to the tokenizer. ``cache`` holds the most recently used."""
     words, owners = split_words(_detach_stops(texts))
     coded = words.dictionary_encode()
-    different = coded.dictionary.to_numpy(zero_copy_only=False)
-    known = pa.array(list(map(cache.get, different)), pa.binary())
-    new = different[known.is_null().to_numpy(zero_copy_only=False)]
-    encoded = _encode_words(coded.dictionary.filter(known.is_null()), tokenizer)
-    short = compress(zip(new, encoded.to_numpy(zero_copy_only=False)), byte_lengths(encoded) <= 4 * CACHE_WORD_IDS)
-    cache.update(islice(short, CACHE_WORDS - len(cache)))
-    packed = pc.replace_with_mask(known, known.is_null(), encoded).take(coded.indices)
+    earlier, earlier_ids = cache.get("words", pa.array([], pa.string())), cache.get("ids", pa.array([], pa.binary()))
+    places = pc.index_in(earlier, coded.dictionary).fill_null(-1).to_numpy()
+    new = np.flatnonzero(np.bincount(places[places >= 0], minlength=len(coded.dictionary)) == 0)
+    ids = pa.concat_arrays([earlier_ids.filter(places >= 0), _encode_words(coded.dictionary.take(new), tokenizer)])
+    ids = ids.take(np.argsort(np.concatenate([places[places >= 0], new])))
+    stays = (places < 0) & (np.cumsum(byte_lengths(earlier) + byte_lengths(earlier_ids)) < CACHE_BYTES)
+    cache.update(
+        words=pa.concat_arrays([coded.dictionary, earlier.filter(stays)]),
+        ids=pa.concat_arrays([ids, earlier_ids.filter(stays)]),
+    )
+    packed = ids.take(coded.indices)
     lengths = np.bincount(owners, byte_lengths(packed) // 4, len(texts)).astype(np.int64)
     return np.frombuffer(joined_bytes(packed), "<u4"), lengths
 
