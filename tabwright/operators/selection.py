@@ -83,7 +83,7 @@ class OrderStatistics:
         coarse = _count_bins(self._values(range(len(columns))), "stratum", "cell")
         cells = _fetch(coarse.limit(MAX_BINS + 1) if stratum else coarse)
         if stratum and (len(cells) > MAX_BINS or len({cell[0] for cell in cells}) > MAX_STRATA):
-            raise TooManyStrata(f"{stratum} has too many values to keep bins for each")
+            raise TooManyStrata(f"Too many values in {stratum} to use them as strata")
         counted = defaultdict(list)
         for stratum_value, cell, *figures in cells:
             series = Series(self._columns[cell // _CELLS_PER_COLUMN], stratum_value)
