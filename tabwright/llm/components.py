@@ -8,6 +8,7 @@ from each reduced block, so the centre of a huge component never gathers its mem
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.operators.joins import attach
-from tabwright.storage import checkpoint
+from tabwright.storage import as_parquet, checkpoint
 
 STARS_SCHEMA = "node long, component_id long"
 # The number of links that a task reduces at a time.
 BLOCK_LINKS = 1_000_000
+# A checkpoint inherits its plan's size estimate, which each join squares until planning stalls. Files reset it.
+CHECKPOINTS_IN_A_ROW = 4
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -28,9 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     A node that is the smallest of its component has no row. Links with a null end are ignored.
     """
     stars = checkpoint(links.toDF("a", "b").dropna().mapInArrow(_reduce_to_stars, STARS_SCHEMA))
+    keepers = cycle([checkpoint] * CHECKPOINTS_IN_A_ROW + [as_parquet])
     while not (unsettled := checkpoint(_unsettled(stars))).isEmpty():
         jumped = attach(stars, unsettled, ["component_id"]).select("node", F.coalesce("smaller", "component_id"))
-        stars = checkpoint(jumped.repartition("node").mapInArrow(_reduce_to_stars, STARS_SCHEMA))
+        stars = next(keepers)(jumped.repartition("node").mapInArrow(_reduce_to_stars, STARS_SCHEMA))
     return stars
 
 
