@@ -3,7 +3,11 @@
 A vector's signature lists its nearest pivots in order. It is posted in the inverted lists of the first
 few. Two vectors in one list are candidates if their signatures share enough pivots, and candidates are
 verified by their exact cosine. Long lists are cut into tiles, and a tile reports only link counts and a
-spanning forest, so even a huge cluster of near copies neither fills a task nor is listed pair by pair.
+spanning forest, so no list fills a task and no cluster is listed pair by pair.
+
+The triangle inequality verifies most of a large cluster of near copies at once. Such a cluster gets a pivot
+at its centre, and the vectors within half the threshold's angle of a pivot are its core. They all link with
+each other and with no other core, so their links are counted and they meet only the rows outside the cores.
 """
 
 from __future__ import annotations
@@ -20,11 +24,15 @@ from pyspark.sql import functions as F
 from tabwright.functions.columns import all_quoted
 from tabwright.llm.batches import expand
 from tabwright.llm.components import connected_components, star_links
+from tabwright.llm.frames import with_fields
 from tabwright.operators.joins import attach
 from tabwright.storage import checkpoint
 
 # The most numbers in the matrix of pivots, which is broadcast, and in a task's block of similarities.
 MATRIX_CELLS = 4_000_000
+# A core's radius is this many radians short of its bound, far more than rounding can add.
+ANGLE_MARGIN = 1e-5
+LINKS_SCHEMA = "key string, node long, neighbours long, root long"
 
 
 @dataclass(frozen=True)
@@ -84,16 +92,23 @@ def embedding_groups(
 def choose_pivots(classes: DataFrame, threshold: float, settings: IndexSettings) -> np.ndarray:
     """Unit vectors from a bounded sample, no two of them within twice the angle of ``threshold``.
 
-    Among pivots that are near copies of each other, noise would decide the order of a signature.
+    Among pivots that are near copies of each other, noise would decide the order of a signature. Near copies
+    in the sample therefore give one pivot, their mean direction.
     """
     rows, width = classes.agg(F.count("*"), F.coalesce(F.mode(F.size("embedding"), True), F.lit(1))).first()
     wanted = min(max(2 * math.isqrt(rows), settings.min_pivots), settings.max_pivots, max(MATRIX_CELLS // width, 1))
     sample = classes.where(F.size("embedding") == width).orderBy("key").limit(wanted).select("embedding").toArrow()
-    pivots, size = _unit_rows(sample["embedding"].combine_chunks(), width), 0
-    closest = math.cos(min(2 * math.acos(threshold), math.pi / 4))
-    for candidate in pivots:
-        if (pivots[:size] @ candidate).max(initial=-1) < closest:
-            pivots[size] = candidate
+    units, closest = _unit_rows(sample["embedding"].combine_chunks(), width), math.cos(_separation(threshold))
+    pivots, size, unused = np.empty_like(units), 0, np.ones(len(units), bool)
+    for place, unit in enumerate(units):
+        if not unused[place]:
+            continue
+        copies = units @ unit >= max(threshold, closest)
+        unused &= ~copies
+        centre = unit + units[copies].sum(axis=0)
+        centre /= np.linalg.norm(centre)
+        if (pivots[:size] @ centre).max(initial=-1) < closest:
+            pivots[size] = centre
             size += 1
     return pivots[:size].astype(np.float32)
 
@@ -108,34 +123,77 @@ def signatures(embeddings: pa.Array, pivots: np.ndarray, length: int) -> np.ndar
     return np.concatenate(parts).astype(np.int32)
 
 
+def in_cores(embeddings: pa.Array, nearest_pivots: np.ndarray, threshold: float) -> np.ndarray:
+    """Tell for each vector whether it lies in the core of the pivot that is given for it."""
+    radius = (_separation(threshold) - math.acos(threshold)) / 2 - ANGLE_MARGIN
+    centres, width = nearest_pivots.astype(np.float64), nearest_pivots.shape[1]
+    cosines = (_unit_rows(embeddings, width) * centres).sum(axis=1) / np.linalg.norm(centres, axis=1)
+    return (np.arccos(cosines.clip(-1, 1)) <= radius) & (embeddings.value_lengths().to_numpy() == width)
+
+
+def cut_into_tiles(signed: DataFrame, settings: IndexSettings) -> DataFrame:
+    """Post each row under its first pivots, once for each tile (``left_part``, ``right_part``) that needs it.
+
+    A short list is one tile. A long one has parts of loose rows, which meet every part, and after them parts
+    of core rows, which meet only the loose parts.
+    """
+    postings = signed.withColumn("pivot", F.explode(F.slice("signature", 1, settings.posted)))
+    long_lists = (
+        postings.groupBy("block", "pivot")
+        .agg(F.count("*").alias("rows"), F.count_if("in_core").alias("core_rows"))
+        .where(F.col("rows") > settings.tile_rows)
+        .withColumn("loose_parts", F.ceil(F.expr("greatest(rows - core_rows, 1)") / settings.tile_rows))
+        .withColumn("core_parts", F.ceil(F.col("core_rows") / settings.tile_rows))
+        .drop("rows", "core_rows")
+    )
+    return (
+        attach(postings, checkpoint(long_lists), ["block", "pivot"])
+        .fillna({"loose_parts": 1, "core_parts": 0})
+        .selectExpr("*", "in_core AND core_parts > 0 AS apart", "xxhash64(key) AS draw")
+        .selectExpr("*", "IF(apart, loose_parts + pmod(draw, core_parts), pmod(draw, loose_parts)) AS part")
+        .selectExpr("*", "explode(sequence(0, loose_parts + IF(apart, 0, core_parts) - 1)) AS partner")
+        .selectExpr("*", "least(part, partner) AS left_part", "greatest(part, partner) AS right_part")
+        .drop("loose_parts", "core_parts", "apart", "draw", "partner")
+    )
+
+
+def _separation(threshold: float) -> float:
+    """The least angle between two pivots."""
+    return min(2 * math.acos(threshold), math.pi / 4)
+
+
 def _has_direction(embedding: Column) -> Column:
     finite = F.forall(embedding, lambda number: number.isNotNull() & (F.abs(number) < math.inf))
     return finite & F.exists(embedding, lambda number: number != 0)
 
 
 def _search(classes: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
-    """For each tile and each vector with links in it: ``key``, ``node``, its ``neighbours`` and ``root`` there."""
+    """For each core or tile and each vector with links there: ``key``, ``node``, ``neighbours`` and ``root``."""
     pivots = classes.sparkSession.sparkContext.broadcast(choose_pivots(classes, threshold, settings))
     length = min(settings.signature, len(pivots.value))
 
     def sign(embeddings: pa.Array) -> pa.Array:
-        offsets = np.arange(len(embeddings) + 1, dtype=np.int32) * length
-        return pa.ListArray.from_arrays(offsets, signatures(embeddings, pivots.value, length).ravel())
+        nearest = signatures(embeddings, pivots.value, length)
+        lists = pa.ListArray.from_arrays(np.arange(len(embeddings) + 1, dtype=np.int32) * length, nearest.ravel())
+        in_core = in_cores(embeddings, pivots.value[nearest[:, 0]], threshold)
+        return pa.StructArray.from_arrays([lists, in_core], ["signature", "in_core"])
 
     def verify(key: tuple, tile: pa.Table) -> pa.Table:
         return _verify_tile(tile, *(value.as_py() for value in key[1:]), threshold, settings)
 
-    signed = checkpoint(classes.withColumn("signature", F.arrow_udf(sign, "array<int>")("embedding")))
-    postings = signed.withColumn("pivot", F.explode(F.slice("signature", 1, settings.posted)))
-    lengths = postings.groupBy("block", "pivot").agg(F.ceil(F.count("*") / settings.tile_rows).alias("parts"))
-    tiles = (
-        attach(postings, checkpoint(lengths.where("parts > 1")), ["block", "pivot"])
-        .fillna({"parts": 1})
-        .selectExpr("*", "pmod(xxhash64(key), parts) AS part", "explode(sequence(0, parts - 1)) AS partner")
-        .selectExpr("*", "least(part, partner) AS left_part", "greatest(part, partner) AS right_part")
+    described = F.arrow_udf(sign, "struct<signature: array<int>, in_core: boolean>")("embedding")
+    signed = checkpoint(with_fields(classes, described))
+    tiles = cut_into_tiles(signed, settings).groupBy("block", "pivot", "left_part", "right_part")
+    return tiles.applyInArrow(verify, LINKS_SCHEMA).unionByName(_links_in_cores(signed))
+
+
+def _links_in_cores(signed: DataFrame) -> DataFrame:
+    members = signed.where("in_core").select("key", "node", "copies", "block", F.col("signature")[0].alias("pivot"))
+    cores = members.groupBy("block", "pivot").agg(
+        F.count("*").alias("classes"), F.sum("copies").alias("rows"), F.min("node").alias("root")
     )
-    schema = "key string, node long, neighbours long, root long"
-    return tiles.groupBy("block", "pivot", "left_part", "right_part").applyInArrow(verify, schema)
+    linked = attach(members, checkpoint(cores.where("classes > 1")), ["block", "pivot"], "inner")
+    return linked.selectExpr("key", "node", "rows - copies AS neighbours", "root")
 
 
 def _verify_tile(
@@ -149,6 +207,8 @@ def _verify_tile(
     candidates = _shared_counts(signature[left], signature[right]) >= min(settings.min_shared, signature.shape[1])
     # A pair that is in several lists belongs to the one of the smallest pivot, so it is counted once.
     candidates &= _shared_counts(np.where(posted[left] < pivot, posted[left], -1), posted[right]) == 0
+    is_loose = ~tile["in_core"].to_numpy()
+    candidates &= is_loose[left, None] | is_loose[right]
     if left_part == right_part:
         candidates = np.triu(candidates, 1)
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tabwright.llm import queries
-from tabwright.llm.pivot_index import IndexSettings, embedding_groups, signatures
+from tabwright.llm.pivot_index import IndexSettings, cut_into_tiles, embedding_groups, in_cores, signatures
 from tests.llm.helpers import by_id, smallest_reachable, with_clashes
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -53,6 +53,36 @@ def test_a_hot_cluster_cut_into_tiles_equals_comparing_all_pairs(table, nothing_
     assert [(row.component_id, row.kept) for row in found] == [(root, root == node) for node, root in groups.items()]
 
 
+@pytest.mark.parametrize("tile_rows", [40, 1_500])
+def test_tight_clusters_with_fringes_equal_comparing_all_pairs(table, tile_rows):
+    generator = np.random.default_rng(2)
+    centre, spread = generator.normal(size=32), generator.uniform(0.01, 0.13, (500, 1))
+    centres = np.repeat([centre, centre + generator.normal(0, 0.5, 32)], 250, axis=0)
+    clusters = centres + spread * generator.normal(size=(500, 32))
+    vectors = np.vstack([generator.normal(size=(300, 32)), clusters, clusters[:3].repeat(10, axis=0)])
+    labels = generator.integers(0, 2, len(vectors))
+    found, linked = search(table, vectors, labels, IndexSettings(tile_rows=tile_rows)), all_links(vectors, labels)
+    assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
+    groups = smallest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
+    assert [row.component_id for row in found] == list(groups.values())
+
+
+def test_a_core_ends_at_half_the_angle_of_the_threshold():
+    angles = math.acos(0.98) / 2 + np.array([-0.1, -1e-4, 0, 1e-4])
+    vectors = pa.array([[3 * math.cos(angle), 3 * math.sin(angle)] for angle in angles] + [[1.0, 0.0, 9.0]])
+    pivots = np.tile(np.float32([1, 0]), (5, 1))
+    assert in_cores(vectors, pivots, 0.98).tolist() == [True, True, False, False, False]
+    assert not in_cores(vectors, pivots, 0.5).any()
+
+
+def test_the_tiles_of_a_core_grow_in_proportion_to_it(spark):
+    def tile_rows(core_rows):
+        signed = spark.range(core_rows + 10).selectExpr("id AS key", "0 AS block", "array(7) AS signature")
+        return cut_into_tiles(signed.selectExpr("*", "key >= 10 AS in_core"), IndexSettings(tile_rows=10)).count()
+
+    assert (tile_rows(1_000), tile_rows(10_000)) == (2_010, 20_010)
+
+
 def test_odd_vectors(table):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
