@@ -7,7 +7,6 @@ are discounted by the share of its text that is links. The best container and it
 
 from __future__ import annotations
 
-import re
 from collections import defaultdict
 from itertools import accumulate
 
@@ -16,34 +15,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabwright.llm.batches import map_texts
+from tabwright.llm.html_furniture import find_furniture, is_header, names_content
 from tabwright.llm.html_tree import HEADING_TAGS, Element, parse
 
-# Tags, ARIA roles, and words in a class or id that mark something other than the article.
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
-)
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
-    "comments consent cookie cookies copyright discussion disqus foot footer gdpr login masthead menu modal nav navbar "
-    "navigation newsletter notice overlay pager pagination paywall popup promo recommended related replies reply "
-    "respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-# Words in a class or id that mark the article, and first words of a class that only describes a state or topic.
-ARTICLE_WORDS = frozenset("article body content entry main post story text".split())
-STATE_WORDS = frozenset("category has is no tag with without".split())
 # Tags of the paragraphs and lists inside an article, which pass points on but do not collect them.
 PARAGRAPH_TAGS = HEADING_TAGS | frozenset(
     "address blockquote caption dd dl dt figcaption figure hgroup li ol p pre summary ul".split()
 )
 
-NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-
 SHORTEST_PARAGRAPH = 25
 CHARS_PER_POINT = 100
 ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 ARTICLE_BONUS = 25
+TEASER_CHARS = 500
 # A sibling needs this share of the best score, and either these points or the second share.
 SIBLING_SHARE, SIBLING_POINTS, PEER_SHARE = 0.2, 10, 0.6
 SIBLING_LINK_DENSITY = 0.25
@@ -84,7 +68,7 @@ class _Page:
 
     def __init__(self, html: str):
         self.elements, self.blocks = parse(html)
-        furniture = self._furniture()
+        furniture = find_furniture(self.elements, self.blocks)
         self.texts, linked = [], []
         for block in self.blocks:
             shown = [(text, holder) for text, holder in block.fragments if holder not in furniture]
@@ -100,19 +84,22 @@ class _Page:
         return (self._linked[box.last] - self._linked[box.first]) / max(self.chars(box), 1)
 
     def container_scores(self) -> dict[Element, float]:
+        """The points of each container that got any, weighted by what it calls itself and discounted for links."""
+        containers: dict[Element | None, Element | None] = {None: None}
+        for element in self.elements:
+            collects = element.box is element and element.tag not in PARAGRAPH_TAGS
+            containers[element] = element if collects else containers[element.parent]
         points: dict[Element, float] = defaultdict(float)
         for block, text in zip(self.blocks, self.texts):
             commas = text.count(",") + text.count("，")
             earned = (1 + commas + len(text) / CHARS_PER_POINT) * min(1, len(text) / SHORTEST_PARAGRAPH)
-            box = block.box if text else None
+            box = containers[block.box] if text else None
             for share in ANCESTOR_SHARES:
-                while box and box.tag in PARAGRAPH_TAGS:
-                    box = _outer_box(box)
                 if not box:
                     break
                 points[box] += share * earned
-                box = _outer_box(box)
-        scores = {box: _weighted(box, earned) * (1 - self.link_density(box)) for box, earned in points.items()}
+                box = containers[box.parent]
+        scores = {box: self._weighted(box, earned) * (1 - self.link_density(box)) for box, earned in points.items()}
         return {box: score for box, score in scores.items() if score > 0}
 
     def widen(self, best: Element) -> Element:
@@ -131,7 +118,7 @@ class _Page:
         is_sibling = box.box is box and _outer_box(box) is _outer_box(best)
         if not is_sibling or self.link_density(box) > SIBLING_LINK_DENSITY:
             return False
-        if box.tag == "h1":
+        if box.tag == "h1" or (box.tag not in HEADING_TAGS and is_header(box)):
             return box.first < best.first
         alike = box.tag == best.tag and box.attributes.get("class") == best.attributes.get("class")
         lead = scores.get(best, SIBLING_POINTS)
@@ -145,71 +132,27 @@ class _Page:
     def blocks_in_link_lists(self, kept: list[Element]) -> set[int]:
         """The blocks of lists and containers inside the kept ones that are mostly links."""
         blocks: set[int] = set()
-        reach = kept[0].first
+        reach, spared = kept[0].first, set(kept)
         for box in self.elements:
             is_list = box.tag in ("div", "ol", "section", "table", "ul")
             inside = reach <= box.first and box.last <= kept[-1].last
-            if is_list and inside and self.link_density(box) > LINK_LIST_DENSITY and box not in kept:
+            if is_list and inside and self.link_density(box) > LINK_LIST_DENSITY and box not in spared:
                 blocks.update(range(box.first, box.last))
                 reach = box.last
         return blocks
 
-    def _furniture(self) -> set[Element]:
-        """The elements in or under page furniture. A wrapper of the title or article and most text is none."""
-        sizes = [0, *accumulate(sum(len(text) for text, _ in block.fragments) for block in self.blocks)]
-        marks = [element.first for element in self.elements if element.tag in ("main", "h1")]
-        articles = (element for element in self.elements if element.tag == "article")
-        marks += [element.first for element in articles if not _names_furniture(element)][:1]
-        found: set[Element] = set()
-        in_article: set[Element] = set()
-        for element in self.elements[1:]:
-            if element.tag == "article" or element.parent in in_article:
-                in_article.add(element)
-            if element.parent in found or _is_hidden(element):
-                found.add(element)
-            elif _names_furniture(element):
-                holds_most = 2 * (sizes[element.last] - sizes[element.first]) > sizes[-1]
-                heads_article = _is_header(element) and element in in_article
-                spared = heads_article or (holds_most and not _is_header(element))
-                if not (spared and any(element.first <= mark < element.last for mark in marks)):
-                    found.add(element)
-        return found
+    def _weighted(self, box: Element, points: float) -> float:
+        """More points for a container that calls itself the article, by its tag or at least by its name."""
+        if (box.tag == "article" and not self._is_teaser(box)) or box.attributes.get("itemprop") == "articleBody":
+            return 3 * points + ARTICLE_BONUS
+        return 1.5 * points if names_content(box) else points
+
+    def _is_teaser(self, box: Element) -> bool:
+        """Tell whether ``box`` is a short text under a lesser heading that links to another page."""
+        opening = self.blocks[box.first]
+        is_linked = opening.box.tag in HEADING_TAGS - {"h1"} and opening.fragments[0][1].in_link
+        return is_linked and self.chars(box) <= TEASER_CHARS
 
 
 def _outer_box(box: Element) -> Element | None:
     return box.parent and box.parent.box
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes:
-        return set()
-    names = f"{element.attributes.get('class') or ''} {element.attributes.get('id') or ''}".split()
-    parts = ([word.lower() for word in NAME_WORD.findall(name)] for name in names)
-    return {word for words in parts if STATE_WORDS.isdisjoint(words[:1]) for word in words}
-
-
-def _is_hidden(element: Element) -> bool:
-    attributes = element.attributes
-    by_style = "style" in attributes and HIDING_STYLE.search(attributes["style"] or "")
-    return bool("hidden" in attributes or attributes.get("aria-hidden") == "true" or by_style)
-
-
-def _is_header(element: Element) -> bool:
-    return element.tag == "header" or "header" in _name_words(element)
-
-
-def _names_furniture(element: Element) -> bool:
-    if element.tag in FURNITURE_TAGS or element.attributes.get("role") in FURNITURE_ROLES:
-        return True
-    # The names of these tell of the whole page, of a heading's anchor, or of highlighted source code.
-    if element.tag in ("html", "body", "main") or element.tag in HEADING_TAGS or element.box.tag == "pre":
-        return False
-    return _is_header(element) or not FURNITURE_WORDS.isdisjoint(_name_words(element))
-
-
-def _weighted(box: Element, points: float) -> float:
-    """More points for a container that calls itself the article, by its tag or at least by its name."""
-    if box.tag == "article" or box.attributes.get("itemprop") == "articleBody":
-        return 3 * points + ARTICLE_BONUS
-    named = box.tag == "main" or box.attributes.get("role") == "main" or ARTICLE_WORDS & _name_words(box)
-    return 1.5 * points if named else points

@@ -1,11 +1,16 @@
-"""Read HTML, however sloppy, into a list of elements and a list of text blocks, both in page order."""
+"""Read HTML, however sloppy, into a list of elements and a list of text blocks, both in page order.
+
+The time is linear in the length of any page. Python's own parser takes quadratic time on unclosed tags and
+comments, so that one damaged page of a crawl could stall its task for hours.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # Tags that have no content, tags whose content is never shown as text, and tags that end a block of text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -18,6 +23,8 @@ BLOCK_TAGS = HEADING_TAGS | frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form header hgroup hr legend li main menu nav ol p pre section summary table td th tr ul".split()
 )
+# The end tag of one of these never ends a block that was opened inside it.
+FORMATTING_TAGS = frozenset("b big code em font i nobr s small strike strong tt u".split())
 # A start tag ends the open element of one of the first names, unless one of the second was opened since.
 IMPLIED_ENDS = {
     "li": (("li",), ("ul", "ol", "menu")),
@@ -26,12 +33,22 @@ IMPLIED_ENDS = {
     "td": (("td", "th"), ("table",)),
     "th": (("td", "th"), ("table",)),
     "tr": (("tr",), ("table",)),
-    "a": (("a",), tuple(BLOCK_TAGS)),
     "body": (("head",), ()),
 }
-# The standard parser fails on sections such as "<![odd[", which browsers read as comments, and on character
-# numbers of thousands of digits, which they show as the replacement character.
-ODD_SECTION, ENDLESS_NUMBER = re.compile(r"<!\[(?!CDATA\[)"), re.compile(r"&#\d{100,}")
+
+# Markup that has begun always matches, if need be up to the end of the page, so no text is scanned twice.
+MARKUP = re.compile(
+    r"""<(?: (?P<slash>/?) (?P<tag>[A-Za-z][^\s/>]*) (?P<attributes>(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*) >?
+           | !-- (?:-?>|.*?(?:--!?>|\Z))
+           | [!?/][^>]*>? )""",
+    re.DOTALL | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+# The content of these tags is no markup, whatever it looks like.
+RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.IGNORECASE) for tag in ("script", "style", "textarea")}
+# Python refuses to read a character number of thousands of digits; browsers show the replacement character.
+ENDLESS_NUMBER = re.compile(r"&#\d{100,}")
 
 
 @dataclass(eq=False)
@@ -42,6 +59,7 @@ class Element:
     attributes: dict[str, str | None]
     parent: Element | None
     first: int
+    depth: int = 0
     last: int = 0
     box: Element | None = None
     in_link: bool = False
@@ -58,72 +76,92 @@ class Block:
 
 def parse(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, of which the first stands for the whole page, and the blocks that hold any text."""
-    builder = _TreeBuilder()
-    builder.feed(ODD_SECTION.sub("<!", ENDLESS_NUMBER.sub("&#65533", html)))
-    builder.close()
+    builder, place = _TreeBuilder(), 0
+    while markup := MARKUP.search(html, place):
+        builder.add_text(html[place : markup.start()])
+        slash, tag, attributes = markup.groups()
+        place = markup.end()
+        if tag is None:
+            continue
+        tag = tag.lower()
+        if not slash:
+            builder.start_tag(tag, attributes)
+        if slash or (tag not in VOID_TAGS and SELF_CLOSING.search(attributes[-2:])):
+            builder.end_tag(tag)
+        elif tag in RAW_TEXT_ENDS:
+            end = RAW_TEXT_ENDS[tag].search(html, place)
+            place = end.start() if end else len(html)
+    builder.add_text(html[place:])
     builder.close_from(0)
     return builder.elements, builder.blocks
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
+    """The elements and blocks so far, the ``stack`` of open elements, and for each tag its ``depths`` in the stack."""
+
     def __init__(self):
-        HTMLParser.__init__(self, convert_charrefs=True)
         page = Element("body", {}, None, 0)
         page.box = page
         self.elements, self.stack = [page], [page]
         self.blocks: list[Block] = []
         self.fragments: list[tuple[str, Element]] = []
-        self.open_tags: Counter[str] = Counter()
+        self.depths: defaultdict[str, list[int]] = defaultdict(list, body=[0])
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_open(("p",))
             self.end_block()
         if tag in IMPLIED_ENDS:
-            self.end_open(*IMPLIED_ENDS[tag])
-        if tag == "br":
-            self.handle_data(" ")
+            ended, barriers = IMPLIED_ENDS[tag]
+            self.end_open(ended, self.innermost(barriers))
+        elif tag == "a":
+            self.end_open(("a",), self.stack[-1].box.depth)
+        elif tag == "br":
+            self.add_text(" ")
         if tag in VOID_TAGS:
             return
         parent = self.stack[-1]
-        element = Element(tag, dict(attrs), parent, len(self.blocks))
+        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+        element = Element(tag, values, parent, len(self.blocks), len(self.stack))
         element.box = element if tag in BLOCK_TAGS else parent.box
-        element.in_link = parent.in_link or (tag == "a" and "href" in element.attributes)
+        element.in_link = parent.in_link or (tag == "a" and "href" in values)
         element.unseen = parent.unseen or tag in UNSEEN_TAGS
         self.elements.append(element)
         self.stack.append(element)
-        self.open_tags[tag] += 1
+        self.depths[tag].append(element.depth)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
         if tag in BLOCK_TAGS:
             self.end_block()
-        self.end_open(HEADING_TAGS if tag in HEADING_TAGS else (tag,))
+        barrier = self.stack[-1].box.depth if tag in FORMATTING_TAGS else 0
+        self.end_open(HEADING_TAGS if tag in HEADING_TAGS else (tag,), barrier)
 
-    def handle_data(self, data):
-        if not self.stack[-1].unseen and (self.fragments or not data.isspace()):
-            self.fragments.append((data, self.stack[-1]))
+    def add_text(self, text: str) -> None:
+        if "&" in text:
+            text = unescape(ENDLESS_NUMBER.sub("&#65533", text))
+        if text and not self.stack[-1].unseen and (self.fragments or not text.isspace()):
+            self.fragments.append((text, self.stack[-1]))
 
-    def end_open(self, tags, barriers=()):
-        """End the innermost open element among ``tags``, with all that it holds."""
-        if not any(self.open_tags[tag] for tag in tags):
-            return
-        for depth in range(len(self.stack) - 1, 0, -1):
-            if self.stack[depth].tag in tags:
-                return self.close_from(depth)
-            if self.stack[depth].tag in barriers:
-                return
+    def innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element among ``tags``, or 0."""
+        return max([self.depths[tag][-1] for tag in tags if self.depths[tag]] or [0])
+
+    def end_open(self, tags: Iterable[str], barrier: int = 0) -> None:
+        """End the innermost open element among ``tags``, with all that it holds, if it is deeper than ``barrier``."""
+        if (depth := self.innermost(tags)) > barrier:
+            self.close_from(depth)
 
-    def close_from(self, depth):
+    def close_from(self, depth: int) -> None:
         while len(self.stack) > depth:
             if self.stack[-1].tag in BLOCK_TAGS:
                 self.end_block()
             element = self.stack.pop()
             element.last = len(self.blocks)
-            self.open_tags[element.tag] -= 1
+            self.depths[element.tag].pop()
 
-    def end_block(self):
+    def end_block(self) -> None:
         if self.fragments:
             self.blocks.append(Block(self.fragments[0][1].box, self.fragments))
             self.fragments = []

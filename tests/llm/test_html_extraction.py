@@ -1,5 +1,7 @@
 import html
+import random
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +14,7 @@ FIRST = "The river rose overnight, flooding the lower fields, and the village mo
 SECOND = "By noon, with the rain easing, engineers had opened the old sluice, and the water began to fall."
 REMARK = "Well, I was there, and honestly, it was worse, far worse, than this report, or any other, makes it sound."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
+REMARKS = f"<p>{REMARK}</p>" * 9
 LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title, number {n}</a></li>' for n in range(12))
 
 
@@ -34,6 +37,20 @@ LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title, number {n
         f"<!DOCTYPE html><![odd[ x ]]><title>T</title><!-- <p>old</p> --></div><P>{FIRST}<P>{SECOND}",
         f'<div class="widget-area"><article>{STORY}</article></div><footer>&#{"9" * 5_000};</footer>',
         "<div>" * 20_000 + STORY,
+        f'<div class="post">{STORY}</div><section id="comments"><article>{REMARKS}</article></section>',
+        f"<div>{STORY}</div><div><div><h3>12 Comments</h3></div>{REMARKS}</div>",
+        f"<article>{STORY}<section><h1>Comments (9)</h1>{REMARKS}</section></article>",
+        f"<div>{STORY}</div><div itemprop=comment>{REMARKS}</div><div class='usercomments'>{REMARKS}</div>",
+        f'<article class="comments-open topic-social-media">{STORY}</article><div id="comments">{REMARKS}</div>',
+        f'<div class="content-sidebar-wrap"><div class="content">{STORY}</div><div class="side">{REMARK}</div></div>',
+        f'<form><div class="mainmenu">{REMARK}</div><div class="story">{STORY}</div></form>',
+        f'<div class="story">{STORY}</div><div class="side-bar"><div class="content">{REMARKS}</div></div>',
+        f'<div id="cookiebar">{REMARKS}</div><div class="alert">{REMARKS}</div><div class="commentary">{STORY}</div>',
+        f"<div>{STORY}</div><div><article><h3><a href=/a/>More</a></h3><p>A short teaser of another story.</article>",
+        f'<font><div class="ad">Buy</font> {REMARK}</div><div title="a > b"><svg/>{STORY}</div><!-- cut <p>off',
+        f"<article><header><h2>{FIRST}</h2></header><p>{SECOND}</p></article>",
+        f"<main><header><h1>{FIRST}</h1></header><p>{SECOND}</p></main>",
+        f'<div><div class="entry-header"><h1>{FIRST}</h1></div><div class="entry-content"><p>{SECOND}</div></div>',
     ],
     ids=lambda page: str(len(page)),
 )
@@ -50,6 +67,34 @@ def test_all_of_an_article_stays_in_page_order():
     assert main_text(page) == f"Flood Night {FIRST} One Two See the map of the valley. Unbelievable & wet! <sic> café"
 
 
+@pytest.mark.parametrize(
+    "damage",
+    [
+        "<a " * 50_000,
+        "<!-- a >" * 50_000,
+        "<![CDATA[ a >" * 50_000,
+        "<li><ul>" + "<b>" * 30_000 + "<li></li>" * 30_000,
+        "<a href=x><div>" + "<i>" * 30_000 + "<a></a>" * 30_000,
+        "<blockquote>x" * 30_000,
+    ],
+    ids=lambda damage: damage[:12],
+)
+def test_damaged_markup_takes_linear_time(damage):
+    started = time.process_time()
+    assert main_text(f"<article>{STORY}{damage}").startswith(f"{FIRST} {SECOND}")
+    assert time.process_time() - started < 5
+
+
+def test_any_soup_of_tags_gives_trimmed_text():
+    generator = random.Random(5)
+    tags = "a article b br div form h1 h2 header li main p script table td".split()
+    parts = [form.format(tag) for tag in tags for form in ("<{}>", "</{}>", "<{} class=ad>", "<{} href=x />")]
+    parts += ["<", ">", '"', "<!--", "-->", "&nbsp;", "&#1;", " ", "Comments", FIRST] * 3
+    for _ in range(5_000):
+        text = main_text("".join(generator.choices(parts, k=25)))
+        assert text == " ".join(text.split())
+
+
 def test_odd_pages_and_columns(table):
     rows = [(1, None), (2, ""), (3, "<nav>Home</nav>"), (4, "just 🙂 text"), (5, f"<div>{STORY * 5_000}</div>")]
     pages = with_clashes(table("page_id long, html string", [*rows, (None, "x"), (None, "x")]), "text", "n_chars")
