@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabwright.llm import json_values
 from tabwright.llm.batches import text_slices
+from tabwright.llm.frames import store
+from tabwright.operators.joins import attach
 from tabwright.operators.ranking import ordinal_rank
-from tabwright.storage import checkpoint
 
 TURN_COLUMNS = {
     "conv_id": "long",
@@ -30,6 +31,9 @@ TURN_COLUMNS = {
     "tool_call_id": "string",
 }
 OPTIONAL_COLUMNS = ("tool_calls", "tool_call_id")
+DESCRIBED = ("turn", "role", "kind", "call_id", "tool", "message", "problems")
+# A message's ``place`` is where it was written, and its ``anchor`` that of its call if it is a result.
+PLACED_COLUMNS = ("conv_id", "anchor", "place", *DESCRIBED)
 MESSAGE_SCHEMA = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -76,15 +80,14 @@ def link_tool_calls(turns: DataFrame, schemas: Mapping[str, Mapping]) -> DataFra
     absent = {name: F.lit(None) for name in OPTIONAL_COLUMNS if name not in turns.columns}
     typed = turns.withColumns(absent).select(*(F.col(name).cast(kind) for name, kind in TURN_COLUMNS.items()))
     numbered = typed.select("*", F.xxhash64("*").alias("content_hash"), F.monotonically_increasing_id().alias("row"))
-    # The checkpoint fixes the row numbers, which tell repeated rows apart.
-    messages = checkpoint(numbered.mapInArrow(split_turns, from_arrow_schema(MESSAGE_SCHEMA))).withColumns(
+    # Storing them fixes the row numbers, which tell repeated rows apart, and lets most passes skip the texts.
+    messages = store(numbered.mapInArrow(split_turns, from_arrow_schema(MESSAGE_SCHEMA)), "messages").withColumns(
         {"place": F.struct("turn", "content_hash", "row", "step"), "link": F.struct("conv_id", "call_id")}
     )
-    plain = messages.where("call_id IS NULL").withColumn("anchor", F.col("place"))
-    linked = checkpoint(_link(messages.where("call_id IS NOT NULL")).select(plain.columns))
+    plain = messages.where("call_id IS NULL").withColumn("anchor", F.col("place")).select(*PLACED_COLUMNS)
+    linked = store(_link(messages.where("call_id IS NOT NULL")).select(*PLACED_COLUMNS), "linked")
     ordered = ordinal_rank(plain.union(linked), ["anchor", F.col("kind") == "result", "place"], ["conv_id"])
-    described = ("turn", "role", "kind", "call_id", "tool", "message", "problems")
-    return ordered.selectExpr("conv_id", "position - 1 AS position", *described, "size(problems) = 0 AS valid")
+    return ordered.selectExpr("conv_id", "position - 1 AS position", *DESCRIBED, "size(problems) = 0 AS valid")
 
 
 def topological_order(needs: Sequence[set[int]]) -> list[int]:
@@ -104,17 +107,19 @@ def topological_order(needs: Sequence[set[int]]) -> list[int]:
 
 
 def _link(traffic: DataFrame) -> DataFrame:
-    """Hash-join calls and results to the first call and result of their id; an id used often multiplies no rows."""
+    """Hash-join calls and results to the first call and result of their id.
+
+    An id that is used often multiplies no rows, and its rows are spread over all tasks.
+    """
     is_call, is_result = F.col("kind") == "call", F.col("kind") == "result"
     firsts = traffic.groupBy("link").agg(
         F.min(F.when(is_call, F.struct("place", "tool"))).alias("call"),
         F.min(F.when(is_result, F.col("place"))).alias("result"),
     )
-    firsts = checkpoint(firsts).hint("shuffle_hash")
+    firsts = store(firsts, "first-uses").hint("shuffle_hash")
+    needs = traffic.select("conv_id", "place", F.explode("needs").alias("call_id"))
     unmet = (
-        traffic.select("conv_id", "place", F.explode("needs").alias("call_id"))
-        .select("place", F.struct("conv_id", "call_id").alias("link"))
-        .join(firsts, "link", "left")
+        attach(needs.select("place", F.struct("conv_id", "call_id").alias("link")), firsts, ["link"])
         .where("call IS NULL OR call.place > place")
         .groupBy("place")
         .agg(F.lit(True).alias("unmet"))
@@ -126,7 +131,7 @@ def _link(traffic: DataFrame) -> DataFrame:
         orphan_result=is_result & F.col("call").isNull(),
         duplicate_result=is_result & (F.col("place") > F.col("result")),
     )
-    joined = traffic.join(firsts, "link").join(unmet, "place", "left")
+    joined = attach(attach(traffic, firsts, ["link"], "inner"), store(unmet, "unmet"), ["place"], keys=traffic)
     return joined.withColumns(
         {
             "anchor": F.coalesce(F.when(is_result, F.col("call.place")), "place"),

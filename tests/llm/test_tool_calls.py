@@ -96,6 +96,15 @@ def test_a_huge_conversation_with_one_id_for_all_calls_multiplies_no_rows(link):
     assert [(row.turn, row.kind) for row in rows if row.valid] == [(0, "call"), (1, "result")]
 
 
+def test_salted_joins_on_a_hot_id_give_the_same_rows(link, request):
+    turns = [asks(turn, call("hot"), call(f"own-{turn}", "hot", "gone")) for turn in range(0, 300, 2)]
+    turns += [answers(turn, "hot") for turn in range(1, 300, 2)] + [asks(None, call("a", "b"), conv_id=None)]
+    expected = link(turns)
+    request.getfixturevalue("nothing_is_small")
+    assert link(turns) == expected
+    assert sum("unmet_dependency" in row.problems for row in expected) == 151
+
+
 def test_nulls_repeats_and_long_texts(link):
     long = (1, 2, "user", "long " * 500_000, None, None)
     rows = link([(None,) * 6, (None,) * 6, long, (1, None, "user", "", [], None), asks(3, None)])
