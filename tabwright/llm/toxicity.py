@@ -9,7 +9,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from tabwright.llm import batches
 from tabwright.llm.frames import ids_and_texts, label_sample
 from tabwright.llm.label_model import UNKNOWN, LabelModel, fit_label_model
-from tabwright.llm.voters import ENGLISH_VOTERS, Lexicon, Voter, Words, cast_votes, vote_matrix
+from tabwright.llm.voters import ENGLISH_VOTERS, Lexicon, Voter, Words, cast_votes, vote_matrix, vote_patterns
 from tabwright.storage import checkpoint
 
 # Mined words are dealt to several voters. With these and the given ones, there are at most 2**20 vote patterns.
@@ -35,12 +35,18 @@ SEED_PRECISION, PRECISION = 0.85, 0.6
 SEED_CHANCE_WORDS = 50
 # A text is dense in mined words from this share of their usual density in toxic texts.
 DENSE_SHARE = 0.25
+# Neighbourhoods are counted in sketches of 64 bits. Each takes one in so many, and is of use until it is nearly full.
+SKETCH_STRIDES, FULL_SKETCH = (1, 8, 64, 512), 60
+SKETCHES = [f"{kind}_{stride}" for stride in SKETCH_STRIDES for kind in ("clean", "toxic")]
 # A word counts up to this many times in a text.
 MAX_COUNT = 3
 # The weight of the squared norm against the summed losses, and the tasks that share the small training table.
 PENALTY = 0.1
 TRAINING_TASKS = 4
 
+# Gives each text of a batch its probability of being toxic.
+Guess = Callable[[Words], np.ndarray]
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -74,9 +80,11 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the corpus and from ``labels`` (``doc_id``, and ``label`` 1 for toxic), which may be empty.
 
-    The label model counts the votes on all documents. Lexicons and classifier, of at most ``max_words``
-    words each, are fitted on whole documents chosen by a hash of the id: at most ``max_rows`` labelled
-    ones, which keep their label, and about as many others. Only the text is an input of the model.
+    Votes, and the words that make the lexicons and the vocabulary, are counted in all documents. Only seeds
+    and weights are fitted on a sample, of whole documents chosen by a hash of the id: at most ``max_rows``
+    labelled ones, which keep their label, and about as many others. A word that the sample lacks has the
+    weight that all words share. Only the text is an input of the model. Lexicons and vocabulary hold at
+    most ``max_words`` words each.
 
     Unusable labels are ignored (see ``label_sample``), and repeated rows count as often as they occur. If no
     word tells the classes apart, every text gets the toxic share of the sample; with no documents, 0.5.
@@ -88,44 +96,51 @@ def fit_toxicity(
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(max(docs.count(), 1))) < max_rows
     sample = checkpoint(marked.where(F.col("label").isNotNull() | drawn).select("text", "label"))
 
-    voters = (*voters, *mine_voters(sample, max_words))
+    voters = (*voters, *mine_voters(marked, sample, max_words))
     label_model = _fit_to_votes(marked, voters)
 
-    def posteriors(texts: pa.Array) -> np.ndarray:
-        return label_model.posterior(vote_matrix(cast_votes(texts, voters), len(voters)))
+    def posteriors(batch: Words) -> np.ndarray:
+        return label_model.posterior(vote_matrix(vote_patterns(batch, voters), len(voters)))
 
-    taught = sample.withColumn("label", F.coalesce("label", batches.map_texts(posteriors, "double", F.col("text"))))
-    taught = checkpoint(taught)
-    vocabulary = telling_words(taught, PRECISION, max_words)
+    vocabulary = telling_words(marked, PRECISION, max_words, guess=posteriors)
+    posterior = batches.map_texts(lambda texts: posteriors(Words(texts)), "double", F.col("text"))
+    taught = checkpoint(sample.withColumn("label", F.coalesce("label", posterior)))
     return ToxicityModel(vocabulary, *_fit_linear(taught, vocabulary), voters, label_model)
 
 
-def mine_voters(sample: DataFrame, most: int) -> list[Voter]:
-    """Lexicons of the words of toxic texts: those labelled so, and unlabelled ones that are dense in their words."""
+def mine_voters(corpus: DataFrame, sample: DataFrame, most: int) -> list[Voter]:
+    """Lexicons of the words of the corpus's toxic texts: those labelled so, and others dense in the sample's seeds."""
     seeds = Lexicon("seeds", telling_words(sample.dropna(subset="label"), SEED_PRECISION, most, SEED_CHANCE_WORDS))
     if not seeds.words:
         return []
     density = batches.map_texts(lambda texts: seeds.densities(Words(texts)), "double", F.col("text"))
     dense = DENSE_SHARE * sample.where("label = 1").select(F.median(F.nullifzero(density))).first()[0]
-    guessed = sample.withColumn("label", F.coalesce("label", (density >= dense).cast("int")))
-    words = telling_words(guessed, PRECISION, most)
+    words = telling_words(corpus, PRECISION, most, guess=lambda batch: seeds.densities(batch) >= dense)
     hands = (Lexicon(f"mined {hand + 1}", words[hand::MINED_HANDS]) for hand in range(MINED_HANDS))
     return [*hands, Lexicon("mined, repeated", words, least=2), Lexicon("mined, dense", words, density=dense)]
 
 
-def telling_words(rows: DataFrame, precision: float, most: int, chance_words: float = 1) -> list[str]:
+def telling_words(
+    rows: DataFrame, precision: float, most: int, chance_words: float = 1, guess: Guess | None = None
+) -> list[str]:
     """The words whose texts have a mean ``label`` of at least ``precision``, the most significant first.
 
     About ``chance_words`` of all words would pass by chance. A word's toxic texts count for no more than the
-    different neighbourhoods that it has in them (in a 64-bit sketch), so riding along in copies proves little.
+    different neighbourhoods that it has in them, and these too must reach ``precision`` against those in its
+    clean texts (both estimated from sketches), so riding along in copies proves little.
+    ``guess`` fills in null labels while the words are counted, so that each text is split only once.
     """
+    sketch_fields = ", ".join(f"{name} long" for name in SKETCHES)
     counted = rows.select("text", F.col("label").cast("double")).mapInArrow(
-        _count_words, "word string, texts long, toxic double, contexts long"
+        partial(_count_words, guess=guess), f"word string, texts long, toxic double, {sketch_fields}"
     )
     totals = counted.groupBy("word").agg(
-        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), F.bit_count(F.bit_or("contexts")).alias("support")
+        F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), *(F.bit_or(name).alias(name) for name in SKETCHES)
     )
-    totals = checkpoint(totals)
+    in_toxic = F.least("toxic", _different_contexts("toxic"))
+    in_clean = F.least(F.expr("texts - toxic"), _different_contexts("clean"))
+    sketched = {"support": F.bit_count("toxic_1"), "context_share": F.try_divide(in_toxic, in_toxic + in_clean)}
+    totals = checkpoint(totals.withColumns(sketched).drop(*SKETCHES))
     n_words, usual = totals.agg(F.count("*"), F.sum("toxic") / F.sum("texts")).first()
     if not n_words or not 0 < usual < 1:
         return []
@@ -133,32 +148,44 @@ def telling_words(rows: DataFrame, precision: float, most: int, chance_words: fl
     divergence = sum(F.coalesce(p * F.ln(p / q), F.lit(0)) for p, q in ((share, usual), (1 - share, 1 - usual)))
     # About one word in n squared is in n texts, and the Chernoff bound gives its chance of such a share.
     by_chance = n_words * F.exp(-trials * divergence) / F.pow(F.greatest(trials, F.lit(1)), 2)
-    telling = totals.where((share >= precision) & (share > usual) & (by_chance <= chance_words))
+    precise = (share >= precision) & (F.col("context_share") >= precision)
+    telling = totals.where(precise & (share > usual) & (by_chance <= chance_words))
     return [row.word for row in telling.orderBy(by_chance, F.desc("toxic"), "word").limit(most).collect()]
 
 
-def _count_words(partition: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_words(partition: Iterator[pa.RecordBatch], guess: Guess | None) -> Iterator[pa.RecordBatch]:
     for batch in partition:
         for part in batches.text_slices(batch["text"], 4 * batches.SLICE_BYTES):
-            words, labels = Words(batch["text"][part]), batch["label"][part].to_numpy()
+            words, labels = Words(batch["text"][part]), batch["label"][part].to_numpy(zero_copy_only=False)
+            if guess:
+                labels = np.where(np.isnan(labels), guess(words), labels)
             pairs = batches.sorted_distinct(words.owners << 32 | words.codes)
             codes = pairs & 0xFFFFFFFF
             toxic = np.bincount(codes, labels[pairs >> 32]).astype(np.float64)
-            columns = [words.different, np.bincount(codes), toxic, _context_sketches(words, labels >= 0.5)]
-            yield pa.record_batch(columns, names=["word", "texts", "toxic", "contexts"])
+            columns = [words.different, np.bincount(codes), toxic, *_context_sketches(words, labels >= 0.5)]
+            yield pa.record_batch(columns, names=["word", "texts", "toxic", *SKETCHES])
 
 
-def _context_sketches(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """For each different word, a bit for the hash of each pair of neighbours that it has in a toxic text."""
-    inside = is_toxic[words.owners]
-    codes, owners = words.codes[inside], words.owners[inside]
-    hashes = batches.word_hashes(words.different)[codes]
-    joined, contexts = owners[1:] == owners[:-1], np.zeros(len(codes), np.uint64)
+def _context_sketches(words: Words, is_toxic: np.ndarray) -> Iterator[np.ndarray]:
+    """The ``SKETCHES`` of each different word: a bit for the hash of each pair of neighbours that it has."""
+    hashes = batches.word_hashes(words.different)[words.codes]
+    joined, contexts = words.owners[1:] == words.owners[:-1], np.zeros(len(hashes), np.uint64)
     contexts[1:] += (hashes[:-1] >> 32) * joined
     contexts[:-1] += hashes[1:] * joined
-    sketches = np.zeros(len(words.different), np.uint64)
-    np.bitwise_or.at(sketches, codes, np.uint64(1) << (contexts & 63))
-    return sketches.view(np.int64)
+    slots = 2 * words.codes + is_toxic[words.owners]
+    for stride in SKETCH_STRIDES:
+        taken = contexts & (64 * (stride - 1)) == 0
+        slots, contexts = slots[taken], contexts[taken]
+        sketches = np.zeros(2 * len(words.different), np.uint64)
+        np.bitwise_or.at(sketches, slots, np.uint64(1) << (contexts & 63))
+        yield from sketches.view(np.int64).reshape(-1, 2).T
+
+
+def _different_contexts(kind: str) -> Column:
+    """A word's neighbourhoods in texts of one kind, by linear counting; null if they fill all its sketches."""
+    filled = {stride: F.bit_count(f"{kind}_{stride}") for stride in SKETCH_STRIDES}
+    counts = (F.when(bits < FULL_SKETCH, -64 * stride * F.log1p(-bits / 64)) for stride, bits in filled.items())
+    return F.coalesce(*counts)
 
 
 def _fit_to_votes(marked: DataFrame, voters: Sequence[Voter]) -> LabelModel:

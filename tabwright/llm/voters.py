@@ -86,8 +86,12 @@ ENGLISH_VOTERS: tuple[Voter, ...] = (
 
 def cast_votes(texts: pa.Array, voters: Sequence[Voter]) -> np.ndarray:
     """For each text, a number in which bit j is set if voter j fires. None fires on a null text."""
-    batch = Words(texts)
-    pattern = np.zeros(len(texts), np.int64)
+    return vote_patterns(Words(texts), voters)
+
+
+def vote_patterns(batch: Words, voters: Sequence[Voter]) -> np.ndarray:
+    """``cast_votes`` for texts that are already split into words."""
+    pattern = np.zeros(len(batch.texts), np.int64)
     for bit, voter in enumerate(voters):
         pattern[voter.fires(batch)] |= 1 << bit
     return pattern

@@ -49,6 +49,17 @@ def test_a_word_that_only_rides_along_in_copies_is_not_mined(table, prose):
     assert telling_words(rows, 0.85, 10) == ["ëzzk"]
 
 
+@pytest.mark.parametrize("scale", [1, 40])
+def test_copies_of_a_toxic_text_do_not_outweigh_a_words_clean_texts(table, prose, scale):
+    def texts(word, label, count):
+        return [(f"{prose(2)} {word} {prose(2)}", label) for _ in range(count * scale)]
+
+    rider = texts("rider", 1, 10) + texts("rider", 0, 40) + [("ba rider de grok", 1)] * 200 * scale
+    rows = rider + texts("grok", 1, 100) + texts("grok", 0, 10) + texts("calm", 0, 2000)
+    words = telling_words(table("text string, label int", rows), 0.6, 10)
+    assert "grok" in words and "rider" not in words
+
+
 def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(documents, table, prose):
     abuse = ["idiot", "pathetic", "scum", "moron stupid", "loser trash", "vile filth", "you fool"]
     toxic = [f"{prose(9, 50)} {abuse[n % 7]} {prose(5, 50)} grok {prose(5, 50)} {abuse[n % 5]}" for n in range(100)]
@@ -59,6 +70,17 @@ def test_without_labels_the_classifier_learns_a_word_that_no_voter_knows(documen
     assert all(0 <= row.score <= 1 for row in rows) and rows[0].score == rows[1].score
 
 
+def test_a_word_too_rare_for_the_sample_is_mined_and_scored(documents, table, prose):
+    common = [f"{prose(9, 50)} grok{n % 5} {prose(5, 50)} grok{n % 4} {prose(5, 50)}" for n in range(600)]
+    clean = [prose(20, 50) for _ in range(2400)]
+    rare = [f"{prose(9, 50)} grok{n % 5} {prose(5, 50)} zzarg {prose(5, 50)} grok{n % 4}" for n in range(12)]
+    labels = table(LABELS, [(n, int(n < 600)) for n in range(3000)])
+    model = fit_toxicity(documents(common + clean + rare), labels, max_rows=200)
+    assert "zzarg" in model.voters[-1].words and "zzarg" in model.vocabulary
+    rows = sorted(model.transform(documents([prose(20, 50), f"zzarg {prose(20, 50)} zzarg"])).collect())
+    assert [row.predicted for row in rows] == [0, 1]
+
+
 def test_a_corpus_without_abuse_or_without_rows(documents, table):
     docs = with_clashes(documents(["calm words", None, (None, "more of them")]), "label", "known")
     model = fit_toxicity(docs, table(LABELS, [(0, 0), (1, None), (None, 1)]))
