@@ -16,9 +16,10 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabwright.llm import batches
 from tabwright.llm.frames import ids_and_texts, label_sample
@@ -68,7 +69,9 @@ class ToxicityModel:
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def _scores(self, texts: pa.Array) -> np.ndarray:
-        return 0.5 + 0.5 * np.tanh((_word_counts(texts, self.vocabulary) @ self.weights + self.bias) / 2)
+        owners, places, counts = _word_counts(texts, self.vocabulary)
+        margins = np.bincount(owners, counts * self.weights[places], minlength=len(texts)) + self.bias
+        return 0.5 + 0.5 * np.tanh(margins / 2)
 
 
 def fit_toxicity(
@@ -76,15 +79,14 @@ def fit_toxicity(
     labels: DataFrame,
     voters: Sequence[Voter] = ENGLISH_VOTERS,
     max_rows: int = 20_000,
-    max_words: int = 500,
 ) -> ToxicityModel:
     """Learn from the corpus and from ``labels`` (``doc_id``, and ``label`` 1 for toxic), which may be empty.
 
     Votes, and the words that make the lexicons and the vocabulary, are counted in all documents. Only seeds
     and weights are fitted on a sample, of whole documents chosen by a hash of the id: at most ``max_rows``
     labelled ones, which keep their label, and about as many others. A word that the sample lacks has the
-    weight that all words share. Only the text is an input of the model. Lexicons and vocabulary hold at
-    most ``max_words`` words each.
+    weight that all words share. Only the text is an input of the model. Lexicons and vocabulary hold
+    every word that passes the test of ``telling_words``, however many do.
 
     Unusable labels are ignored (see ``label_sample``), and repeated rows count as often as they occur. If no
     word tells the classes apart, every text gets the toxic share of the sample; with no documents, 0.5.
@@ -96,33 +98,31 @@ def fit_toxicity(
     drawn = F.pmod(F.xxhash64("doc_id", F.lit("unlabelled")), F.lit(max(docs.count(), 1))) < max_rows
     sample = checkpoint(marked.where(F.col("label").isNotNull() | drawn).select("text", "label"))
 
-    voters = (*voters, *mine_voters(marked, sample, max_words))
+    voters = (*voters, *mine_voters(marked, sample))
     label_model = _fit_to_votes(marked, voters)
 
     def posteriors(batch: Words) -> np.ndarray:
         return label_model.posterior(vote_matrix(vote_patterns(batch, voters), len(voters)))
 
-    vocabulary = telling_words(marked, PRECISION, max_words, guess=posteriors)
+    vocabulary = telling_words(marked, PRECISION, guess=posteriors)
     posterior = batches.map_texts(lambda texts: posteriors(Words(texts)), "double", F.col("text"))
     taught = checkpoint(sample.withColumn("label", F.coalesce("label", posterior)))
     return ToxicityModel(vocabulary, *_fit_linear(taught, vocabulary), voters, label_model)
 
 
-def mine_voters(corpus: DataFrame, sample: DataFrame, most: int) -> list[Voter]:
+def mine_voters(corpus: DataFrame, sample: DataFrame) -> list[Voter]:
     """Lexicons of the words of the corpus's toxic texts: those labelled so, and others dense in the sample's seeds."""
-    seeds = Lexicon("seeds", telling_words(sample.dropna(subset="label"), SEED_PRECISION, most, SEED_CHANCE_WORDS))
+    seeds = Lexicon("seeds", telling_words(sample.dropna(subset="label"), SEED_PRECISION, SEED_CHANCE_WORDS))
     if not seeds.words:
         return []
     density = batches.map_texts(lambda texts: seeds.densities(Words(texts)), "double", F.col("text"))
     dense = DENSE_SHARE * sample.where("label = 1").select(F.median(F.nullifzero(density))).first()[0]
-    words = telling_words(corpus, PRECISION, most, guess=lambda batch: seeds.densities(batch) >= dense)
+    words = telling_words(corpus, PRECISION, guess=lambda batch: seeds.densities(batch) >= dense)
     hands = (Lexicon(f"mined {hand + 1}", words[hand::MINED_HANDS]) for hand in range(MINED_HANDS))
     return [*hands, Lexicon("mined, repeated", words, least=2), Lexicon("mined, dense", words, density=dense)]
 
 
-def telling_words(
-    rows: DataFrame, precision: float, most: int, chance_words: float = 1, guess: Guess | None = None
-) -> list[str]:
+def telling_words(rows: DataFrame, precision: float, chance_words: float = 1, guess: Guess | None = None) -> list[str]:
     """The words whose texts have a mean ``label`` of at least ``precision``, the most significant first.
 
     About ``chance_words`` of all words would pass by chance. A word's toxic texts count for no more than the
@@ -150,7 +150,7 @@ def telling_words(
     by_chance = n_words * F.exp(-trials * divergence) / F.pow(F.greatest(trials, F.lit(1)), 2)
     precise = (share >= precision) & (F.col("context_share") >= precision)
     telling = totals.where(precise & (share > usual) & (by_chance <= chance_words))
-    return [row.word for row in telling.orderBy(by_chance, F.desc("toxic"), "word").limit(most).collect()]
+    return [row.word for row in telling.orderBy(by_chance, F.desc("toxic"), "word").collect()]
 
 
 def _count_words(partition: Iterator[pa.RecordBatch], guess: Guess | None) -> Iterator[pa.RecordBatch]:
@@ -203,14 +203,16 @@ def _fit_linear(taught: DataFrame, vocabulary: Sequence[str]) -> tuple[np.ndarra
         return np.zeros(len(vocabulary) + 1), math.log((toxic + 0.5) / (clean + 0.5))
 
     def features(texts: pa.Array) -> pa.Array:
-        counts = _word_counts(texts, vocabulary)
-        return pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * counts.shape[1], counts.ravel())
+        owners, places, counts = _word_counts(texts, vocabulary)
+        entries = pa.StructArray.from_arrays([places, counts], ["place", "count"])
+        return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(len(texts) + 1)).astype(np.int32), entries)
 
+    counted = batches.map_texts(features, "array<struct<place: long, count: long>>", F.col("text"))
     rows = (
-        taught.select(batches.map_texts(features, "array<tinyint>", F.col("text")).alias("counts"), "label")
+        taught.select(counted.alias("counts"), "label")
         .groupBy("counts")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .withColumn("features", array_to_vector("counts"))
+        .withColumn("features", _sparse_vector(F.col("counts"), len(vocabulary) + 1))
         .selectExpr("features", "stack(2, 1D, toxic, 0D, clean) AS (label, weight)")
     )
     learner = LogisticRegression(
@@ -220,9 +222,19 @@ def _fit_linear(taught: DataFrame, vocabulary: Sequence[str]) -> tuple[np.ndarra
     return fitted.coefficients.toArray(), fitted.intercept
 
 
-def _word_counts(texts: pa.Array, vocabulary: Sequence[str]) -> np.ndarray:
-    """A row per text: the count of each word, then of all together, which lends rare words the others' weight."""
-    counts = np.zeros((len(texts), len(vocabulary) + 1), np.int32)
-    np.add.at(counts, Words(texts).find(vocabulary), 1)
-    counts[:, -1] = counts.sum(axis=1)
-    return np.minimum(counts, MAX_COUNT).astype(np.int8)
+def _sparse_vector(entries: Column, size: int) -> Column:
+    """A vector from pairs of ``place`` and ``count``. Spark has no cast to a vector, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": entries["place"], "values": entries["count"]}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT())).vector
+
+
+def _word_counts(texts: pa.Array, vocabulary: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the place in the vocabulary and the count of each word that occurs, sorted by text and place.
+
+    One more place counts all words together, which lends rare words the others' weight.
+    """
+    owners, places = Words(texts).find(vocabulary)
+    found = np.concatenate([owners << 32 | places, owners << 32 | len(vocabulary)])
+    pairs, counts = np.unique(found, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, np.minimum(counts, MAX_COUNT)

@@ -46,7 +46,7 @@ def test_which_voters_fire(text, names):
 def test_a_word_that_only_rides_along_in_copies_is_not_mined(table, prose):
     toxic = [(f"{prose(9, 50)} Ëzzk {prose(9, 50)}", 1) for _ in range(20)] + [("ba rider de ëzzk", 1)] * 20
     rows = table("text string, label int", toxic + [(prose(20, 50), 0) for _ in range(200)] + [(None, 1)])
-    assert telling_words(rows, 0.85, 10) == ["ëzzk"]
+    assert telling_words(rows, 0.85) == ["ëzzk"]
 
 
 @pytest.mark.parametrize("scale", [1, 40])
@@ -56,7 +56,7 @@ def test_copies_of_a_toxic_text_do_not_outweigh_a_words_clean_texts(table, prose
 
     rider = texts("rider", 1, 10) + texts("rider", 0, 40) + [("ba rider de grok", 1)] * 200 * scale
     rows = rider + texts("grok", 1, 100) + texts("grok", 0, 10) + texts("calm", 0, 2000)
-    words = telling_words(table("text string, label int", rows), 0.6, 10)
+    words = telling_words(table("text string, label int", rows), 0.6)
     assert "grok" in words and "rider" not in words
 
 
@@ -81,6 +81,16 @@ def test_a_word_too_rare_for_the_sample_is_mined_and_scored(documents, table, pr
     assert [row.predicted for row in rows] == [0, 1]
 
 
+def test_every_telling_word_counts_however_many_there_are(documents, table, prose):
+    abuse = [f"grok{n}" for n in range(700)]
+    toxic = [f"{prose(4, 50)} {word} {prose(4, 50)}" for word in abuse for _ in range(10)]
+    labels = table(LABELS, [(n, int(n < len(toxic))) for n in range(len(toxic) + 13_000)])
+    model = fit_toxicity(documents(toxic + [prose(20, 50) for _ in range(13_000)]), labels)
+    assert set(model.vocabulary) == set(model.voters[-1].words) == set(abuse)
+    rows = sorted(model.transform(documents([*abuse, prose(20, 50)])).collect())
+    assert [row.predicted for row in rows] == [1] * len(abuse) + [0]
+
+
 def test_a_corpus_without_abuse_or_without_rows(documents, table):
     docs = with_clashes(documents(["calm words", None, (None, "more of them")]), "label", "known")
     model = fit_toxicity(docs, table(LABELS, [(0, 0), (1, None), (None, 1)]))
