@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from tabwright.operators.frames import local_table
 # Rounding must not tighten a bound.
 SLACK = 1e-9
 PARAGRAPH_END, LINE_END, SENTENCE_END = r"\n\s*\n", r"\n", r"(?<=[.!?])\s+|\n"
-# Stands in for a line that is not licence wording, to part the runs of lines that are.
+# Stands in for a line or sentence that is not licence wording, to part the runs of those that are.
 RUN_END = "\x00"
 
 
@@ -29,8 +29,9 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] | None = None,
     """Add ``licenses``: each licence found in ``text`` with its ``dice``, best first; and that best as two columns.
 
     Case and punctuation are ignored. The passages compared are the whole text, its paragraphs, lines and
-    sentences, and each run of lines that mostly consist of licence wording. A passage counts for its
-    closest template if that reaches ``threshold``, and a tie goes to the smaller identifier.
+    sentences, and each run of lines or of sentences that mostly consist of licence wording. A run of
+    sentences begins where the wording does, even inside a sentence. A passage counts for its closest
+    template if that reaches ``threshold``, and a tie goes to the smaller identifier.
 
     A text that is null, empty or without a licence gets an empty list, and null for ``license`` and ``dice``.
     Rows are independent, so repeated ones repeat. Other columns are kept, but for those of the three new
@@ -68,7 +69,11 @@ def _all_bigrams(text: Column) -> Column:
         later = F.slice(words, 2, F.size(words))
         return F.transform(later, lambda word, place: F.concat(words[place], F.lit(" "), word))
 
-    return let(F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0), pairs)
+    return let(_words(text), pairs)
+
+
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _anchors(templates: list[list[str]], share: float) -> list[str]:
@@ -81,15 +86,44 @@ def _anchors(templates: list[list[str]], share: float) -> list[str]:
 
 
 def _passages(text: Column, wording: list[str]) -> Column:
-    def mostly_wording(pairs: Column) -> Column:
-        return 2 * F.size(F.filter(pairs, lambda bigram: bigram.isin(wording))) >= F.size(pairs)
+    line_runs = _runs(F.split(text, LINE_END), wording, lambda line, known: F.lit(RUN_END))
+    cuts = (F.split(text, end) for end in (PARAGRAPH_END, LINE_END, SENTENCE_END))
+    return F.array_distinct(F.concat(F.array(text), *cuts, line_runs, _sentence_runs(text, wording)))
 
-    def kept_in_run(line: Column) -> Column:
-        return F.when(let(_all_bigrams(line), mostly_wording), line).otherwise(RUN_END)
 
-    runs = F.split(F.array_join(F.transform(F.split(text, LINE_END), kept_in_run), "\n"), RUN_END)
-    cuts = (F.split(text, end) for end in (PARAGRAPH_END, LINE_END, SENTENCE_END))
-    return F.array_distinct(F.concat(F.array(text), *cuts, runs))
+def _runs(parts: Column, wording: list[str], stand_in: Callable[[Column, Column], Column]) -> Column:
+    """Join the parts that are mostly wording. ``stand_in`` ends a run, given another part and its ``_is_wording``."""
+
+    def kept_in_run(part: Column) -> Column:
+        def judged(known: Column) -> Column:
+            mostly_wording = 2 * F.size(F.array_remove(known, False)) >= F.size(known)
+            return F.when(mostly_wording, part).otherwise(stand_in(part, known))
+
+        return let(_is_wording(part, wording), judged)
+
+    return F.split(F.array_join(F.transform(parts, kept_in_run), "\n"), RUN_END)
+
+
+def _sentence_runs(text: Column, wording: list[str]) -> Column:
+    """The runs of several sentences. After a heading or a menu, no full stop marks where a licence begins."""
+
+    def words_from(part: Column, place: Column) -> Column:
+        return let(_words(part), lambda words: F.array_join(F.slice(words, place.cast("int"), F.size(words)), " "))
+
+    def closing_wording(sentence: Column, known: Column) -> Column:
+        closing = F.array_position(F.reverse(known), False) - 1
+        return F.concat(F.lit(RUN_END), F.when(closing > 0, words_from(sentence, -closing - 1)).otherwise(""))
+
+    def from_first_wording(run: Column) -> Column:
+        return words_from(run, F.greatest(F.array_position(_is_wording(run, wording), True), F.lit(1)))
+
+    runs = _runs(F.split(text, SENTENCE_END), wording, closing_wording)
+    return F.transform(F.filter(runs, lambda run: F.btrim(run, F.lit("\n")).contains("\n")), from_first_wording)
+
+
+def _is_wording(text: Column, wording: list[str]) -> Column:
+    """For each bigram of the text in turn, whether a template has it."""
+    return F.transform(_all_bigrams(text), lambda bigram: bigram.isin(wording))
 
 
 def _closest(passage: Column, templates: Column, wording: list[str], share: float) -> Column:

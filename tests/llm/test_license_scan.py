@@ -53,6 +53,15 @@ def test_licences_inside_other_text_and_odd_rows(documents, prose):
     assert [row.dice for row in rows] == [None] * 3 + [1.0] * 4 and rows[0].record == ["clash"]
 
 
+def test_a_licence_of_several_sentences_in_the_middle_of_a_long_line(documents, prose):
+    long_ones = [(name, text) for name, text in license_templates.default_templates() if len(text.split()) > 25]
+    leads = [f"{prose(400)}.", prose(400), f"{prose(400)}. {prose(5)}", f"{prose(400)}. {prose(80)}"]
+    cases = [(name, f"{lead} {' '.join(text.split())} {prose(400)}.") for name, text in long_ones for lead in leads]
+    rows = sorted(scan_licenses(documents([text for _, text in cases])).collect())
+    assert {"MIT", "ISC", "BSD-3-Clause", "Apache-2.0", "MPL-2.0", "GPL-3.0"} <= {name for name, _ in cases}
+    assert [[tuple(match) for match in row.licenses] for row in rows] == [[(name, 1.0)] for name, _ in cases]
+
+
 def test_own_templates_ties_and_empty_tables(documents):
     templates = [("b", "use it freely"), ("a", "Use it, freely"), ("c", "word")]
     assert scan_licenses(documents(["use it freely"]), templates).first().license == "a"
