@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -14,17 +15,23 @@ from tabwright.errors import DataError
 from tabwright.llm.batches import expand
 from tabwright.llm.bin_completion import pack_sizes
 from tabwright.llm.frames import store, unused_name
+from tabwright.storage import checkpoint
 
 # Search steps that any shard gets, so that small ones are usually solved to the optimum.
 BASE_STEPS = 200_000
+# So many shards pool their emptiest sequences. Each gives that fraction of its pieces, so a pool is a shard's size.
+POOLED_SHARDS = 8
+PLACES = "row long, length long, shard long, sequence_id long, offset long, pooled boolean"
 
 
 def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000, steps_per_piece: int = 10) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length``; a sequence is gapless from 0.
 
     A piece of full length is a sequence. The others are dealt evenly into shards of about
-    ``shard_pieces``, whatever their source or content, and each shard is packed by bin completion. Only
-    lengths reach the search. ``steps_per_piece`` bounds its effort, never which pieces are packed.
+    ``shard_pieces``, whatever their source or content, and each shard is packed by bin completion. The
+    emptiest sequences of several shards are then pooled and repacked if that saves a sequence, and so are
+    those of the pools, until one pool is left. Only lengths reach the search. ``steps_per_piece`` bounds
+    its effort, never which pieces are packed.
 
     All other columns are kept, and existing ones of the two names are replaced. Repeated rows are
     separate pieces, and pieces of equal length take their places in the order stored. No pieces give no
@@ -39,18 +46,20 @@ def pack(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 50_000, st
         raise DataError(f"{n_pieces - n_short - n_full} pieces have no length between 1 and {capacity}")
 
     def pack_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "ascending"), (row, "ascending")])
-        bins = pack_sizes(shard["length"].to_numpy(), capacity, BASE_STEPS + steps_per_piece * shard.num_rows)
-        return pa.table(list(_seat(shard[row].to_numpy(), bins)), names=[row, "sequence_id", "offset"])
-
-    shard_of_row = F.pmod(F.xxhash64(row), F.lit(max(1, math.ceil(n_short / shard_pieces))))
-    short = stored.where(is_short)
-    places = (
-        short.select(row, "length", shard_of_row.alias("shard"))
-        .groupBy("shard")
-        .applyInArrow(pack_shard, f"`{row}` long, sequence_id long, offset long")
-    )
-    full = stored.where(is_full).withColumns({"sequence_id": F.col(row), "offset": F.lit(0).cast("long")})
+        return _repack(shard, capacity, BASE_STEPS + steps_per_piece * shard.num_rows)
+
+    n_shards = max(1, math.ceil(n_short / shard_pieces))
+    short, alone = stored.where(is_short), {"sequence_id": F.col(row), "offset": F.lit(0).cast("long")}
+    dealt = short.select(row, F.col("length").cast("long"), F.pmod(F.xxhash64(row), F.lit(n_shards)).alias("shard"))
+    places = dealt.withColumns(alone).withColumnRenamed(row, "row").groupBy("shard").applyInArrow(pack_shard, PLACES)
+    settled = []
+    while n_shards > 1:
+        places, n_shards = checkpoint(places), math.ceil(n_shards / POOLED_SHARDS)
+        settled.append(places.where("NOT pooled"))
+        pools = places.where("pooled").withColumn("shard", F.col("shard") % n_shards)
+        places = pools.groupBy("shard").applyInArrow(pack_shard, PLACES)
+    places = reduce(DataFrame.unionByName, settled, places).select(F.col("row").alias(row), "sequence_id", "offset")
+    full = stored.where(is_full).withColumns(alone)
     return full.unionByName(short.join(places.hint("shuffle_hash"), row)).drop(row)
 
 
@@ -69,11 +78,30 @@ def sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _seat(rows: np.ndarray, bins: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Give ``rows``, sorted by length, the places in the bins. A sequence is named after its first row."""
+def _repack(shard: pa.Table, capacity: int, steps: int) -> pa.Table:
+    """The ``PLACES`` of the pieces of whole sequences, which stay as they are unless the search needs fewer."""
+    shard = shard.sort_by([("length", "ascending"), ("row", "ascending")])
+    rows, lengths, ids, offsets = (shard[name].to_numpy() for name in ("row", "length", "sequence_id", "offset"))
+    bins = pack_sizes(lengths, capacity, steps)
+    if len(bins) < np.count_nonzero(offsets == 0):
+        ids, offsets = _seat(rows, bins)
+    columns = [rows, lengths, shard["shard"], ids, offsets, _in_emptiest(ids, lengths)]
+    return pa.table(columns, names=["row", "length", "shard", "sequence_id", "offset", "pooled"])
+
+
+def _in_emptiest(ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Mark the pieces of the sequences to pool. Of equally full ones, those of many small pieces fill gaps best."""
+    _, owners, pieces = np.unique(ids, return_inverse=True, return_counts=True)
+    order = np.lexsort((-pieces, np.bincount(owners, lengths)))
+    before = np.cumsum(pieces[order]) - pieces[order]
+    return np.isin(owners, order[before < len(ids) / POOLED_SHARDS])
+
+
+def _seat(rows: np.ndarray, bins: list) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and offset in the bins of ``rows``, sorted by length. A sequence is named after its first row."""
     sizes = np.fromiter(chain.from_iterable(bins), np.int64)
-    seated = np.empty_like(rows)
-    seated[np.argsort(sizes, kind="stable")] = rows
+    seated, seats = np.empty_like(rows), np.argsort(sizes, kind="stable")
+    seated[seats] = rows
     first_in_bin = np.arange(len(sizes)) - expand(np.fromiter(map(len, bins), np.int64))[1]
     before = np.cumsum(sizes) - sizes
-    return seated, seated[first_in_bin], before - before[first_in_bin]
+    return seated[first_in_bin][seats], (before - before[first_in_bin])[seats]

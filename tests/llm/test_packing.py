@@ -97,6 +97,14 @@ def test_shards_pack_repeated_rows_and_keep_other_columns(table):
     assert assert_gapless(rows, 64) <= 1.05 * sum(size for _, size in lengths) / 64
 
 
+@pytest.mark.parametrize("shard_pieces", [150, 40])
+def test_underfilled_sequences_of_different_shards_are_packed_together(table, shard_pieces):
+    lengths = [(number, 1 + number * 37 % 23) for number in range(900)]
+    rows = pack(table("doc_id long, length int", lengths), capacity=64, shard_pieces=shard_pieces).collect()
+    assert sorted((row.doc_id, row.length) for row in rows) == lengths
+    assert assert_gapless(rows, 64) == -(-sum(size for _, size in lengths) // 64)
+
+
 def test_sequences_hold_the_ids_of_their_pieces(documents, prose, tokenizer_dir):
     docs = documents([(1, "same"), (1, "same"), (None, None), *((5, prose(size)) for size in range(40))])
     packed = pack(token_pieces(docs, f"{tokenizer_dir}/word_bpe_49k.json", 32), 32)
