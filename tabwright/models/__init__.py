@@ -1,5 +1,4 @@
 """Learners and their tuning.
 
-Each learner sets up an MLlib estimator. It reads the vector ``features`` and the target ``actual``,
-and its model adds ``predicted``.
+Each learner reads the vector ``features`` and the target ``actual``, and its model adds ``predicted``.
 """
