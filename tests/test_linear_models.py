@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from tabwright.errors import DataError
@@ -44,6 +46,20 @@ def test_a_row_of_extreme_leverage_does_not_derail_the_fit(table):
     assert [errors.sum(), errors @ x + model.coefficients[0] / c] == pytest.approx([0, 0], abs=1e-4)
 
 
+def test_newton_steps_split_the_rows_by_size_however_they_came(spark, settings, monkeypatch):
+    settings("spark.sql.files.maxPartitionBytes", "32k")
+    df = spark.range(0, 20_000, 1, 1).selectExpr("array(hash(id) / 1e9) AS features", "id % 2 AS actual")
+    fit, tasks = GeneralizedLinearRegression.fit, []
+
+    def recorded(estimator, rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(GeneralizedLinearRegression, "fit", recorded)
+    Logistic().fit(df.withColumn("features", array_to_vector("features")))
+    assert tasks[0] > 4
+
+
 def test_logistic_coefficients(spark, folder):
     rows = brute_force.labelled_passengers(folder)
     expected = brute_force.logistic_weights(brute_force.preprocess(rows, rows, NUMERIC_ONLY), rows.survived)
